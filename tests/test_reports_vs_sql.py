@@ -1,24 +1,28 @@
-"""Every report with a SQL statement matches it on the sf0.01 tables."""
+"""Every report with a SQL statement beside it matches it on the sf0.01 tables."""
 
 import pytest
 
-from vigil.plans import config_reports
-from vigil.plans.oracles import load_sql
+from vigil.plans import config_reports, source_reports
+from vigil.plans.oracles import available, load_sql
 
 from tests.compare import assert_same, duck
 
-REPORTS = {
-    "load_alert_config": config_reports.load_alert_config,
-    "drop_old_models": config_reports.drop_old_models,
-    "last_trained": config_reports.last_trained,
-    "model_train_failures": config_reports.model_train_failures,
-    "alert_run_health": config_reports.alert_run_health,
-    "model_age_report": config_reports.model_age_report,
-}
+MODULES = [config_reports, source_reports]
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS))
+def report(name):
+    for mod in MODULES:
+        fn = getattr(mod, name, None)
+        if fn is not None:
+            return fn
+    return None
+
+
+NAMES = [n for n in available() if report(n) is not None]
+
+
+@pytest.mark.parametrize("name", NAMES)
 def test_report_matches_sql(spark, sf001, name):
-    got = REPORTS[name](spark, sf001)
+    got = report(name)(spark, sf001)
     want = duck(sf001, load_sql(name))
     assert_same(got, want)
