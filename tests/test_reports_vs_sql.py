@@ -2,12 +2,12 @@
 
 import pytest
 
-from vigil.plans import config_reports, source_reports
+from vigil.plans import config_reports, series_reports, source_reports
 from vigil.plans.oracles import available, load_sql
 
 from tests.compare import assert_same, duck
 
-MODULES = [config_reports, source_reports]
+MODULES = [config_reports, source_reports, series_reports]
 
 
 def report(name):
