@@ -49,10 +49,10 @@ def holiday_effects(train: DataFrame, calendar: DataFrame, region: str,
     holiday_set = cal.select("day").distinct().withColumn("is_holiday", F.lit(True))
     plain = (daily.join(holiday_set, "day", "left")
              .where(F.col("is_holiday").isNull()).drop("is_holiday"))
-    offsets = F.explode(F.sequence(F.lit(-BASELINE_DAYS), F.lit(BASELINE_DAYS)))
-    around = on_holiday.select("group_cols", "holiday", F.col("day").alias("h_day"),
-                               F.col("value").alias("h_value"),
-                               F.date_add("day", offsets).alias("day"))
+    offsets = F.explode(F.sequence(F.lit(-BASELINE_DAYS), F.lit(BASELINE_DAYS))).alias("offset")
+    around = (on_holiday.select("group_cols", "holiday", F.col("day").alias("h_day"),
+                                F.col("value").alias("h_value"), offsets)
+              .withColumn("day", F.date_add("h_day", F.col("offset"))))
     baseline = (around.join(plain, ["group_cols", "day"])
                 .groupBy("group_cols", "holiday", "h_day", "h_value")
                 .agg(F.avg("value").alias("baseline")))
