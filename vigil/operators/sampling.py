@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import shared_root
+
 BUCKET_HEX_DIGITS = 4  # 65,536 hash-prefix buckets
 BLOCK_ROWS = 100_000
 SUM_TYPE = "decimal(38,2)"
@@ -37,9 +39,14 @@ def number_rows(df: DataFrame, seed: int, id_col: str, part: list[str] | None =
     Rows with equal id are copies; their relative order is immaterial.
     """
     part = list(part or [])
+    shared_root(df.sparkSession)
+    # The partition id splits a large group of copies between tasks.  It is
+    # only stable while the rows stay where they are, so the tagged rows are
+    # checkpointed once and every branch below reads the same placement.
     staged = (df.withColumn("_h", shuffle_key(seed, id_col))
               .withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS))
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     grp = part + ["_b", "_h", id_col]
     per_pid = staged.groupBy(*grp, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     w_pid = Window.partitionBy(*grp).orderBy("_pid")
