@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from vigil.sources.alerts import AlertSet
 
 TRAIN_OP = "model_train"
 DEFAULT_INTERVAL_DAYS = 365
+PARALLEL_FITS = 4
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("alert_name", T.StringType()),
     T.StructField("model_name", T.StringType()),
@@ -78,26 +80,36 @@ def create_models(spark: SparkSession, base: str, store: Store, only_alert: str
               and (alert_names is None or a.alert_name in alert_names)]
     existing = {r.model_name for r in store.catalog().where(F.col("version").isNotNull())
                 .select("model_name").collect()}
-    done: dict[str, tuple[str, str | None]] = {}
+    todo: dict[str, object] = {}
+    for alert in chosen:
+        if alert.model_name in existing and not force:
+            continue
+        todo.setdefault(alert.model_name, alert)
+
+    def train(name_alert):
+        name, alert = name_alert
+        try:
+            version, count = train_one(alerts, store, alert, at)
+            store.register_model(name, alert.settings_json, count, horizon_steps(alert),
+                                 version, at)
+            return name, ("INFO", None)
+        except Exception as err:
+            return name, ("ERROR", f"{type(err).__name__}: {err}"[:2000])
+
+    # Models are independent Spark jobs; a few run at once so small fits
+    # do not leave the cluster idle between jobs.
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        done = dict(pool.map(train, todo.items()))
     outcomes = []
     for alert in chosen:
-        name = alert.model_name
-        if name in existing and not force and name not in done:
+        if alert.model_name not in done:
             continue
-        if name not in done:
-            try:
-                version, count = train_one(alerts, store, alert, at)
-                store.register_model(name, alert.settings_json, count, horizon_steps(alert),
-                                     version, at)
-                done[name] = ("INFO", None)
-            except Exception as err:
-                done[name] = ("ERROR", f"{type(err).__name__}: {err}"[:2000])
-        severity, message = done[name]
-        data = {"model_name": name, "query": alert.settings_json}
+        severity, message = done[alert.model_name]
+        data = {"model_name": alert.model_name, "query": alert.settings_json}
         if message:
             data["message"] = message
         store.log_event(severity, alert.alert_name, TRAIN_OP, data, at)
-        outcomes.append((alert.alert_name, name, severity))
+        outcomes.append((alert.alert_name, alert.model_name, severity))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 

@@ -15,6 +15,7 @@ started again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from vigil.sources.alerts import AlertSet
 from vigil.sources.config import parse_settings, settings_match
 
 UPDATE_OP = "anomaly_update"
+PARALLEL_ALERTS = 4
 
 
 def _ts(value) -> dt.datetime:
@@ -113,10 +115,10 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
     shared_root(spark)
     at = _ts(run_at)
     alerts = AlertSet(spark, base)
-    outcomes = []
-    for alert in alerts.runnable:
-        if alert_names is not None and alert.alert_name not in alert_names:
-            continue
+    chosen = [a for a in alerts.runnable
+              if alert_names is None or a.alert_name in alert_names]
+
+    def score(alert):
         store.log_event("INFO", alert.alert_name, UPDATE_OP, {"query": alert.settings_json}, at)
         try:
             updates = alert_updates(alerts, store, alert).checkpoint(eager=True)
@@ -124,15 +126,19 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
                          .where(F.col("count") > 1).count())
             if conflicts:
                 raise ValueError(f"{conflicts} keys have several different scored rows")
-            current = store.results().where(F.col("alert_name") == alert.alert_name)
+            current = store.results(alert.alert_name)
             merged = res_ops.upsert(current, updates)
             store.write_results(alert.alert_name, merged, dt.datetime.utcnow())
-            outcomes.append((alert.alert_name, alert.alert, "INFO", updates.count(), None))
+            return (alert.alert_name, alert.alert, "INFO", updates.count(), None)
         except Exception as err:
             msg = f"{type(err).__name__}: {err}"[:2000]
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
                             {"message": msg, "query": alert.settings_json}, at)
-            outcomes.append((alert.alert_name, alert.alert, "ERROR", 0, msg))
+            return (alert.alert_name, alert.alert, "ERROR", 0, msg)
+
+    # Alerts are independent plans; a few run at once.
+    with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
+        outcomes = list(pool.map(score, chosen))
     for alert, reason in alerts.rejected:
         name = alert.alert_name or ""
         store.log_event("ERROR", name, UPDATE_OP,

@@ -24,7 +24,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,7 +58,23 @@ def _exists(path: str) -> bool:
     return os.path.exists(path.replace("file:", ""))
 
 
+def _tag(prefix: str) -> str:
+    return f"{prefix}{uuid.uuid4().hex}"
+
+
+def _with(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(n, T.StringType()) for n in names])
+
+
 class Store:
+    """Tables of one store root.
+
+    Every append writes into its own leaf folder (``.../w=<tag>``), named by
+    Hive-style partition values, so concurrent jobs never share an output
+    directory and readers discover everything under the table root.  Reads
+    use explicit schemas, so partition values stay strings.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -66,16 +82,17 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def _append(self, df: DataFrame, table: str, parts: dict[str, str] | None = None) -> None:
+        leaf = "/".join(f"{k}={v}" for k, v in (parts or {}).items())
+        target = f"{self.path(table)}/{leaf + '/' if leaf else ''}w={_tag('w')}"
+        df.write.mode("append").parquet(target)
+
+    def _read(self, table: str, schema: T.StructType, parts: tuple[str, ...] = ()) -> DataFrame:
+        full = _with(schema, *parts, "w")
         p = self.path(table)
         if _exists(p):
-            try:
-                return self.spark.read.parquet(p)
-            except Exception:
-                pass
-        if schema is None:
-            raise FileNotFoundError(p)
-        return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(full).parquet(p).select(*schema.fieldNames(), *parts)
+        return self.spark.createDataFrame([], _with(schema, *parts))
 
     # -- seeding ---------------------------------------------------------
     def seed(self, catalog: DataFrame | None = None, log: DataFrame | None = None) -> "Store":
@@ -86,9 +103,9 @@ class Store:
                 F.col("series_count").cast("bigint"), F.lit(None).cast("bigint").alias("horizon"),
                 F.lit(None).cast("string").alias("version"), F.lit(False).alias("dropped"),
                 F.col("created_at").cast("timestamp_ntz").alias("recorded_at"))
-            rows.write.mode("append").parquet(self.path("catalog"))
+            self._append(rows, "catalog")
         if log is not None and not _exists(self.path("log")):
-            log.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("log"))
+            self._append(log.select(*LOG_SCHEMA.fieldNames()), "log")
         return self
 
     # -- catalog ---------------------------------------------------------
@@ -107,57 +124,56 @@ class Store:
 
     def register_model(self, model_name: str, settings: str, series_count: int, horizon: int,
                        version: str, at: dt.datetime) -> None:
-        row = [(model_name, settings, at, int(series_count), int(horizon), version, False, at)]
-        self.spark.createDataFrame(row, CATALOG_SCHEMA).write.mode("append").parquet(
-            self.path("catalog"))
+        recorded = dt.datetime.utcnow()
+        row = [(model_name, settings, at, int(series_count), int(horizon), version, False, recorded)]
+        self._append(self.spark.createDataFrame(row, CATALOG_SCHEMA), "catalog")
 
     def drop_models(self, names: DataFrame, at: dt.datetime) -> None:
         """Record drops for the listed model names (bands become unreachable)."""
         cur = self.catalog().join(names.select("model_name").distinct(), "model_name")
-        cur.select("model_name", "settings", "created_at", "series_count", "horizon", "version",
-                   F.lit(True).alias("dropped"), F.lit(at).cast("timestamp_ntz").alias("recorded_at")) \
-            .write.mode("append").parquet(self.path("catalog"))
+        recorded = max(dt.datetime.utcnow(), at)
+        self._append(cur.select("model_name", "settings", "created_at", "series_count", "horizon",
+                                "version", F.lit(True).alias("dropped"),
+                                F.lit(recorded).cast("timestamp_ntz").alias("recorded_at")),
+                     "catalog")
 
     # -- models and bands ------------------------------------------------
     def write_fit(self, model_name: str, models: DataFrame, bands: DataFrame) -> str:
-        version = uuid.uuid4().hex
-        tag = [F.lit(model_name).alias("model_name"), F.lit(version).alias("version")]
-        models.select("*", *tag).write.mode("append").partitionBy("model_name", "version") \
-            .parquet(self.path("models"))
-        bands.select("*", *tag).write.mode("append").partitionBy("model_name", "version") \
-            .parquet(self.path("bands"))
+        version = _tag("v")
+        parts = {"model_name": model_name, "version": version}
+        self._append(models, "models", parts)
+        self._append(bands, "bands", parts)
         return version
 
     def bands(self, model_name: str, version: str) -> DataFrame:
-        b = self._read("bands")
+        from vigil.operators.arima import BAND_SCHEMA
+        b = self._read("bands", BAND_SCHEMA, ("model_name", "version"))
         return b.where((F.col("model_name") == model_name) & (F.col("version") == version))
 
     def models(self, model_name: str, version: str) -> DataFrame:
-        m = self._read("models")
+        from vigil.operators.arima import MODEL_SCHEMA
+        m = self._read("models", MODEL_SCHEMA, ("model_name", "version"))
         return m.where((F.col("model_name") == model_name) & (F.col("version") == version))
 
     # -- results ---------------------------------------------------------
-    def results(self) -> DataFrame:
-        """Current results of every alert (latest version per alert)."""
-        man = self._read("results_manifest", T.StructType([
-            T.StructField("alert_name", T.StringType()),
-            T.StructField("version", T.StringType()),
-            T.StructField("written_at", T.TimestampNTZType())]))
-        empty = T.StructType([T.StructField(c, t) for c, t in RESULT_TYPES]
-                             + [T.StructField("version", T.StringType())])
+    def results(self, alert_name: str | None = None) -> DataFrame:
+        """Current results of every alert (latest version per alert), or of one."""
+        man = self._read("results_manifest", MANIFEST_SCHEMA)
+        data = T.StructType([f for f in RESULT_SCHEMA.fields if f.name != "alert_name"])
+        res = self._read("results", data, ("alert_name", "version"))
+        if alert_name is not None:
+            man = man.where(F.col("alert_name") == alert_name)
+            res = res.where(F.col("alert_name") == alert_name)
         cur = (man.groupBy("alert_name").agg(F.max(F.struct("written_at", "version")).alias("m"))
                .select("alert_name", F.col("m.version").alias("version")))
-        res = self._read("results", empty)
         return res.join(cur, ["alert_name", "version"], "left_semi").select(*RESULT_COLUMNS)
 
     def write_results(self, alert_name: str, rows: DataFrame, at: dt.datetime) -> None:
-        version = uuid.uuid4().hex
-        (rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"],
-                     F.lit(alert_name).alias("alert_name"), F.lit(version).alias("version"))
-         .write.mode("append").partitionBy("alert_name", "version").parquet(self.path("results")))
-        self.spark.createDataFrame([(alert_name, version, at)],
-                                   "alert_name string, version string, written_at timestamp_ntz") \
-            .write.mode("append").parquet(self.path("results_manifest"))
+        version = _tag("v")
+        self._append(rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"]), "results",
+                     {"alert_name": alert_name, "version": version})
+        self._append(self.spark.createDataFrame([(alert_name, version, dt.datetime.utcnow())],
+                                                MANIFEST_SCHEMA), "results_manifest")
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame:
@@ -170,7 +186,7 @@ class Store:
             old = self.log()
             new = new.join(old, [new[c].eqNullSafe(old[c]) for c in LOG_SCHEMA.fieldNames()],
                            "left_anti")
-        new.write.mode("append").parquet(self.path("log"))
+        self._append(new, "log")
 
     def log_event(self, severity: str, name: str, operation: str, data: dict,
                   at: dt.datetime) -> None:
@@ -186,3 +202,10 @@ RESULT_TYPES = [("alert_name", T.StringType()), ("alert", T.StringType()),
                 ("divergence", T.DoubleType()), ("population", T.DoubleType()),
                 ("lower_bound", T.DoubleType()), ("upper_bound", T.DoubleType()),
                 ("anomaly_probability", T.DoubleType()), ("is_filtered", T.BooleanType())]
+
+RESULT_SCHEMA = T.StructType([T.StructField(c, t) for c, t in RESULT_TYPES])
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("alert_name", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("written_at", T.TimestampNTZType()),
+])
