@@ -97,13 +97,29 @@ def _guarded(frame: DataFrame, predicate: str | None):
     return F.coalesce(F.expr(predicate).cast("boolean"), F.lit(False))
 
 
+def step_points(points: DataFrame) -> DataFrame:
+    """One point per series and time, as the model sees it.
+
+    Models are fitted on the per-step mean of the finite metrics (see
+    ``grid.regularize``), so a source with several rows per key and time
+    (several shops of one zone, restated loads) is scored on that mean, with
+    the populations summed and each other source column's least value.
+    """
+    others = [c for c in points.columns if c not in ("group_cols", "date_col", "metric",
+                                                      "population")]
+    return (points.groupBy("group_cols", "date_col")
+            .agg(F.avg(F.when(series.finite(F.col("metric")), F.col("metric"))).alias("metric"),
+                 F.sum("population").alias("population"),
+                 *[F.min(F.col(f"`{c}`")).alias(c) for c in others]))
+
+
 def alert_updates(alerts: AlertSet, store: Store, alert) -> DataFrame:
     """The scored, classified result rows of one alert (lazy)."""
     model_name, version = stored_model(store, alerts.runnable_frame().where(
         F.col("alert_name") == alert.alert_name).limit(1))
     if model_name is None:
         raise LookupError(f"no stored model for settings of {alert.alert!r}")
-    points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
+    points = step_points(series.alert_series(alerts.catalog.source(alert.source_table), alert))
     scored = score_points(points, store.bands(model_name, version), alert.anomaly_threshold)
     scored = scored.where(F.col("is_anomaly").isNotNull())
     return classify_alert(scored, alert).select(*RESULT_COLUMNS).distinct()
@@ -156,6 +172,7 @@ def unscored_points(spark: SparkSession, base: str, store: Store) -> DataFrame:
         points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
         model_name, version = stored_model(store, alerts.runnable_frame().where(
             F.col("alert_name") == alert.alert_name).limit(1))
+        points = step_points(points)
         if model_name is None:
             counted = points.agg(F.count(F.lit(1)).alias("points")).withColumn(
                 "unscored", F.col("points"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.jobs.scoring import UPDATE_OP, classify_alert, score_points, stored_model
+from vigil.jobs.scoring import UPDATE_OP, classify_alert, score_points, step_points, stored_model
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import results as res_ops
 from vigil.operators import series
@@ -41,7 +41,8 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
             try:
                 pts = series.canonicalize(batch, alert.date_column, alert.metric,
                                           list(alert.grouping_columns or []), alert.population_col)
-                pts = series.population_filter(pts, alert.population_col, alert.min_population)
+                pts = step_points(series.population_filter(pts, alert.population_col,
+                                                           alert.min_population))
                 scored = score_points(pts, store.bands(name, version), alert.anomaly_threshold)
                 rows = (classify_alert(scored.where(F.col("is_anomaly").isNotNull()), alert)
                         .select(*RESULT_COLUMNS).distinct().checkpoint(eager=True))
