@@ -21,12 +21,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from vigil.functions import classify
 from vigil.functions.stats import band_columns, band_z
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import results as res_ops
+from vigil.operators import scoring as scoring_ops
 from vigil.operators import series, upkeep
 from vigil.session import shared_root
 from vigil.sources.alerts import AlertSet
@@ -56,7 +55,10 @@ def stored_model(store: Store, alert_frame: DataFrame):
 def score_points(points: DataFrame, bands: DataFrame, threshold: float | None) -> DataFrame:
     """Join points to bands on (group_cols, date_col) and score them.
 
-    Points without a band row keep NULL scores (``is_anomaly`` NULL).
+    In-sample and forecast rows sit in one band table and never share a
+    time, so one left join performs in-sample detection, detection of new
+    points and the join back to the source at once.  Points without a band
+    row keep NULL scores (``is_anomaly`` NULL).
     """
     b = bands.select("group_cols", "date_col", "expected", "stderr")
     joined = points.join(b, ["group_cols", "date_col"], "left")
@@ -69,32 +71,7 @@ def score_points(points: DataFrame, bands: DataFrame, threshold: float | None) -
 
 def classify_alert(scored: DataFrame, alert) -> DataFrame:
     """Direction, divergence, error flag, filter, entity and explanation."""
-    out = scored.withColumn("direction", classify.direction(
-        F.col("metric"), F.col("lower_bound"), F.col("upper_bound")))
-    out = out.withColumn("is_error", _guarded(out, alert.error_check))
-    out = out.withColumn("divergence", classify.divergence(
-        F.col("metric"), F.col("lower_bound"), F.col("upper_bound"), F.col("direction")))
-    out = out.withColumn("is_filtered", classify.is_filtered(F.col("divergence"),
-                                                             alert.minimal_divergence))
-    entity = F.lit(None).cast("string")
-    if alert.entity_column:
-        try:
-            out.select(F.expr(alert.entity_column))
-            entity = F.expr(alert.entity_column).cast("string")
-        except AnalysisException:
-            entity = F.lit(None).cast("string")
-    out = out.withColumn("entity", entity)
-    out = out.withColumn("explanation", res_ops.explanation(alert.explanation_format,
-                                                            alert.ml_columns))
-    return out.withColumn("alert_name", F.lit(alert.alert_name)).withColumn(
-        "alert", F.lit(alert.alert))
-
-
-def _guarded(frame: DataFrame, predicate: str | None):
-    if not predicate or not predicate.strip():
-        return F.lit(False)
-    frame.select(F.expr(predicate))  # raises for an invalid check: the alert fails
-    return F.coalesce(F.expr(predicate).cast("boolean"), F.lit(False))
+    return scoring_ops.classify_points(scored, alert)
 
 
 def step_points(points: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from vigil.jobs import models as model_jobs
 from vigil.jobs import scoring as scoring_jobs
 from vigil.jobs.store import Store
 from vigil.operators import arima, grid, series
+from vigil.operators import scoring as scoring_ops
 from vigil.operators import results as res_ops
 from vigil.session import fresh_folder, shared_root
 from vigil.sources.alerts import AlertSet
@@ -109,33 +110,23 @@ def fit_auto_arima(spark: SparkSession, base: str) -> DataFrame:
     return arima.split_fit(fitted)[0]
 
 
-def _scored(metric_rows: DataFrame, bands: DataFrame, threshold):
-    return scoring_jobs.score_points(metric_rows, bands, threshold)
-
-
 def detect_in_sample(spark: SparkSession, base: str) -> DataFrame:
     """Training points outside the fitted band at the alert's threshold."""
     alert, _, fitted = _fit(spark, base)
-    bands = arima.split_fit(fitted)[1].where(F.col("in_sample"))
-    bc = band_columns(F.col("metric"), F.col("expected"), F.col("stderr"),
-                      band_z(alert.anomaly_threshold))
-    return bands.select("group_cols", "date_col", "metric", "expected",
-                        bc["lower_bound"].alias("lower_bound"),
-                        bc["upper_bound"].alias("upper_bound"),
-                        bc["is_anomaly"].alias("is_anomaly"),
-                        bc["anomaly_probability"].alias("anomaly_probability"))
+    return scoring_ops.detect_in_sample(arima.split_fit(fitted)[1], alert.anomaly_threshold)
 
 
 def detect_new_points(spark: SparkSession, base: str) -> DataFrame:
-    """Current points after the training cut scored against stored forecasts."""
+    """Current points after the training cut scored against stored forecasts.
+
+    Points are the per-step means the model was fitted on; unknown series and
+    times beyond the horizon stay unscored (NULL ``is_anomaly``).
+    """
     alert, rows, fitted = _fit(spark, base)
     cut = F.lit(REPORT_AS_OF).cast("timestamp_ntz") - F.make_dt_interval(
         F.lit(int(alert.backfill_days or 0)))
-    new = rows.where(F.col("date_col") >= cut).select("group_cols", "date_col", "metric")
-    bands = arima.split_fit(fitted)[1].where(~F.col("in_sample"))
-    return _scored(new, bands, alert.anomaly_threshold).select(
-        "group_cols", "date_col", "metric", "expected", "lower_bound", "upper_bound",
-        "is_anomaly", "anomaly_probability")
+    new = scoring_jobs.step_points(rows.where(F.col("date_col") >= cut))
+    return scoring_ops.detect_new(arima.split_fit(fitted)[1], new, alert.anomaly_threshold)
 
 
 def forecast_band_coverage(spark: SparkSession, base: str) -> DataFrame:
