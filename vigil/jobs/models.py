@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.jobs.store import Store
-from vigil.operators import arima, grid, series, upkeep
+from vigil.operators import arima, grid, holidays, series, upkeep
 from vigil.session import shared_root
 from vigil.sources.alerts import AlertSet
+from vigil.sources.tables import read_table, table_exists
 
 TRAIN_OP = "model_train"
 DEFAULT_INTERVAL_DAYS = 365
@@ -49,6 +50,13 @@ def horizon_steps(alert) -> int:
     return int(math.ceil(days * 86400 / step)) + 2
 
 
+def holiday_calendar(alerts: AlertSet):
+    """The folder's regional holiday calendar, or None when it has none."""
+    if not table_exists(alerts.base, "holiday_calendar"):
+        return None
+    return read_table(alerts.spark, alerts.base, "holiday_calendar")
+
+
 def train_one(alerts: AlertSet, store: Store, alert, as_of) -> tuple[str, int]:
     """Fit and store one alert's model; returns (version, series count)."""
     shared_root(alerts.spark)
@@ -56,11 +64,22 @@ def train_one(alerts: AlertSet, store: Store, alert, as_of) -> tuple[str, int]:
     rows = series.alert_series(source, alert)
     train = series.training_set(rows, alert.backfill_days, F.lit(_ts(as_of)))
     on_grid = grid.regularize(train, alert.granularity)
+    effects = None
+    calendar = holiday_calendar(alerts)
+    if calendar is not None and (alert.granularity or "DAILY").upper() in holidays.DAY_LEVEL:
+        # Holiday effects seen at least twice are removed before fitting and
+        # added back to the bands, so a recurring holiday is not an anomaly.
+        effects = holidays.day_effects(
+            holidays.holiday_effects(train, calendar, alert.region), calendar, alert.region
+        ).checkpoint(eager=True)
+        on_grid = holidays.remove_effects(on_grid, effects)
     fitted = arima.fit_and_band(on_grid, alert.granularity, horizon_steps(alert))
     # Persist once in the shared checkpoint folder so the fit runs once for
     # both tables and a lost executor recomputes from the checkpoint.
     fitted = fitted.checkpoint(eager=True)
     models, bands = arima.split_fit(fitted)
+    if effects is not None:
+        bands = holidays.restore_effects(bands, effects)
     version = store.write_fit(alert.model_name, models, bands)
     count = models.count()
     return version, count

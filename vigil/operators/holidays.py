@@ -64,3 +64,34 @@ def holiday_effects(train: DataFrame, calendar: DataFrame, region: str,
             .withColumn("applied", F.col("occurrences") >= min_occurrences)
             .select(F.lit(region).alias("region"), "group_cols", "holiday", "occurrences",
                     "effect", "relative_effect", "applied"))
+
+
+# Granularities whose steps are days or shorter; holiday effects apply there.
+DAY_LEVEL = {"DAILY", "HOURLY"}
+
+
+def day_effects(effects: DataFrame, calendar: DataFrame, region: str) -> DataFrame:
+    """(group_cols, day, effect) for every calendar day of an applied holiday,
+    past and future, so forecasts get the effect added back too."""
+    cal = region_calendar(calendar, region)
+    return (effects.where(F.col("applied")).select("group_cols", "holiday", "effect")
+            .join(cal, "holiday")
+            .groupBy("group_cols", "day").agg(F.sum("effect").alias("effect")))
+
+
+def remove_effects(grid: DataFrame, effects_by_day: DataFrame) -> DataFrame:
+    """Grid values with the holiday effect of their day subtracted."""
+    return (grid.withColumn("day", F.to_date("date_col"))
+            .join(effects_by_day, ["group_cols", "day"], "left")
+            .withColumn("metric", F.col("metric") - F.coalesce(F.col("effect"), F.lit(0.0)))
+            .drop("day", "effect"))
+
+
+def restore_effects(bands: DataFrame, effects_by_day: DataFrame) -> DataFrame:
+    """Band rows with the holiday effect of their day added back."""
+    eff = F.coalesce(F.col("effect"), F.lit(0.0))
+    return (bands.withColumn("day", F.to_date("date_col"))
+            .join(effects_by_day, ["group_cols", "day"], "left")
+            .withColumn("expected", F.col("expected") + eff)
+            .withColumn("metric", F.col("metric") + eff)
+            .drop("day", "effect"))
