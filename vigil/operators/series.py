@@ -55,7 +55,13 @@ def population_filter(series: DataFrame, population: str | None,
     """Keep ``population >= min_population`` when both are set."""
     if population is None or min_population is None:
         return series
-    return series.where(F.col("population") >= F.lit(float(min_population)))
+    kept = series.where(F.col("population") >= F.lit(float(min_population)))
+    # For a plain integral source column the same condition on the column
+    # itself reaches the Parquet scan as a pushed filter.
+    if population in series.columns and dict(series.dtypes)[population] in ("bigint", "int",
+                                                                            "smallint", "tinyint"):
+        kept = kept.where(F.col(population) >= F.lit(int(min_population)))
+    return kept
 
 
 def training_set(series: DataFrame, backfill_days: int | None, as_of) -> DataFrame:
