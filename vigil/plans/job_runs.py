@@ -20,6 +20,7 @@ from vigil.operators import arima, grid, series
 from vigil.operators import scoring as scoring_ops
 from vigil.operators import results as res_ops
 from vigil.session import fresh_folder, shared_root
+from vigil.plans.series_reports import REPORT_ALERTS
 from vigil.sources.alerts import AlertSet
 from vigil.sources.tables import read_table
 from vigil.streaming.incremental import rejection_log
@@ -91,7 +92,7 @@ def append_operation_log(spark: SparkSession, base: str) -> DataFrame:
 
 def _training_grid(spark, base, title=MODEL_ALERT, as_of=REPORT_AS_OF):
     alerts = AlertSet(spark, base)
-    alert = alerts.by_title(title)
+    alert = alerts.by_title(title, REPORT_ALERTS.get(title))
     rows = series.alert_series(alerts.catalog.source(alert.source_table), alert)
     train = series.training_set(rows, alert.backfill_days, as_of)
     return alert, rows, grid.regularize(train, alert.granularity)

@@ -14,6 +14,14 @@ from vigil.sources.tables import read_table
 
 SHOP_ALERT = "Revenue per shop"
 
+# Settings assumed for the shop alert when the sheet has no row of that name.
+SHOP_ALERT_DEFAULT = {"type": "arima", "alert": SHOP_ALERT, "table": "shop_daily",
+                      "ml_columns": "revenue", "grouping_columns": "shop_id, channel",
+                      "entity_column": "cast(shop_id as string)", "date_column": "day",
+                      "population_col": "visits", "min_population": 20, "train_window_days": 90,
+                      "retrain_interval_days": 7, "anomaly_threshold": 0.99, "backfill_days": 0,
+                      "region": "RU", "granularity": "DAILY", "minimal_divergence": "0.05"}
+
 FEED_COLUMNS = ["alert_name", "date_col", "group_cols", "metric", "direction", "divergence",
                 "is_error", "lower_bound", "upper_bound", "anomaly_probability"]
 
@@ -83,7 +91,7 @@ def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
 def attach_source(spark: SparkSession, base: str, title: str = SHOP_ALERT) -> DataFrame:
     """Stored scores of an alert with the current source figures brought back."""
     alerts = AlertSet(spark, base)
-    alert = alerts.by_title(title)
+    alert = alerts.by_title(title, SHOP_ALERT_DEFAULT if title == SHOP_ALERT else None)
     src = series.alert_series(alerts.catalog.source(alert.source_table), alert)
     scores = merged_results(spark, base).where(F.col("alert_name") == alert.alert_name)
     joined = scores.select("alert_name", "date_col", "group_cols", "is_anomaly", "lower_bound",
@@ -97,7 +105,7 @@ def attach_source(spark: SparkSession, base: str, title: str = SHOP_ALERT) -> Da
 def explain_points(spark: SparkSession, base: str, title: str = SHOP_ALERT) -> DataFrame:
     """Alert display name and readable explanation of an alert's stored results."""
     alerts = AlertSet(spark, base)
-    alert = alerts.by_title(title)
+    alert = alerts.by_title(title, SHOP_ALERT_DEFAULT if title == SHOP_ALERT else None)
     rows = merged_results(spark, base).where(F.col("alert_name") == alert.alert_name)
     return rows.select("alert_name", "date_col", "group_cols", F.lit(alert.alert).alias("alert"),
                        results.explanation(alert.explanation_format, alert.ml_columns)

@@ -21,6 +21,34 @@ ZONE_CHANNEL_ALERT = "Revenue by zone and channel"
 WEEKLY_ZONE_ALERT = "Revenue weekly by zone"
 HOURLY_ZONE_ALERT = "Hourly line revenue by zone"
 
+# Settings the packaged reports assume for their alerts when the sheet has no
+# row with that display name.
+REPORT_ALERTS = {
+    ZONE_CHANNEL_ALERT: {"type": "arima", "alert": ZONE_CHANNEL_ALERT, "table": "shop_daily",
+                         "ml_columns": "revenue, orders", "grouping_columns": "zone; channel",
+                         "entity_column": "zone", "date_column": "day", "population_col": "visits",
+                         "min_population": 50, "train_window_days": 120,
+                         "retrain_interval_days": 7, "anomaly_threshold": 0.95,
+                         "backfill_days": 1, "error_check": "metric < 0",
+                         "minimal_divergence": "0.1"},
+    WEEKLY_ZONE_ALERT: {"type": "arima", "alert": WEEKLY_ZONE_ALERT, "table": "shop_daily",
+                        "ml_columns": "revenue", "grouping_columns": "zone",
+                        "entity_column": "zone", "date_column": "day", "population_col": "visits",
+                        "min_population": 500, "train_window_days": 364,
+                        "retrain_interval_days": 28, "anomaly_threshold": 0.95,
+                        "backfill_days": 7, "region": "US", "granularity": "WEEKLY",
+                        "minimal_divergence": "0.1"},
+    HOURLY_ZONE_ALERT: {"type": "arima", "alert": HOURLY_ZONE_ALERT,
+                        "table": "(select date_trunc('HOUR', ts) as hr, zone, sum(amount) as "
+                                 "revenue, count(distinct order_id) as buyers from order_lines "
+                                 "group by 1, 2)",
+                        "ml_columns": "revenue", "grouping_columns": "zone",
+                        "entity_column": "zone", "date_column": "hr", "population_col": "buyers",
+                        "min_population": 5, "train_window_days": 21,
+                        "retrain_interval_days": 1, "anomaly_threshold": 0.99,
+                        "backfill_days": 0, "granularity": "HOURLY"},
+}
+
 CANONICAL_SCHEMA = T.StructType([
     T.StructField("alert_name", T.StringType()),
     T.StructField("date_col", T.TimestampNTZType()),
@@ -32,7 +60,7 @@ CANONICAL_SCHEMA = T.StructType([
 
 def _alert_series(spark, base, title, apply_population=True):
     alerts = AlertSet(spark, base)
-    alert = alerts.by_title(title)
+    alert = alerts.by_title(title, REPORT_ALERTS.get(title))
     return alert, series.alert_series(alerts.catalog.source(alert.source_table), alert,
                                       apply_population)
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.sources.config import (SCORED_TYPE, Alert, read_alert_sheet, resolve_config,
-                                  with_identity)
+from vigil.sources.config import (ALERT_SCHEMA, SCORED_TYPE, Alert, read_alert_sheet,
+                                  resolve_config, with_identity)
 from vigil.sources.tables import METRIC_SOURCES, Catalog
 
 REJECTION_SCHEMA = T.StructType([
@@ -86,8 +86,23 @@ class AlertSet:
         """Resolved rows of every alert typed exactly 'arima', valid or not."""
         return self.resolved.where(F.col("type") == SCORED_TYPE)
 
-    def by_title(self, title: str) -> Alert:
+    def by_title(self, title: str, default: dict | None = None) -> Alert:
+        """The alert with this display name.
+
+        Scored alerts come first; a row of another or no type is used next
+        (a report may describe an alert that is paused); ``default`` settings
+        are used when the sheet has no such row at all.
+        """
         for a in self.scored:
             if a.alert == title:
                 return a
+        sheet = read_alert_sheet(self.spark, f"{self.base.rstrip('/')}/alert_defs.parquet")
+        rows = (with_identity(resolve_config(sheet, keep_untyped=True))
+                .where(F.col("alert") == title).limit(1).collect())
+        if rows:
+            return Alert.from_row(rows[0])
+        if default is not None:
+            frame = self.spark.createDataFrame([tuple(default.get(f.name) for f in ALERT_SCHEMA.fields)],
+                                               ALERT_SCHEMA)
+            return Alert.from_row(with_identity(resolve_config(frame, keep_untyped=True)).first())
         raise KeyError(title)

@@ -99,7 +99,7 @@ def name_list(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(NAME_RUN), 0)
 
 
-def resolve_config(sheet: DataFrame) -> DataFrame:
+def resolve_config(sheet: DataFrame, keep_untyped: bool = False) -> DataFrame:
     """Typed, defaulted alert rows; rows without a type are dropped.
 
     ``alert_name`` is the hex SHA-1 of the alert text as stored, column lists
@@ -107,7 +107,8 @@ def resolve_config(sheet: DataFrame) -> DataFrame:
     granularity and backfill get their defaults.
     """
     ml = name_list(F.col("ml_columns"))
-    return (sheet.where(F.col("type").isNotNull())
+    rows = sheet if keep_untyped else sheet.where(F.col("type").isNotNull())
+    return (rows
             .select(
                 F.sha1(F.col("alert").cast("binary")).alias("alert_name"),
                 "alert", "type",
