@@ -20,13 +20,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigil.functions.stats import band_columns, band_z
 from vigil.jobs.store import RESULT_COLUMNS, Store
-from vigil.operators import results as res_ops
 from vigil.operators import scoring as scoring_ops
-from vigil.operators import series, upkeep
+from vigil.operators import series
 from vigil.session import shared_root
 from vigil.sources.alerts import AlertSet
 from vigil.sources.config import parse_settings, settings_match
@@ -119,9 +117,7 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
                          .where(F.col("count") > 1).count())
             if conflicts:
                 raise ValueError(f"{conflicts} keys have several different scored rows")
-            current = store.results(alert.alert_name)
-            merged = res_ops.upsert(current, updates)
-            store.write_results(alert.alert_name, merged, dt.datetime.utcnow())
+            store.write_results(alert.alert_name, updates, at)
             return (alert.alert_name, alert.alert, "INFO", updates.count(), None)
         except Exception as err:
             msg = f"{type(err).__name__}: {err}"[:2000]

@@ -8,8 +8,8 @@ prefix) and every write is an append of new files:
 * ``models`` and ``bands`` are partitioned by ``model_name`` and a write
   ``version``; the catalog row names the version readers use, so a failed or
   repeated training never exposes half-written bands;
-* ``results`` are partitioned by ``alert_name`` and ``version`` with a
-  manifest of the current version per alert (copy-on-write upserts);
+* ``results`` are partitioned by ``alert_name``; an upsert appends the
+  changed rows and readers keep the newest row per key (merge on read);
 * ``log`` is the append-only operation log.
 
 Appending only means a retried task or a rerun after a stop can never
@@ -47,6 +47,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("op_data", T.StringType()),
 ])
 
+RESULT_KEY = ["alert_name", "date_col", "group_cols"]
 RESULT_COLUMNS = ["alert_name", "alert", "explanation", "entity", "date_col", "group_cols",
                   "metric", "is_anomaly", "is_error", "direction", "divergence", "population",
                   "lower_bound", "upper_bound", "anomaly_probability", "is_filtered"]
@@ -157,23 +158,31 @@ class Store:
 
     # -- results ---------------------------------------------------------
     def results(self, alert_name: str | None = None) -> DataFrame:
-        """Current results of every alert (latest version per alert), or of one."""
-        man = self._read("results_manifest", MANIFEST_SCHEMA)
-        data = T.StructType([f for f in RESULT_SCHEMA.fields if f.name != "alert_name"])
-        res = self._read("results", data, ("alert_name", "version"))
+        """Current results of every alert, or of one: the latest written row
+        of each (alert_name, date_col, group_cols).
+
+        Upserts append only the rows they change; reading keeps the newest
+        version of each key (one aggregation with partial aggregation, so a
+        hot alert is spread over tasks), and rows never written again stay.
+        """
+        data = T.StructType([f for f in RESULT_SCHEMA.fields if f.name != "alert_name"]
+                            + [T.StructField("written_at", T.TimestampNTZType())])
+        res = self._read("results", data, ("alert_name",))
         if alert_name is not None:
-            man = man.where(F.col("alert_name") == alert_name)
             res = res.where(F.col("alert_name") == alert_name)
-        cur = (man.groupBy("alert_name").agg(F.max(F.struct("written_at", "version")).alias("m"))
-               .select("alert_name", F.col("m.version").alias("version")))
-        return res.join(cur, ["alert_name", "version"], "left_semi").select(*RESULT_COLUMNS)
+        values = [c for c in RESULT_COLUMNS if c not in RESULT_KEY]
+        latest = F.max(F.struct("written_at", *values)).alias("r")
+        return (res.groupBy(*RESULT_KEY).agg(latest)
+                .select(*[F.col(c) if c in RESULT_KEY else F.col(f"r.{c}").alias(c)
+                          for c in RESULT_COLUMNS]))
 
     def write_results(self, alert_name: str, rows: DataFrame, at: dt.datetime) -> None:
-        version = _tag("v")
-        self._append(rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"]), "results",
-                     {"alert_name": alert_name, "version": version})
-        self._append(self.spark.createDataFrame([(alert_name, version, dt.datetime.utcnow())],
-                                                MANIFEST_SCHEMA), "results_manifest")
+        """Upsert ``rows`` of one alert: append them as the newest version of
+        their keys (an append of the changed rows only, never a rewrite)."""
+        written = dt.datetime.utcnow()
+        self._append(rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"],
+                                 F.lit(written).cast("timestamp_ntz").alias("written_at")),
+                     "results", {"alert_name": alert_name})
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame:

@@ -8,7 +8,6 @@ reports: midnight after the last complete metric day of the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.operators import upkeep
 from vigil.sources.alerts import AlertSet, load_config

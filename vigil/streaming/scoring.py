@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.jobs.scoring import UPDATE_OP, classify_alert, score_points, step_points, stored_model
 from vigil.jobs.store import RESULT_COLUMNS, Store
-from vigil.operators import results as res_ops
 from vigil.operators import series
 from vigil.sources.alerts import AlertSet
 
@@ -48,8 +47,7 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
                         .select(*RESULT_COLUMNS).distinct().checkpoint(eager=True))
                 if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
                     raise ValueError("several different scored rows for one key")
-                current = store.results().where(F.col("alert_name") == alert.alert_name)
-                store.write_results(alert.alert_name, res_ops.upsert(current, rows), at)
+                store.write_results(alert.alert_name, rows, at)
             except Exception as err:
                 store.log_event("ERROR", alert.alert_name, UPDATE_OP,
                                 {"message": f"{type(err).__name__}: {err}"[:2000],
