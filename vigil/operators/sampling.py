@@ -7,10 +7,11 @@ one more row moves the mean by about ``noise_floor`` percent is the answer.
 
 Nothing here uses a window over the whole input or over one sample:
 
-* the global row number adds three offsets - of the hash-prefix bucket, of
-  the row's id group inside its bucket and of its input partition inside the
-  group - so even a group of copies holding a third of all rows is numbered
-  by many tasks;
+* the global row number adds the offset of the row's hash-prefix bucket,
+  its offset inside the bucket (earlier id groups, then earlier input
+  partitions of its own group) and its place among its copies in its input
+  partition - so even a group of copies holding a third of all rows is
+  numbered by many tasks;
 * running sums are exact two-decimal sums built from block totals plus a
   running sum inside each block, and the previous running mean is derived
   from the same row, so no window spans a whole sample.
@@ -48,23 +49,21 @@ def number_rows(df: DataFrame, seed: int, id_col: str, part: list[str] | None =
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     grp = part + ["_b", "_h", id_col]
+    # One row per (copy group, input partition): the sizes that fix offsets.
     per_pid = staged.groupBy(*grp, "_pid").agg(F.count(F.lit(1)).alias("_c"))
-    w_pid = Window.partitionBy(*grp).orderBy("_pid")
-    pid_off = per_pid.withColumn("_pid_off", F.sum("_c").over(w_pid) - F.col("_c"))
-    groups = per_pid.groupBy(*grp).agg(F.sum("_c").alias("_cg"))
-    w_grp = Window.partitionBy(*part, "_b").orderBy("_h", id_col)
-    groups = groups.withColumn("_g_off", F.sum("_cg").over(w_grp) - F.col("_cg"))
-    buckets = groups.groupBy(*part, "_b").agg(F.sum("_cg").alias("_cb"))
+    # Offset inside the bucket: rows of earlier groups and of this group's
+    # earlier partitions.  A hot group adds one row per input partition here.
+    w_in_bucket = Window.partitionBy(*part, "_b").orderBy("_h", id_col, "_pid")
+    per_pid = per_pid.withColumn("_in_b", F.sum("_c").over(w_in_bucket) - F.col("_c"))
+    buckets = per_pid.groupBy(*part, "_b").agg(F.sum("_c").alias("_cb"))
     w_b = Window.partitionBy(*part).orderBy("_b") if part else Window.orderBy("_b")
     buckets = buckets.withColumn("_b_off", F.sum("_cb").over(w_b) - F.col("_cb"))
+    offsets = (per_pid.join(buckets.select(*part, "_b", "_b_off"), part + ["_b"])
+               .select(*grp, "_pid", (F.col("_b_off") + F.col("_in_b")).alias("_off")))
     w_row = Window.partitionBy(*grp, "_pid").orderBy(id_col)
-    return (staged.withColumn("_i", F.row_number().over(w_row))
-            .join(pid_off.select(*grp, "_pid", "_pid_off"), grp + ["_pid"])
-            .join(groups.select(*grp, "_g_off"), grp)
-            .join(buckets.select(*part, "_b", "_b_off"), part + ["_b"])
-            .withColumn("rn", (F.col("_b_off") + F.col("_g_off") + F.col("_pid_off")
-                               + F.col("_i")).cast("bigint"))
-            .drop("_h", "_b", "_pid", "_c", "_i", "_pid_off", "_g_off", "_b_off"))
+    return (staged.join(offsets, grp + ["_pid"])
+            .withColumn("rn", (F.col("_off") + F.row_number().over(w_row)).cast("bigint"))
+            .drop("_h", "_b", "_pid", "_off"))
 
 
 def split_samples(df: DataFrame, metric: str, num_tests: int, seed: int, id_col: str,
