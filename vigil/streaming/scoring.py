@@ -10,12 +10,14 @@ unscored until the next training.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.jobs.scoring import UPDATE_OP, classify_alert, score_points, step_points, stored_model
+from vigil.jobs.scoring import (PARALLEL_ALERTS, UPDATE_OP, classify_alert, score_points,
+                                step_points, stored_model)
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import series
 from vigil.sources.alerts import AlertSet
@@ -34,24 +36,30 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
         if name is not None:
             targets.append((alert, name, version))
 
+    def score_alert(batch: DataFrame, batch_id: int, at: dt.datetime, target) -> None:
+        alert, name, version = target
+        try:
+            pts = series.canonicalize(batch, alert.date_column, alert.metric,
+                                      list(alert.grouping_columns or []), alert.population_col)
+            pts = step_points(series.population_filter(pts, alert.population_col,
+                                                       alert.min_population))
+            scored = score_points(pts, store.bands(name, version), alert.anomaly_threshold)
+            rows = (classify_alert(scored.where(F.col("is_anomaly").isNotNull()), alert)
+                    .select(*RESULT_COLUMNS).distinct().checkpoint(eager=True))
+            if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
+                raise ValueError("several different scored rows for one key")
+            store.write_results(alert.alert_name, rows, at)
+        except Exception as err:
+            store.log_event("ERROR", alert.alert_name, UPDATE_OP,
+                            {"message": f"{type(err).__name__}: {err}"[:2000],
+                             "query": alert.settings_json, "batch": batch_id}, at)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         at = dt.datetime.utcnow()
-        for alert, name, version in targets:
-            try:
-                pts = series.canonicalize(batch, alert.date_column, alert.metric,
-                                          list(alert.grouping_columns or []), alert.population_col)
-                pts = step_points(series.population_filter(pts, alert.population_col,
-                                                           alert.min_population))
-                scored = score_points(pts, store.bands(name, version), alert.anomaly_threshold)
-                rows = (classify_alert(scored.where(F.col("is_anomaly").isNotNull()), alert)
-                        .select(*RESULT_COLUMNS).distinct().checkpoint(eager=True))
-                if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
-                    raise ValueError("several different scored rows for one key")
-                store.write_results(alert.alert_name, rows, at)
-            except Exception as err:
-                store.log_event("ERROR", alert.alert_name, UPDATE_OP,
-                                {"message": f"{type(err).__name__}: {err}"[:2000],
-                                 "query": alert.settings_json, "batch": batch_id}, at)
+        batch = batch.checkpoint(eager=True)
+        # The alerts of one batch are independent plans over the same rows.
+        with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
+            list(pool.map(lambda t: score_alert(batch, batch_id, at, t), targets))
 
     writer = loads_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
