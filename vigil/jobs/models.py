@@ -81,7 +81,7 @@ def train_one(alerts: AlertSet, store: Store, alert, as_of) -> tuple[str, int]:
     if effects is not None:
         bands = holidays.restore_effects(bands, effects)
     version = store.write_fit(alert.model_name, models, bands)
-    count = models.count()
+    count = fitted.where(F.col("model").isNotNull()).count()
     return version, count
 
 

@@ -88,10 +88,26 @@ def step_points(points: DataFrame) -> DataFrame:
                  *[F.min(F.col(f"`{c}`")).alias(c) for c in others]))
 
 
-def alert_updates(alerts: AlertSet, store: Store, alert) -> DataFrame:
+def stored_models(store: Store, alerts: AlertSet) -> dict[str, tuple[str, str]]:
+    """alert_name -> (model_name, version) of the newest matching stored model,
+    for all runnable alerts in one small join."""
+    cat = store.catalog().where(F.col("version").isNotNull())
+    pairs = (alerts.runnable_frame().select("alert_name", F.col("settings").alias("current"))
+             .join(cat.select("model_name", "version", "created_at",
+                              parse_settings(F.col("settings")).alias("stored")),
+                   settings_match(F.col("current"), F.col("stored")))
+             .groupBy("alert_name")
+             .agg(F.max(F.struct("created_at", "model_name", "version")).alias("m"))
+             .select("alert_name", "m.model_name", "m.version").collect())
+    return {r.alert_name: (r.model_name, r.version) for r in pairs}
+
+
+def alert_updates(alerts: AlertSet, store: Store, alert, model=None) -> DataFrame:
     """The scored, classified result rows of one alert (lazy)."""
-    model_name, version = stored_model(store, alerts.runnable_frame().where(
-        F.col("alert_name") == alert.alert_name).limit(1))
+    if model is None:
+        model = stored_model(store, alerts.runnable_frame().where(
+            F.col("alert_name") == alert.alert_name).limit(1))
+    model_name, version = model
     if model_name is None:
         raise LookupError(f"no stored model for settings of {alert.alert!r}")
     points = step_points(series.alert_series(alerts.catalog.source(alert.source_table), alert))
@@ -109,16 +125,21 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
     chosen = [a for a in alerts.runnable
               if alert_names is None or a.alert_name in alert_names]
 
+    models = stored_models(store, alerts)
+
     def score(alert):
         store.log_event("INFO", alert.alert_name, UPDATE_OP, {"query": alert.settings_json}, at)
         try:
-            updates = alert_updates(alerts, store, alert).checkpoint(eager=True)
-            conflicts = (updates.groupBy("date_col", "group_cols").count()
-                         .where(F.col("count") > 1).count())
-            if conflicts:
-                raise ValueError(f"{conflicts} keys have several different scored rows")
+            updates = alert_updates(alerts, store, alert,
+                                    models.get(alert.alert_name, (None, None)))
+            updates = updates.checkpoint(eager=True)
+            sizes = (updates.groupBy("date_col", "group_cols").count()
+                     .agg(F.sum("count").alias("rows"),
+                          F.count(F.when(F.col("count") > 1, 1)).alias("conflicts")).first())
+            if sizes.conflicts:
+                raise ValueError(f"{sizes.conflicts} keys have several different scored rows")
             store.write_results(alert.alert_name, updates, at)
-            return (alert.alert_name, alert.alert, "INFO", updates.count(), None)
+            return (alert.alert_name, alert.alert, "INFO", int(sizes.rows or 0), None)
         except Exception as err:
             msg = f"{type(err).__name__}: {err}"[:2000]
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,

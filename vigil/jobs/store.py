@@ -188,11 +188,19 @@ class Store:
     def log(self) -> DataFrame:
         return self._read("log", LOG_SCHEMA)
 
-    def append_log(self, entries: DataFrame) -> None:
-        """Append entries that are not already logged (reruns add nothing)."""
+    def append_log(self, entries: DataFrame, names=None, times=None) -> None:
+        """Append entries that are not already logged (reruns add nothing).
+
+        ``names`` and ``times``, when given, bound the entries, so only log
+        rows with those values are compared (a filter the Parquet scan uses).
+        """
         new = entries.select(*LOG_SCHEMA.fieldNames())
         if _exists(self.path("log")):
             old = self.log()
+            if names is not None:
+                old = old.where(F.col("name").isin(list(names)))
+            if times is not None:
+                old = old.where(F.col("operation_time").isin(list(times)))
             new = new.join(old, [new[c].eqNullSafe(old[c]) for c in LOG_SCHEMA.fieldNames()],
                            "left_anti")
         self._append(new, "log")
@@ -200,7 +208,7 @@ class Store:
     def log_event(self, severity: str, name: str, operation: str, data: dict,
                   at: dt.datetime) -> None:
         row = [(name, at, severity.upper(), operation, json.dumps(data, sort_keys=True))]
-        self.append_log(self.spark.createDataFrame(row, LOG_SCHEMA))
+        self.append_log(self.spark.createDataFrame(row, LOG_SCHEMA), [name], [at])
 
 
 RESULT_TYPES = [("alert_name", T.StringType()), ("alert", T.StringType()),
