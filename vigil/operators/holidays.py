@@ -1,7 +1,7 @@
 """Regional holidays: which training days they hit and how much they move
 each series.
 
-The calendar is a small reference table (one row per region, day and
+The calendar is a small lookup table (one row per region, day and
 holiday).  A holiday's effect on a series is the average difference between
 its value on the holiday and a local baseline: the mean of the non-holiday
 days within a week on either side.  The baseline window is generated as 15
