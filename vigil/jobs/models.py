@@ -133,14 +133,13 @@ def create_models(spark: SparkSession, base: str, store: Store, only_alert: str
 
 
 def stale(spark: SparkSession, base: str, store: Store, as_of) -> DataFrame:
-    """Runnable alerts whose model is missing or older than its interval.
+    """Runnable alerts whose model was never trained successfully or is older
+    than the alert's retrain interval, by the operation log.
 
-    A catalog entry without stored bands cannot score, so it counts as
-    never trained.
+    Catalog entries without stored bands are trained by ``create_models``.
     """
     alerts = AlertSet(spark, base).runnable_frame()
-    usable = store.catalog().where(F.col("version").isNotNull())
-    return upkeep.stale_alerts(alerts, usable, store.log(), _ts(as_of))
+    return upkeep.stale_alerts(alerts, store.catalog(), store.log(), _ts(as_of))
 
 
 def retrain_stale_models(spark: SparkSession, base: str, store: Store, as_of) -> DataFrame:

@@ -48,9 +48,11 @@ def create_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nightly_retrain_and_update(spark: SparkSession, base: str) -> DataFrame:
-    """Refit stale models, then rescore every alert; returns the results table."""
+    """Refit stale models, train models that have no stored bands yet, then
+    rescore every alert; returns the results table."""
     store = seeded_store(spark, base)
     model_jobs.retrain_stale_models(spark, base, store, REPORT_AS_OF)
+    model_jobs.create_models(spark, base, store, as_of=REPORT_AS_OF)
     scoring_jobs.update_anomalies(spark, base, store, REPORT_AS_OF)
     return store.results()
 
