@@ -220,3 +220,21 @@ def test_row_numbering_with_a_hot_group_of_copies(spark):
     import hashlib
     want = sorted(order, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
     assert order == want
+
+
+def test_alert_sheet_from_csv_gets_declared_types(spark, tmp_path):
+    # A hand-edited sheet: some columns missing, numbers typed as text.
+    path = tmp_path / "sheet.csv"
+    path.write_text("type,alert,table,ml_columns,grouping_columns,date_column,train_window_days,"
+                    "anomaly_threshold,minimal_divergence\n"
+                    "arima,daily_sales,sales,\"amount, visits\",zone;channel,day,3,0.95, 0.1 \n"
+                    "arima,broken,sales,amount,zone,day,three,x,n/a\n")
+    from vigil.sources.config import read_alert_sheet
+    sheet = read_alert_sheet(spark, str(path), fmt="csv")
+    assert [f.name for f in sheet.schema.fields] == [f.name for f in ALERT_SCHEMA.fields]
+    rows = {r.alert: r for r in resolve_config(sheet).collect()}
+    assert rows["daily_sales"].train_window_days == 3
+    assert rows["daily_sales"].anomaly_threshold == pytest.approx(0.95)
+    assert rows["daily_sales"].minimal_divergence == pytest.approx(0.1)
+    assert rows["daily_sales"].entity_column is None
+    assert rows["broken"].train_window_days is None and rows["broken"].anomaly_threshold is None

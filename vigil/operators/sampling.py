@@ -111,3 +111,13 @@ def sample_size(curve: DataFrame, noise_floor: int, part: list[str] | None = Non
     return (best.where(F.col("b").isNotNull())
             .select(*part, F.col("b.round_div").alias("round_div"),
                     F.round(F.col("b.avg_row")).cast("double").alias("average_row")))
+
+
+def estimate_sample_size(df: DataFrame, metric: str, noise_floor: int, num_tests: int,
+                         seed: int, id_col: str, part: list[str] | None = None) -> DataFrame:
+    """Shuffle, split, follow the running means and return the estimate:
+    the largest rounded step change at most ``noise_floor`` percent and the
+    mean sample size at which it occurs (one row per ``part`` value, or one
+    row overall; none when no step is that small)."""
+    samples = split_samples(df, metric, num_tests, seed, id_col, part)
+    return sample_size(convergence_curve(samples, metric, part), noise_floor, part)

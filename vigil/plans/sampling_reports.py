@@ -36,8 +36,5 @@ def stat_significance(spark: SparkSession, base: str, noise_floor: int = NOISE_F
 
 def sample_size_by_shop(spark: SparkSession, base: str, noise_floor: int = NOISE_FLOOR) -> DataFrame:
     """The same estimate for each shop's line amounts."""
-    part = ["shop_id"]
-    samples = sampling.split_samples(_lines(spark, base), "amount", SHOP_NUM_TESTS, SEED,
-                                     "line_id", part)
-    return sampling.sample_size(sampling.convergence_curve(samples, "amount", part),
-                                noise_floor, part)
+    return sampling.estimate_sample_size(_lines(spark, base), "amount", noise_floor,
+                                         SHOP_NUM_TESTS, SEED, "line_id", ["shop_id"])
