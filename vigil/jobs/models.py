@@ -138,8 +138,25 @@ def stale(spark: SparkSession, base: str, store: Store, as_of) -> DataFrame:
 
     Catalog entries without stored bands are trained by ``create_models``.
     """
-    alerts = AlertSet(spark, base).runnable_frame()
-    return upkeep.stale_alerts(alerts, store.catalog(), store.log(), _ts(as_of))
+    alert_set = AlertSet(spark, base)
+    alerts = alert_set.runnable_frame()
+    catalog = store.catalog()
+    by_log = upkeep.stale_alerts(alerts, catalog, store.log(), _ts(as_of))
+    # The retrain interval is not part of the model fingerprint, so a model
+    # stored with a shorter forecast horizon than the alert now needs (its
+    # interval grew) is refitted too.
+    needed = spark.createDataFrame([(a.alert_name, horizon_steps(a)) for a in alert_set.runnable],
+                                   "alert_name string, needed bigint")
+    short = (upkeep.matching_models(alerts, catalog)
+             .join(catalog.select("model_name", "horizon"), "model_name")
+             .join(needed, "alert_name")
+             .groupBy("alert_name", "alert").agg(F.max("horizon").alias("horizon"),
+                                                 F.max("needed").alias("needed"))
+             .where(F.col("horizon").isNotNull() & (F.col("horizon") < F.col("needed")))
+             .select("alert_name"))
+    extra = (alerts.join(short, "alert_name", "left_semi").join(by_log, "alert_name", "left_anti")
+             .select("alert_name", "alert", F.lit(None).cast("timestamp_ntz").alias("last_trained")))
+    return by_log.unionByName(extra)
 
 
 def retrain_stale_models(spark: SparkSession, base: str, store: Store, as_of) -> DataFrame:
