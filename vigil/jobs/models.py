@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from vigil.jobs.store import Store
 from vigil.operators import arima, grid, holidays, series, upkeep
-from vigil.session import shared_root
+from vigil.session import materialize, shared_root
 from vigil.sources.alerts import AlertSet
 from vigil.sources.tables import read_table, table_exists
 
@@ -71,12 +71,12 @@ def train_one(alerts: AlertSet, store: Store, alert, as_of) -> tuple[str, int]:
         # added back to the bands, so a recurring holiday is not an anomaly.
         effects = holidays.day_effects(
             holidays.holiday_effects(train, calendar, alert.region), calendar, alert.region
-        ).checkpoint(eager=True)
+        ).transform(materialize)
         on_grid = holidays.remove_effects(on_grid, effects)
     fitted = arima.fit_and_band(on_grid, alert.granularity, horizon_steps(alert))
     # Persist once in the shared checkpoint folder so the fit runs once for
     # both tables and a lost executor recomputes from the checkpoint.
-    fitted = fitted.checkpoint(eager=True)
+    fitted = fitted.transform(materialize)
     models, bands = arima.split_fit(fitted)
     if effects is not None:
         bands = holidays.restore_effects(bands, effects)
@@ -171,6 +171,6 @@ def prune_models(spark: SparkSession, base: str, store: Store, as_of=None) -> Da
     """Drop stored models whose settings no current scored alert uses."""
     at = _ts(as_of) if as_of else dt.datetime.utcnow().replace(microsecond=0)
     alerts = AlertSet(spark, base).scored_frame()
-    unused = upkeep.unused_models(store.catalog(), alerts).checkpoint(eager=True)
+    unused = upkeep.unused_models(store.catalog(), alerts).transform(materialize)
     store.drop_models(unused, at)
     return unused

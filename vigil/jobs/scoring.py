@@ -25,7 +25,7 @@ from vigil.functions.stats import band_columns, band_z
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import scoring as scoring_ops
 from vigil.operators import series
-from vigil.session import shared_root
+from vigil.session import materialize, shared_root
 from vigil.sources.alerts import AlertSet
 from vigil.sources.config import parse_settings, settings_match
 
@@ -132,7 +132,7 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
         try:
             updates = alert_updates(alerts, store, alert,
                                     models.get(alert.alert_name, (None, None)))
-            updates = updates.checkpoint(eager=True)
+            updates = updates.transform(materialize)
             sizes = (updates.groupBy("date_col", "group_cols").count()
                      .agg(F.sum("count").alias("rows"),
                           F.count(F.when(F.col("count") > 1, 1)).alias("conflicts")).first())

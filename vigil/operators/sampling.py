@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.session import shared_root
+from vigil.session import materialize, shared_root
 
 BUCKET_HEX_DIGITS = 4  # 65,536 hash-prefix buckets
 BLOCK_ROWS = 100_000
@@ -47,7 +47,7 @@ def number_rows(df: DataFrame, seed: int, id_col: str, part: list[str] | None =
     staged = (df.withColumn("_h", shuffle_key(seed, id_col))
               .withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS))
               .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .transform(materialize))
     grp = part + ["_b", "_h", id_col]
     # One row per (copy group, input partition): the sizes that fix offsets.
     per_pid = staged.groupBy(*grp, "_pid").agg(F.count(F.lit(1)).alias("_c"))

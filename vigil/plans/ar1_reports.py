@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import classify
 from vigil.operators import ar1, lines
-from vigil.session import shared_root
+from vigil.session import materialize, shared_root
 from vigil.sources.tables import read_table
 
 REPORT_DAY = "2024-07-01"
@@ -28,7 +28,7 @@ def zone_series(spark: SparkSession, base: str) -> DataFrame:
     scoring all read it, so it is checkpointed (one row per zone and day)
     instead of re-deduplicating the order lines for every branch."""
     shared_root(spark)
-    return lines.zone_daily_revenue(read_table(spark, base, "order_lines")).checkpoint(eager=True)
+    return lines.zone_daily_revenue(read_table(spark, base, "order_lines")).transform(materialize)
 
 
 def _cut():

@@ -19,7 +19,7 @@ from vigil.jobs.store import Store
 from vigil.operators import arima, grid, series
 from vigil.operators import scoring as scoring_ops
 from vigil.operators import results as res_ops
-from vigil.session import fresh_folder, shared_root
+from vigil.session import fresh_folder, materialize, shared_root
 from vigil.plans.series_reports import REPORT_ALERTS
 from vigil.sources.alerts import AlertSet
 from vigil.sources.tables import read_table
@@ -85,7 +85,7 @@ def append_operation_log(spark: SparkSession, base: str) -> DataFrame:
     """Append one ERROR entry per rejected scoring batch; returns the entries."""
     store = seeded_store(spark, base)
     entries = rejection_log(res_ops.rejected_batches(read_table(spark, base, "detector_runs")))
-    entries = entries.checkpoint(eager=True)
+    entries = entries.transform(materialize)
     store.append_log(entries)
     return entries
 
@@ -104,7 +104,7 @@ def _fit(spark, base, title=MODEL_ALERT):
     shared_root(spark)
     alert, rows, g = _training_grid(spark, base, title)
     fitted = arima.fit_and_band(g, alert.granularity, model_jobs.horizon_steps(alert))
-    return alert, rows, fitted.checkpoint(eager=True)
+    return alert, rows, fitted.transform(materialize)
 
 
 def fit_auto_arima(spark: SparkSession, base: str) -> DataFrame:

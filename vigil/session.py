@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every vigil job relies on: UTC wall clock, adaptive
 # execution (partition coalescing and skew-join splitting at run time) and
@@ -62,3 +63,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    The rows are kept (memory, then disk) while the checkpoint is written,
+    so the plan runs once, not once for the count and again for the write.
+    A lost executor later recomputes nothing before the checkpoint.
+    """
+    shared_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -18,6 +18,7 @@ from vigil.operators import lines as line_ops
 from vigil.operators import results as res_ops
 from vigil.operators import upkeep
 from vigil.jobs.store import LOG_SCHEMA
+from vigil.session import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -100,7 +101,7 @@ def merge_runs(spark: SparkSession, runs_stream: DataFrame, state: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = res_ops.scored_rows(batch)
-        bad = res_ops.rejected_batches(batch).checkpoint(eager=True)
+        bad = res_ops.rejected_batches(batch).transform(materialize)
         ok = scored.join(bad, res_ops.BATCH, "left_anti")
         ok.withColumn("batch_id", F.col("run_at")).write.mode("append").parquet(accepted)
         entries = rejection_log(bad)

@@ -21,6 +21,7 @@ from vigil.jobs.scoring import (PARALLEL_ALERTS, UPDATE_OP, classify_alert, scor
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import series
 from vigil.sources.alerts import AlertSet
+from vigil.session import materialize
 
 
 def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream: DataFrame,
@@ -45,7 +46,7 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
                                                        alert.min_population))
             scored = score_points(pts, store.bands(name, version), alert.anomaly_threshold)
             rows = (classify_alert(scored.where(F.col("is_anomaly").isNotNull()), alert)
-                    .select(*RESULT_COLUMNS).distinct().checkpoint(eager=True))
+                    .select(*RESULT_COLUMNS).distinct().transform(materialize))
             if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
                 raise ValueError("several different scored rows for one key")
             store.write_results(alert.alert_name, rows, at)
@@ -56,7 +57,7 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         at = dt.datetime.utcnow()
-        batch = batch.checkpoint(eager=True)
+        batch = batch.transform(materialize)
         # The alerts of one batch are independent plans over the same rows.
         with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
             list(pool.map(lambda t: score_alert(batch, batch_id, at, t), targets))
