@@ -103,7 +103,8 @@ def stored_models(store: Store, alerts: AlertSet) -> dict[str, tuple[str, str]]:
 
 
 def alert_updates(alerts: AlertSet, store: Store, alert, model=None) -> DataFrame:
-    """The scored, classified result rows of one alert (lazy)."""
+    """The classified points of one alert's current series (lazy); points no
+    stored band covers have NULL scores."""
     if model is None:
         model = stored_model(store, alerts.runnable_frame().where(
             F.col("alert_name") == alert.alert_name).limit(1))
@@ -112,8 +113,7 @@ def alert_updates(alerts: AlertSet, store: Store, alert, model=None) -> DataFram
         raise LookupError(f"no stored model for settings of {alert.alert!r}")
     points = step_points(series.alert_series(alerts.catalog.source(alert.source_table), alert))
     scored = score_points(points, store.bands(model_name, version), alert.anomaly_threshold)
-    scored = scored.where(F.col("is_anomaly").isNotNull())
-    return classify_alert(scored, alert).select(*RESULT_COLUMNS).distinct()
+    return classify_alert(scored, alert).select(*RESULT_COLUMNS)
 
 
 def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
@@ -130,15 +130,22 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
     def score(alert):
         store.log_event("INFO", alert.alert_name, UPDATE_OP, {"query": alert.settings_json}, at)
         try:
-            updates = alert_updates(alerts, store, alert,
-                                    models.get(alert.alert_name, (None, None)))
-            updates = updates.transform(materialize)
+            points = alert_updates(alerts, store, alert,
+                                   models.get(alert.alert_name, (None, None)))
+            points = points.transform(materialize)
+            updates = points.where(F.col("is_anomaly").isNotNull()).distinct()
             sizes = (updates.groupBy("date_col", "group_cols").count()
                      .agg(F.sum("count").alias("rows"),
                           F.count(F.when(F.col("count") > 1, 1)).alias("conflicts")).first())
             if sizes.conflicts:
                 raise ValueError(f"{sizes.conflicts} keys have several different scored rows")
             store.write_results(alert.alert_name, updates, at)
+            # Points no stored band covers are counted in the log, so an
+            # expired or missing model does not go unnoticed.
+            unscored = points.where(F.col("is_anomaly").isNull()).count()
+            store.log_event("INFO", alert.alert_name, UPDATE_OP,
+                            {"query": alert.settings_json, "scored": int(sizes.rows or 0),
+                             "unscored": int(unscored)}, at)
             return (alert.alert_name, alert.alert, "INFO", int(sizes.rows or 0), None)
         except Exception as err:
             msg = f"{type(err).__name__}: {err}"[:2000]
