@@ -57,3 +57,21 @@ def test_lifecycle(spark, data_root):
     pruned = {r.model_name for r in model_jobs.prune_models(spark, base, store, AS_OF).collect()}
     current = {r.model_name for r in store.catalog().collect()}
     assert pruned and not (pruned & current)
+
+
+def test_short_horizon_forces_refit(spark, data_root):
+    import datetime as dt
+    base = os.path.join(data_root, "sf0.001")
+    store = Store(spark, tempfile.mkdtemp(prefix="vigil-store-"))
+    alert = AlertSet(spark, base).runnable[0]
+    at = dt.datetime(2024, 6, 30)
+    needed = model_jobs.horizon_steps(alert)
+    # A fresh, successful training whose stored horizon is too short.
+    store.register_model(alert.model_name, alert.settings_json, 1, needed - 1, "v1", at)
+    store.log_event("INFO", alert.alert_name, "model_train",
+                    {"model_name": alert.model_name, "query": alert.settings_json}, at)
+    stale = {r.alert_name for r in model_jobs.stale(spark, base, store, AS_OF).collect()}
+    assert alert.alert_name in stale
+    store.register_model(alert.model_name, alert.settings_json, 1, needed, "v2", at)
+    stale = {r.alert_name for r in model_jobs.stale(spark, base, store, AS_OF).collect()}
+    assert alert.alert_name not in stale
