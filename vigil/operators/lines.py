@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.timeparts import micros, trunc_hour
+
 MONEY = "decimal(18,2)"
 
 
@@ -36,7 +38,7 @@ def utc_day(col: str = "ts") -> Column:
 
 
 def utc_hour(col: str = "ts") -> Column:
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    return trunc_hour(F.col(col))
 
 
 def shop_daily_revenue(lines: DataFrame) -> DataFrame:
@@ -75,8 +77,7 @@ def zone_hourly_revenue(lines: DataFrame) -> DataFrame:
 def late_line_share(lines: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per sale day: lines, late lines, the longest delay and when it settled."""
     once = lines_once(lines, ["line_id", "ts", "ingested_at"])
-    delay_us = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-                - F.unix_micros(F.col("ts").cast("timestamp")))
+    delay_us = micros(F.col("ingested_at")) - micros(F.col("ts"))
     return (once.groupBy(utc_day().alias("day"))
             .agg(F.count("line_id").alias("lines"),
                  F.count(F.when(delay_us > F.lit(late_after_seconds * 1_000_000), 1))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.parsing import ISO_DAY_PATTERN, finite_decimal_text
+from vigil.functions.timeparts import micros
 
 LOAD_KEY = ["day", "shop_id", "channel"]
 
@@ -28,7 +29,7 @@ def latest_load(loads: DataFrame) -> DataFrame:
 
 def restatements(loads: DataFrame) -> DataFrame:
     """Keys loaded with at least two different revenue texts."""
-    first = F.max(F.struct((-F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("t"),
+    first = F.max(F.struct((-micros(F.col("loaded_at"))).alias("t"),
                            F.col("revenue").alias("r")))
     last = F.max(F.struct(F.col("loaded_at").alias("t"), F.col("revenue").alias("r")))
     return (loads.groupBy(*LOAD_KEY)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.parsing import json_field
+from vigil.functions.timeparts import micros
 from vigil.sources.config import parse_settings, settings_match
 
 TRAIN_OP = "model_train"
@@ -74,8 +75,7 @@ def model_age(catalog: DataFrame, log: DataFrame, as_of) -> DataFrame:
         F.count(F.when(F.col("severity") == "ERROR", 1)).alias("failures"),
         F.max(F.when(ok, F.col("operation_time"))).alias("last_trained"))
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    age_seconds = F.unix_micros(as_of_ts.cast("timestamp")) - F.unix_micros(
-        F.col("last_trained").cast("timestamp"))
+    age_seconds = micros(as_of_ts) - micros(F.col("last_trained"))
     return (catalog.select("model_name").join(stats, "model_name", "left")
             .select("model_name",
                     F.coalesce("trainings", F.lit(0)).cast("bigint").alias("trainings"),
