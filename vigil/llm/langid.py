@@ -205,22 +205,23 @@ def detect(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame
     """
     at = df.columns.index(text)
     others = df.drop(text, "lang_pred", "score", "n_switches")
+    names = [*others.columns, "lang_pred", "score", "n_switches"]
     places = [df.columns.index(c) for c in others.columns]
 
     def run(batches):
         tagger = Tagger(model)
-        names = [*model.languages, UNDETERMINED]
+        languages = [*model.languages, UNDETERMINED]
         for batch in slices(batches, at, 1_000_000):
             best, scores, switches = [], [], []
             for rows in tagger.tag(batch.column(at).to_pylist()):
                 share = rows.mean(axis=0) if len(rows) else np.zeros(1)
-                best.append(names[int(share.argmax())] if len(rows) else UNDETERMINED)
+                best.append(languages[int(share.argmax())] if len(rows) else UNDETERMINED)
                 scores.append(min(1.0, float(share.max())))
                 switches.append(int(np.count_nonzero(np.diff(rows.argmax(axis=1)))) if len(rows) else 0)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in places), pa.array(best), pa.array(scores),
                  pa.array(switches, pa.int64())],
-                names=[*others.columns, "lang_pred", "score", "n_switches"])
+                names=names)
 
     return df.mapInArrow(run, with_fields(
         others.schema, "lang_pred string, score double, n_switches long"))

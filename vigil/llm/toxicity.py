@@ -124,6 +124,7 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text", threshold: fl
     """
     at = df.columns.index(text)
     others = df.drop(text, "score", "predicted")
+    names = [*others.columns, "score", "predicted"]
     places = [df.columns.index(c) for c in others.columns]
 
     def run(batches):
@@ -137,7 +138,7 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text", threshold: fl
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in places), pa.array(scores),
                  pa.array((scores >= threshold).astype(np.int32))],
-                names=[*others.columns, "score", "predicted"])
+                names=names)
 
     return df.mapInArrow(run, with_fields(others.schema, "score double, predicted int"))
 
