@@ -182,10 +182,13 @@ class Tagger:
 
     def tag(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, a row of language probabilities for each of its words."""
+        nothing = [np.zeros((0, len(self.model.languages)))] * len(texts)
+        if not self.model.languages:
+            return nothing
         places = self._places(texts)
         lengths = np.fromiter(map(len, places), np.int64, len(places))
-        if not lengths.sum() or not self.model.languages:
-            return [np.zeros((0, len(self.model.languages)))] * len(texts)
+        if not lengths.sum():
+            return nothing
         flat, first = np.concatenate(places), np.cumsum(lengths) - lengths
         starts = np.concatenate([np.arange(a, a + n, CHAIN) for a, n in zip(first, lengths)])
         ends = np.append(starts[1:], len(flat))

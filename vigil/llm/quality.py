@@ -97,7 +97,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
     rows = (document_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
             .select("doc_id", "quality", "features")
             .orderBy(F.xxhash64("doc_id"), "features").limit(sample_rows).toPandas())
-    features = np.array(rows["features"].tolist(), float).reshape(len(rows), -1)
+    features = np.stack(rows["features"]) if len(rows) else np.empty((0, 0))
     return trees.fit(features, rows["quality"].to_numpy(float), MONOTONE)
 
 

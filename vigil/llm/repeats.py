@@ -189,7 +189,9 @@ def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the ``wanted`` stretches, each with its anchor, body and blocks."""
     fields = ["start", "windows", "anchor", "body", "a", "b"]
     lists = wanted.groupBy("text_key").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
-    joined = texts.join(lists, "text_key").select("text", *(F.col(f"wanted.{f}").alias(f) for f in fields))
+    # All columns go along: the same shuffle of the texts then serves the removal as well.
+    joined = texts.join(lists, "text_key").select("text", *(F.col(f"wanted.{f}").alias(f) for f in fields),
+                                                  *(c for c in texts.columns if c != "text"))
 
     def run(batches):
         for batch in slices(batches, 0):
@@ -223,7 +225,8 @@ def _indexed(pieces: DataFrame) -> DataFrame:
     def run(batches):
         held, size = [], 0
         for table in groups(batches, 3):
-            if held and size + table.nbytes > INDEX_BYTES:
+            # Blocks of one anchor share stretches, which must not meet themselves in an index.
+            if held and (size + table.nbytes > INDEX_BYTES or table["anchor"][0] == held[-1]["anchor"][0]):
                 yield index(held)
                 held, size = [], 0
             held.append(table)
@@ -235,8 +238,8 @@ def _indexed(pieces: DataFrame) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """For each ``text_key``, the windows of ``LENGTH`` bytes that also start elsewhere, as from, to, ..."""
-    rows = stored(_anchored(texts), "stretches")
+    """For each ``text_key`` of ``texts``, the windows of ``LENGTH`` bytes that also start elsewhere, as from, to, ..."""
+    rows = stored(_anchored(texts.select("text_key", "text")), "stretches")
     anchors = (rows.groupBy("anchor").agg(F.sum("times").alias("n"), F.min("body").alias("low"), F.max("body").alias("high"))
                .filter("n > 1").select("anchor", F.expr("low = high").alias("alike")))
     shared = stored(rows.drop("own").join(anchors, "anchor"), "shared")
@@ -265,7 +268,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     rows = docs.select(F.col(key).alias(key), F.coalesce(text, F.lit("")).alias("text"))
     keyed = rows.select(key, F.xxhash64("text").alias("text_key"), "text")
-    joined = (keyed.join(repeated_spans(keyed.select("text_key", "text")), "text_key", "left")
+    joined = (keyed.join(repeated_spans(keyed), "text_key", "left")
               .select(key, "text", "spans"))
 
     def run(batches):

@@ -26,7 +26,7 @@ BEGINNINGS = (4, 5, 6)
 TOXIC_SAMPLE, OPEN_SAMPLE = 1_500, 3_000
 # A feature must occur in so many toxic texts, and in so many standard deviations more than expected.
 LEAST_TEXTS, LEAST_EXCESS = 4, 4.0
-PENALTY = 3e-4
+PENALTY = 1e-4
 MEMORY_WORDS = 500_000
 
 
@@ -44,7 +44,7 @@ def _words(text: str | None) -> list[str]:
     return LETTERS.findall(text.lower()) if text else []
 
 
-def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 1500) -> ToxicityModel:
+def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300) -> ToxicityModel:
     """Train on the two sets; ``prior`` is the share of toxic texts in the unlabelled one.
 
     Without toxic examples every text scores as the prior.
@@ -71,22 +71,18 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 1500
     # The better attested a feature, the cheaper its weight: the penalty holds for scaled columns.
     scale = excess[chosen] / 10
     x, names = x[:, chosen] * scale, np.array(sorted(column), object)[chosen]
-    weights, rng = np.zeros(len(names)), np.random.default_rng(0)
+    # Weights start alike, so that every well attested feature begins on the toxic side.
+    weights, p, u = np.full(len(names), 0.5), x[:n], x[n:]
     moment, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
-        p = x[:n][rng.integers(0, n, 256)]
-        u = x[n:][rng.integers(0, len(x) - n, 1024)]
-        on_p, on_u = (1 / (1 + np.exp(-(part @ weights + bias))) for part in (p, u))
-        # Logistic loss: -log(s) for a toxic text, -log(1 - s) for a clean one.
-        clean_risk = -np.log(1 - on_u + 1e-9).mean() + prior * np.log(1 - on_p + 1e-9).mean()
-        as_toxic, as_clean = prior * (on_p - 1) / len(p), prior * on_p / len(p)
-        if clean_risk >= 0:
-            of_p, of_u = as_toxic - as_clean, on_u / len(u)
-        else:
-            of_p, of_u = as_clean, -on_u / len(u)
+        on_p, on_u = (1 / (1 + np.exp(-np.clip(part @ weights + bias, -50, 50))) for part in (p, u))
+        # Sigmoid loss: 1 - s for a toxic text, s for a clean one; its slope is s (1 - s).
+        clean_risk = on_u.mean() - prior * on_p.mean()
+        slope_p, slope_u = on_p * (1 - on_p) * prior / len(p), on_u * (1 - on_u) / len(u)
+        of_p, of_u = (-2 * slope_p, slope_u) if clean_risk >= 0 else (slope_p, -slope_u)
         slope = np.append(of_p @ p + of_u @ u + PENALTY * weights, of_p.sum() + of_u.sum())
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        change = 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        change = 0.05 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
     return ToxicityModel(dict(zip(names, (weights * scale).tolist())), float(bias))
 
