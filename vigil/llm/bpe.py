@@ -31,7 +31,7 @@ from vigil.llm.batches import slices, with_fields
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPLIT = regex.compile(WORDS)
 # Words remembered by one Python worker before it starts afresh.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 200_000
 
 
 def _latin_split() -> re.Pattern:
@@ -89,6 +89,8 @@ class TrieEncoder:
     def forget(self) -> None:
         """Drop remembered words: each has its ids as int32 bytes and as text, and its decoded bytes."""
         self.known = {}
+        if len(self._stay_apart) > 2 * MEMORY_WORDS:
+            self._stay_apart.clear()
         for text, token in self.special.items():
             self._remember(text, [token])
 
