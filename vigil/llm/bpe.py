@@ -31,7 +31,7 @@ from vigil.llm.batches import slices, with_fields
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPLIT = regex.compile(WORDS)
 # Words remembered by one Python worker before it starts afresh.
-MEMORY_WORDS = 200_000
+MEMORY_WORDS = 350_000
 
 
 def _latin_split() -> re.Pattern:

@@ -44,6 +44,15 @@ def _words(text: str | None) -> list[str]:
     return LETTERS.findall(text.lower()) if text else []
 
 
+def _texts_with(texts: list[str], among: dict[str, int] | None = None) -> Counter:
+    """How many of the texts have each feature, or each of those in ``among``."""
+    seen = Counter()
+    for text in texts:
+        found = {f for word in set(_words(text)) for f in word_features(word)}
+        seen.update(found if among is None else found & among.keys())
+    return seen
+
+
 def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300) -> ToxicityModel:
     """Train on the two sets; ``prior`` is the share of toxic texts in the unlabelled one.
 
@@ -53,24 +62,26 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300)
     bias = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel({}, bias)
-    seen = Counter()
-    for text in toxic:
-        seen.update({f for word in set(_words(text)) for f in word_features(word)})
-    column = {f: i for i, f in enumerate(sorted(f for f, k in seen.items() if k >= LEAST_TEXTS))}
-    columns_of, n = _WordColumns(column), len(toxic)
-    x = np.zeros((n + len(unlabelled), len(column)), np.float32)
+    n = len(toxic)
+    in_toxic = _texts_with(toxic)
+    often = {f: i for i, f in enumerate(sorted(f for f, k in in_toxic.items() if k >= LEAST_TEXTS))}
+    in_open = _texts_with(unlabelled, often)
+    # Keep what toxic texts hold clearly more often than the unlabelled ones.
+    excess = {}
+    for f in often:
+        expected = n * in_open[f] / len(unlabelled)
+        excess[f] = (in_toxic[f] - expected) / np.sqrt(expected + 1)
+    names = [f for f in often if excess[f] >= LEAST_EXCESS]
+    columns_of = _WordColumns({f: i for i, f in enumerate(names)})
+    x = np.zeros((n + len(unlabelled), len(names)))
     for row, text in zip(x, toxic + unlabelled):
         words = _words(text)
         for word, count in Counter(words).items():
-            for f in columns_of[word]:
-                row[f] += 100 * count / len(words)
-    # Keep what toxic texts hold clearly more often than the unlabelled ones.
-    expected = n * (x[n:] > 0).mean(axis=0)
-    excess = ((x[:n] > 0).sum(axis=0) - expected) / np.sqrt(expected + 1)
-    chosen = np.flatnonzero(excess >= LEAST_EXCESS)
+            for column in columns_of[word]:
+                row[column] += 100 * count / len(words)
     # The better attested a feature, the cheaper its weight: the penalty holds for scaled columns.
-    scale = excess[chosen] / 10
-    x, names = x[:, chosen] * scale, np.array(sorted(column), object)[chosen]
+    scale = np.array([excess[f] for f in names]) / 10
+    x *= scale
     # Weights start alike, so that every well attested feature begins on the toxic side.
     weights, p, u = np.full(len(names), 0.5), x[:n], x[n:]
     moment, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
