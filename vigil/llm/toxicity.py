@@ -163,12 +163,16 @@ def fit_model(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMP
     toxic_ids = (open_to_learning.filter("toxic = 1").select("doc_id")
                  .orderBy(F.xxhash64("doc_id")).limit(toxic_sample).distinct())
 
+    total = docs.filter(may_learn(F.col("doc_id"))).count()
+    # A thin cut first, so that the ordered sample moves few texts.
+    thin = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= (1 << 20) * min(1.0, 2 * open_sample / max(1, total)))
+
     def sample(rows: DataFrame, most: int) -> list[str]:
-        return [r.text for r in rows.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most)
+        return [r.text for r in rows.orderBy(F.hash("doc_id"), F.xxhash64("text")).limit(most)
                 .select("text").toLocalIterator()]
 
     toxic = sample(texts.join(F.broadcast(toxic_ids), "doc_id", "left_semi"), toxic_sample)
-    return fit(toxic, sample(texts, open_sample), prior if prior is not None else 0.0)
+    return fit(toxic, sample(thin, open_sample), prior if prior is not None else 0.0)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
