@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.functions.stats import band_z
+from vigil.jobs import scoring as scoring_jobs
 from vigil.operators import arima, grid, holidays, scoring
 
 Z95 = band_z(0.95)
@@ -116,3 +117,39 @@ def test_recurring_holiday_is_not_an_anomaly_with_the_calendar(spark):
     assert actual > hi
     lo, hi = band_at(True)
     assert lo <= actual <= hi
+
+
+def weekly_series(n=120, scale=1.0, peak=0.0, seed=0):
+    rng = np.random.default_rng(seed)
+    return scale * (100 + 20 * np.sin(2 * np.pi * np.arange(n) / 7) + peak * (np.arange(n) % 7 == 0)
+                    + rng.normal(0, 3, n))
+
+
+def test_outlier_moves_no_later_prediction():
+    clean = weekly_series()
+    spiked = clean.copy()
+    spiked[60] += 150
+    model = arima.fit_series(clean, "DAILY")
+    before, after = arima.one_step(clean, model)[0], arima.one_step(spiked, model)[0]
+    assert np.nanmax(np.abs(before[61:] - after[61:])) < 15
+    late = clean.copy()
+    late[-3] += 150
+    assert np.max(np.abs(arima.forecast(clean, model, 21)[0] - arima.forecast(late, model, 21)[0])) < 15
+
+
+def test_order_does_not_depend_on_the_unit():
+    for seed in range(10):
+        noise = np.random.default_rng(seed).normal(50, 5, 150)
+        one, other = arima.fit_series(noise, "DAILY"), arima.fit_series(noise * 1000, "DAILY")
+        assert (one["p"], one["d"], one["q"], one["s"]) == (other["p"], other["d"], other["q"], other["s"])
+
+
+def test_points_are_scored_on_the_weeks_of_the_model(spark):
+    days = [(f"s{g}", dt.datetime(2024, 1, 3 + g) + dt.timedelta(days=i), float(i)) for g in (0, 1) for i in range(70)]
+    points = spark.createDataFrame(days, "group_cols string, date_col timestamp_ntz, metric double").withColumn(
+        "population", F.lit(1.0)).withColumn("start", F.lit("a source column"))
+    weeks = grid.regularize(points, "WEEKLY")
+    scored = scoring_jobs.step_points(scoring_jobs.on_model_steps(points, weeks, "WEEKLY"))
+    key = ["group_cols", "date_col", "metric"]
+    assert sorted(scored.select(key).collect()) == sorted(weeks.select(key).collect())
+    assert scored.count() == 20

@@ -52,7 +52,7 @@ def horizon_steps(alert) -> int:
 
 def holiday_calendar(alerts: AlertSet):
     """The folder's regional holiday calendar, or None when it has none."""
-    if not table_exists(alerts.base, "holiday_calendar"):
+    if not table_exists(alerts.spark, alerts.base, "holiday_calendar"):
         return None
     return read_table(alerts.spark, alerts.base, "holiday_calendar")
 
@@ -92,7 +92,7 @@ def create_models(spark: SparkSession, base: str, store: Store, only_alert: str
     Existing models are skipped unless ``force``.  Alerts sharing settings
     share one training.  Returns one outcome row per alert handled.
     """
-    at = _ts(as_of) if as_of else dt.datetime.utcnow().replace(microsecond=0)
+    at = _ts(as_of) if as_of else dt.datetime.now(dt.UTC).replace(microsecond=0, tzinfo=None)
     alerts = AlertSet(spark, base)
     chosen = [a for a in alerts.runnable
               if (only_alert is None or only_alert in (a.alert, a.alert_name))
@@ -111,9 +111,15 @@ def create_models(spark: SparkSession, base: str, store: Store, only_alert: str
             version, count = train_one(alerts, store, alert, at)
             store.register_model(name, alert.settings_json, count, horizon_steps(alert),
                                  version, at)
-            return name, ("INFO", None)
+            severity, extra = "INFO", {}
         except Exception as err:
-            return name, ("ERROR", f"{type(err).__name__}: {err}"[:2000])
+            severity, extra = "ERROR", {"message": f"{type(err).__name__}: {err}"}
+        # Logged at once: after a stop, finished models do not count as stale.
+        for user in chosen:
+            if user.model_name == name:
+                store.log_event(severity, user.alert_name, TRAIN_OP,
+                                {"model_name": name, "query": user.settings_json, **extra}, at)
+        return name, severity
 
     # Models are independent Spark jobs; a few run at once so small fits
     # do not leave the cluster idle between jobs.
@@ -123,12 +129,7 @@ def create_models(spark: SparkSession, base: str, store: Store, only_alert: str
     for alert in chosen:
         if alert.model_name not in done:
             continue
-        severity, message = done[alert.model_name]
-        data = {"model_name": alert.model_name, "query": alert.settings_json}
-        if message:
-            data["message"] = message
-        store.log_event(severity, alert.alert_name, TRAIN_OP, data, at)
-        outcomes.append((alert.alert_name, alert.model_name, severity))
+        outcomes.append((alert.alert_name, alert.model_name, done[alert.model_name]))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
@@ -169,7 +170,7 @@ def retrain_stale_models(spark: SparkSession, base: str, store: Store, as_of) ->
 
 def prune_models(spark: SparkSession, base: str, store: Store, as_of=None) -> DataFrame:
     """Drop stored models whose settings no current scored alert uses."""
-    at = _ts(as_of) if as_of else dt.datetime.utcnow().replace(microsecond=0)
+    at = _ts(as_of) if as_of else dt.datetime.now(dt.UTC).replace(microsecond=0, tzinfo=None)
     alerts = AlertSet(spark, base).scored_frame()
     unused = upkeep.unused_models(store.catalog(), alerts).transform(materialize)
     store.drop_models(unused, at)

@@ -4,7 +4,7 @@ For each alert, one lazy plan reads the current window of its source,
 joins the points to the stored bands of its model on (series, time) -
 training points and forecast steps alike - and classifies, explains and
 upserts the scored points into the results table.  Points no band covers
-(unknown series, off-grid or beyond the horizon) stay unscored and are
+(unknown series or beyond the horizon) stay unscored and are
 counted.  Each alert runs inside its own ``try``: it logs an INFO entry
 before running and an ERROR entry with the message on failure, and the
 other alerts continue.  Rerunning with the same ``run_at`` rewrites the same
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.stats import band_columns, band_z
 from vigil.jobs.store import RESULT_COLUMNS, Store
+from vigil.operators import grid, series
 from vigil.operators import scoring as scoring_ops
-from vigil.operators import series
 from vigil.session import materialize, shared_root
 from vigil.sources.alerts import AlertSet
 from vigil.sources.config import parse_settings, settings_match
@@ -88,6 +88,19 @@ def step_points(points: DataFrame) -> DataFrame:
                  *[F.min(F.col(f"`{c}`")).alias(c) for c in others]))
 
 
+def on_model_steps(points: DataFrame, bands: DataFrame, granularity: str | None) -> DataFrame:
+    """Give each point the time of the model's grid step it falls into.
+
+    Grids keep each series' own phase, so a week may start on any day; it is
+    read off the series' stored bands.  Points of unknown series keep their time.
+    """
+    index, time_of = grid.step_index(granularity, "_grid_start")
+    starts = bands.groupBy("group_cols").agg(F.min("date_col").alias("_grid_start"))
+    return (points.join(starts, "group_cols", "left")
+            .withColumn("date_col", F.coalesce(time_of(F.col("_grid_start"), index), F.col("date_col")))
+            .drop("_grid_start"))
+
+
 def stored_models(store: Store, alerts: AlertSet) -> dict[str, tuple[str, str]]:
     """alert_name -> (model_name, version) of the newest matching stored model,
     for all runnable alerts in one small join."""
@@ -111,8 +124,10 @@ def alert_updates(alerts: AlertSet, store: Store, alert, model=None) -> DataFram
     model_name, version = model
     if model_name is None:
         raise LookupError(f"no stored model for settings of {alert.alert!r}")
-    points = step_points(series.alert_series(alerts.catalog.source(alert.source_table), alert))
-    scored = score_points(points, store.bands(model_name, version), alert.anomaly_threshold)
+    bands = store.bands(model_name, version)
+    points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
+    points = step_points(on_model_steps(points, bands, alert.granularity))
+    scored = score_points(points, bands, alert.anomaly_threshold)
     return classify_alert(scored, alert).select(*RESULT_COLUMNS)
 
 
@@ -148,7 +163,7 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
                              "unscored": int(unscored)}, at)
             return (alert.alert_name, alert.alert, "INFO", int(sizes.rows or 0), None)
         except Exception as err:
-            msg = f"{type(err).__name__}: {err}"[:2000]
+            msg = f"{type(err).__name__}: {err}"
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
                             {"message": msg, "query": alert.settings_json}, at)
             return (alert.alert_name, alert.alert, "ERROR", 0, msg)
@@ -173,12 +188,13 @@ def unscored_points(spark: SparkSession, base: str, store: Store) -> DataFrame:
         points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
         model_name, version = stored_model(store, alerts.runnable_frame().where(
             F.col("alert_name") == alert.alert_name).limit(1))
-        points = step_points(points)
         if model_name is None:
-            counted = points.agg(F.count(F.lit(1)).alias("points")).withColumn(
+            counted = step_points(points).agg(F.count(F.lit(1)).alias("points")).withColumn(
                 "unscored", F.col("points"))
         else:
-            scored = score_points(points, store.bands(model_name, version), alert.anomaly_threshold)
+            bands = store.bands(model_name, version)
+            points = step_points(on_model_steps(points, bands, alert.granularity))
+            scored = score_points(points, bands, alert.anomaly_threshold)
             counted = scored.agg(F.count(F.lit(1)).alias("points"),
                                  F.count(F.when(F.col("is_anomaly").isNull(), 1)).alias("unscored"))
         parts.append(counted.select(F.lit(alert.alert_name).alias("alert_name"),

@@ -21,13 +21,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.session import path_exists
+
 CATALOG_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
     T.StructField("settings", T.StringType()),
@@ -53,10 +54,9 @@ RESULT_COLUMNS = ["alert_name", "alert", "explanation", "entity", "date_col", "g
                   "lower_bound", "upper_bound", "anomaly_probability", "is_filtered"]
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.replace("file:", ""))
+def _now() -> dt.datetime:
+    """The current UTC wall clock."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
 def _tag(prefix: str) -> str:
@@ -91,21 +91,21 @@ class Store:
     def _read(self, table: str, schema: T.StructType, parts: tuple[str, ...] = ()) -> DataFrame:
         full = _with(schema, *parts, "w")
         p = self.path(table)
-        if _exists(p):
+        if path_exists(self.spark, p):
             return self.spark.read.schema(full).parquet(p).select(*schema.fieldNames(), *parts)
         return self.spark.createDataFrame([], _with(schema, *parts))
 
     # -- seeding ---------------------------------------------------------
     def seed(self, catalog: DataFrame | None = None, log: DataFrame | None = None) -> "Store":
         """Start a store from an existing model catalog and operation log."""
-        if catalog is not None and not _exists(self.path("catalog")):
+        if catalog is not None and not path_exists(self.spark, self.path("catalog")):
             rows = catalog.select(
                 "model_name", "settings", F.col("created_at").cast("timestamp_ntz"),
                 F.col("series_count").cast("bigint"), F.lit(None).cast("bigint").alias("horizon"),
                 F.lit(None).cast("string").alias("version"), F.lit(False).alias("dropped"),
                 F.col("created_at").cast("timestamp_ntz").alias("recorded_at"))
             self._append(rows, "catalog")
-        if log is not None and not _exists(self.path("log")):
+        if log is not None and not path_exists(self.spark, self.path("log")):
             self._append(log.select(*LOG_SCHEMA.fieldNames()), "log")
         return self
 
@@ -125,14 +125,14 @@ class Store:
 
     def register_model(self, model_name: str, settings: str, series_count: int, horizon: int,
                        version: str, at: dt.datetime) -> None:
-        recorded = dt.datetime.utcnow()
+        recorded = _now()
         row = [(model_name, settings, at, int(series_count), int(horizon), version, False, recorded)]
         self._append(self.spark.createDataFrame(row, CATALOG_SCHEMA), "catalog")
 
     def drop_models(self, names: DataFrame, at: dt.datetime) -> None:
         """Record drops for the listed model names (bands become unreachable)."""
         cur = self.catalog().join(names.select("model_name").distinct(), "model_name")
-        recorded = max(dt.datetime.utcnow(), at)
+        recorded = max(_now(), at)
         self._append(cur.select("model_name", "settings", "created_at", "series_count", "horizon",
                                 "version", F.lit(True).alias("dropped"),
                                 F.lit(recorded).cast("timestamp_ntz").alias("recorded_at")),
@@ -179,7 +179,7 @@ class Store:
     def write_results(self, alert_name: str, rows: DataFrame, at: dt.datetime) -> None:
         """Upsert ``rows`` of one alert: append them as the newest version of
         their keys (an append of the changed rows only, never a rewrite)."""
-        written = dt.datetime.utcnow()
+        written = _now()
         self._append(rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"],
                                  F.lit(written).cast("timestamp_ntz").alias("written_at")),
                      "results", {"alert_name": alert_name})
@@ -195,7 +195,7 @@ class Store:
         rows with those values are compared (a filter the Parquet scan uses).
         """
         new = entries.select(*LOG_SCHEMA.fieldNames())
-        if _exists(self.path("log")):
+        if path_exists(self.spark, self.path("log")):
             old = self.log()
             if names is not None:
                 old = old.where(F.col("name").isin(list(names)))
@@ -221,8 +221,3 @@ RESULT_TYPES = [("alert_name", T.StringType()), ("alert", T.StringType()),
                 ("anomaly_probability", T.DoubleType()), ("is_filtered", T.BooleanType())]
 
 RESULT_SCHEMA = T.StructType([T.StructField(c, t) for c, t in RESULT_TYPES])
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("alert_name", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("written_at", T.TimestampNTZType()),
-])

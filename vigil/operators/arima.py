@@ -43,6 +43,8 @@ MAX_P = 2
 MAX_Q = 2
 MIN_POINTS = 8
 CLIP_MADS = 5.0
+# Outliers in a row after which the series counts as moved.
+NEW_LEVEL = 3
 
 BAND_SCHEMA = T.StructType([
     T.StructField("group_cols", T.StringType()),
@@ -171,13 +173,7 @@ def arma_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray)
 def psi_weights(phi: np.ndarray, theta: np.ndarray, d: int, s: int, h: int) -> np.ndarray:
     """MA(infinity) weights of the full model including differencing."""
     ar = np.r_[1.0, -phi]
-    poly = ar
-    for _ in range(d):
-        poly = np.convolve(poly, [1.0, -1.0])
-    if s:
-        seas = np.zeros(s + 1)
-        seas[0], seas[s] = 1.0, -1.0
-        poly = np.convolve(poly, seas)
+    poly = np.convolve(ar, _difference_poly(d, s))
     ma = np.r_[1.0, theta]
     psi = np.zeros(h)
     for j in range(h):
@@ -190,34 +186,6 @@ def psi_weights(phi: np.ndarray, theta: np.ndarray, d: int, s: int, h: int) -> n
 
 # ------------------------------------------------------------------ the model
 
-def _integrate_predictions(y: np.ndarray, w_pred: np.ndarray, d: int, s: int) -> np.ndarray:
-    """One-step predictions of y from one-step predictions of the differenced w."""
-    n = len(y)
-    out = np.full(n, np.nan)
-    lag = d + (s if s else 0)
-    for t in range(lag, n):
-        i = t - lag
-        if i >= len(w_pred) or np.isnan(w_pred[i]):
-            continue
-        # y_t = w_t + (y_t - w_t), where the second term is known at t-1.
-        base = _undiff_base(y, t, d, s)
-        out[t] = w_pred[i] + base
-    return out
-
-
-def _undiff_base(y: np.ndarray, t: int, d: int, s: int) -> float:
-    """y_t minus the differenced value w_t, using only values before t."""
-    # Build the operator (1-B)^d (1-B^s) and move all lagged terms right.
-    poly = np.array([1.0])
-    for _ in range(d):
-        poly = np.convolve(poly, [1.0, -1.0])
-    if s:
-        seas = np.zeros(s + 1)
-        seas[0], seas[s] = 1.0, -1.0
-        poly = np.convolve(poly, seas)
-    return float(-sum(poly[k] * y[t - k] for k in range(1, len(poly))))
-
-
 def _difference(x: np.ndarray, d: int, s: int) -> np.ndarray:
     w = x
     if s:
@@ -233,7 +201,7 @@ def fit_series(values: np.ndarray, granularity: str):
     if n < MIN_POINTS:
         return {"status": "too_short", "n": n}
     x = clip_spikes(values)
-    if np.allclose(x, x[0]):
+    if np.ptp(x) == 0:
         return {"status": "constant", "n": n, "level": float(x[0])}
     s = SEASON_STEPS.get((granularity or "DAILY").upper(), 0)
     if not s or n < 3 * s + MIN_POINTS:
@@ -252,13 +220,15 @@ def fit_series(values: np.ndarray, granularity: str):
             res = fit_arma(w, p, q, long_order)
             if res is None:
                 continue
-            c, phi, theta, sigma2, _ = res
-            m = len(w) - max(p, q)
-            k = p + q + 2
-            if sigma2 <= 0 or m - k - 1 <= 0:
-                aicc = -np.inf if sigma2 <= 0 else np.inf
+            c, phi, theta, sigma2, resid = res
+            # All candidates are judged on the same points, whatever their order.
+            judged = resid[max(MAX_P, MAX_Q):]
+            m, k = len(judged), p + q + 2
+            spread = float(np.mean(judged ** 2)) if m else 0.0
+            if spread <= 0 or m - k - 1 <= 0:
+                aicc = -np.inf if spread <= 0 else np.inf
             else:
-                aicc = m * math.log(sigma2) + 2 * k + 2 * k * (k + 1) / (m - k - 1)
+                aicc = m * math.log(spread) + 2 * k + 2 * k * (k + 1) / (m - k - 1)
             if best is None or aicc < best[0]:
                 best = (aicc, p, q, c, phi, theta, sigma2)
     if best is None:
@@ -268,32 +238,51 @@ def fit_series(values: np.ndarray, granularity: str):
             "phi": phi, "theta": theta, "sigma2": max(sigma2, 0.0), "aicc": float(aicc)}
 
 
-def one_step(values: np.ndarray, m: dict) -> tuple[np.ndarray, np.ndarray]:
-    """In-sample one-step predictions on the raw values and their stderr."""
-    n = len(values)
-    if m["status"] == "constant":
-        return np.full(n, m["level"]), np.zeros(n)
-    d, s = m["d"], m["s"]
-    w_raw = _difference(values, d, s)
-    c, phi, theta = m["c"], m["phi"], m["theta"]
+def _difference_poly(d: int, s: int) -> np.ndarray:
+    """Coefficients of (1-B)^d (1-B^s)."""
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    if s:
+        poly = np.convolve(poly, np.r_[1.0, np.zeros(s - 1), -1.0])
+    return poly
+
+
+def _run_through(values: np.ndarray, m: dict):
+    """One-step predictions, and the history a forecast starts from.
+
+    An outlier enters the history with its expected value, so it moves no
+    later prediction.  More than ``NEW_LEVEL`` outliers in a row are taken as
+    they are: the series has moved to a new level.
+    """
+    d, s, c, phi, theta = m["d"], m["s"], m["c"], m["phi"], m["theta"]
     p, q = len(phi), len(theta)
-    w_pred = np.full(len(w_raw), np.nan)
-    e = np.zeros(len(w_raw))
+    past = -_difference_poly(d, s)[1:]
+    lag = len(past)
     mean_w = c / (1 - phi.sum()) if p and abs(1 - phi.sum()) > 1e-9 else c
-    for t in range(len(w_raw)):
-        pred = c
-        for i in range(1, p + 1):
-            pred += phi[i - 1] * (w_raw[t - i] if t - i >= 0 else mean_w)
-        for j in range(1, q + 1):
-            pred += theta[j - 1] * (e[t - j] if t - j >= 0 else 0.0)
-        w_pred[t] = pred
-        # Innovations come from clipped errors so a spike does not echo.
-        err = w_raw[t] - pred
-        lim = CLIP_MADS * math.sqrt(m["sigma2"]) if m["sigma2"] > 0 else abs(err)
-        e[t] = max(-lim, min(lim, err))
-    y_pred = _integrate_predictions(values, w_pred, d, s)
-    se = np.where(np.isnan(y_pred), np.nan, math.sqrt(m["sigma2"]))
-    return y_pred, se
+    limit = CLIP_MADS * math.sqrt(m["sigma2"]) if m["sigma2"] > 0 else math.inf
+    y = np.r_[clip_spikes(values)[:lag], values[lag:]].astype(float)
+    w, e = np.full(p + len(y) - lag, mean_w), np.zeros(q + len(y) - lag)
+    predicted, in_a_row = np.full(len(y), np.nan), 0
+    for t in range(lag, len(y)):
+        i = t - lag
+        base = past @ y[i:t][::-1]
+        expected = c + phi @ w[i:i + p][::-1] + theta @ e[i:i + q][::-1]
+        predicted[t] = expected + base
+        miss = values[t] - predicted[t]
+        in_a_row = in_a_row + 1 if abs(miss) > limit else 0
+        if 0 < in_a_row <= NEW_LEVEL:
+            y[t], miss = predicted[t], 0.0
+        w[p + i], e[q + i] = y[t] - base, max(-limit, min(limit, miss))
+    return predicted, y, w, e
+
+
+def one_step(values: np.ndarray, m: dict) -> tuple[np.ndarray, np.ndarray]:
+    """In-sample one-step predictions and their stderr."""
+    if m["status"] == "constant":
+        return np.full(len(values), m["level"]), np.zeros(len(values))
+    predicted = _run_through(values, m)[0]
+    return predicted, np.where(np.isnan(predicted), np.nan, math.sqrt(m["sigma2"]))
 
 
 def forecast(values: np.ndarray, m: dict, h: int) -> tuple[np.ndarray, np.ndarray]:
@@ -302,38 +291,17 @@ def forecast(values: np.ndarray, m: dict, h: int) -> tuple[np.ndarray, np.ndarra
         return np.array([]), np.array([])
     if m["status"] == "constant":
         return np.full(h, m["level"]), np.zeros(h)
-    d, s = m["d"], m["s"]
-    c, phi, theta = m["c"], m["phi"], m["theta"]
+    d, s, phi, theta = m["d"], m["s"], m["phi"], m["theta"]
     p, q = len(phi), len(theta)
-    y = list(values.astype(float))
-    w = list(_difference(values, d, s))
-    # Residuals of the fitted model on the raw differenced series (clipped).
-    e = list(arma_residuals(np.asarray(w), c, phi, theta)) if w else []
-    lim = CLIP_MADS * math.sqrt(m["sigma2"]) if m["sigma2"] > 0 else 0.0
-    e = [max(-lim, min(lim, v)) for v in e]
-    poly = np.array([1.0])
-    for _ in range(d):
-        poly = np.convolve(poly, [1.0, -1.0])
-    if s:
-        seas = np.zeros(s + 1)
-        seas[0], seas[s] = 1.0, -1.0
-        poly = np.convolve(poly, seas)
-    out = []
-    for step in range(h):
-        wp = c
-        for i in range(1, p + 1):
-            wp += phi[i - 1] * (w[-i] if len(w) >= i else 0.0)
-        for j in range(1, q + 1):
-            idx = len(w) - j
-            wp += theta[j - 1] * (e[idx] if 0 <= idx < len(e) and step < j else 0.0)
-        yp = wp - sum(poly[k] * y[-k] for k in range(1, len(poly)))
-        w.append(wp)
-        e.append(0.0)
-        y.append(yp)
-        out.append(yp)
+    past = -_difference_poly(d, s)[1:]
+    _, y, w, e = _run_through(values, m)
+    n, y, w, e = len(y), np.r_[y, np.zeros(h)], np.r_[w, np.zeros(h)], np.r_[e, np.zeros(h)]
+    for t in range(n, n + h):
+        i = t - len(past)
+        w[p + i] = m["c"] + phi @ w[i:i + p][::-1] + theta @ e[i:i + q][::-1]
+        y[t] = w[p + i] + past @ y[i:t][::-1]
     psi = psi_weights(phi, theta, d, s, h)
-    se = np.sqrt(m["sigma2"] * np.cumsum(psi ** 2))
-    return np.asarray(out), se
+    return y[n:], np.sqrt(m["sigma2"] * np.cumsum(psi ** 2))
 
 
 # ---------------------------------------------------------------- Spark side

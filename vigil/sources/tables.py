@@ -7,22 +7,19 @@ alert's own filters and projections reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+from vigil.session import path_exists
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def table_exists(base: str, name: str) -> bool:
-    path = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in path:
-        return True
-    return os.path.exists(path)
+def table_exists(spark: SparkSession, base: str, name: str) -> bool:
+    return path_exists(spark, f"{base.rstrip('/')}/{name}.parquet")
 
 
 class Catalog:
@@ -35,7 +32,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, base: str, names: list[str]):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.names = [n for n in names if table_exists(self.base, n)]
+        self.names = [n for n in names if table_exists(spark, self.base, n)]
         self._registered: set[str] = set()
 
     def register_all(self) -> None:
@@ -62,8 +59,13 @@ class Catalog:
                 raise LookupError(f"source query does not run: {err}") from err
             except Exception as err:
                 raise LookupError(f"source query does not run: {err}") from err
-        if self.has(text):
+        if self.has(text) or text.replace("_", "").isalnum() and table_exists(self.spark, self.base, text):
             return read_table(self.spark, self.base, text)
+        try:
+            if text and self.spark.catalog.tableExists(text):
+                return self.spark.table(text)
+        except AnalysisException as err:
+            raise LookupError(f"unknown table {text!r}: {err}") from err
         raise LookupError(f"unknown table {text!r}")
 
 

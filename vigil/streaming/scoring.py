@@ -52,7 +52,7 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
             store.write_results(alert.alert_name, rows, at)
         except Exception as err:
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
-                            {"message": f"{type(err).__name__}: {err}"[:2000],
+                            {"message": f"{type(err).__name__}: {err}",
                              "query": alert.settings_json, "batch": batch_id}, at)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
