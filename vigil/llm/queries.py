@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil.llm import (bpe, langid, mixing, near_duplicates, quality, repeats, sharding, site_lines, toxicity,
                        vantage)
+from vigil.llm.stored import stored
 from vigil.sources.tables import read_table
 
 # Skips a branch whose nearest possible point is not clearly nearer than the worst neighbour found.
@@ -44,7 +45,8 @@ def pages_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select(
         "page_id", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"),
         site_lines.html_lines(F.col("html")).alias("text"))
-    return site_lines.drop_site_lines(pages, F.col("host"))
+    # Stored, as the pages are read several times and their text takes long to extract.
+    return site_lines.drop_site_lines(stored(pages, "pages"), F.col("host"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # A line goes when over a tenth of the host's pages, and at least five, hold it.
 RATIO, LEAST_PAGES = 0.1, 5
-BLOCK_TAG = (r"(?i)</?(?:p|div|br|li|ul|ol|tr|td|th|table|h[1-6]|nav|title|article|section|header|footer|body|head)"
-             r"\b[^>]*>")
+# Tags within a line; all others end it.
+INLINE_TAG = r"(?i)</?(?:a|b|i|u|s|em|strong|span|small|sub|sup|code|mark|font)\b[^>]*>"
 
 
 def html_lines(html: Column) -> Column:
-    """The visible text of a page, a line for each block element."""
+    """The visible text of a page, trimmed, with a line for each block element."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), r"<[^>]*>", "")
-    return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit("\n"))
+    text = F.regexp_replace(F.regexp_replace(text, INLINE_TAG, ""), r"<[^>]*>", "\n")
+    return F.array_join(F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != ""), "\n")
 
 
 def _line_keys(text: Column) -> Column:
