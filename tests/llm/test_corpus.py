@@ -86,6 +86,14 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.score(docs, toxicity.fit([], [], 0.1)).filter("predicted = 1").count() == 0
 
 
+def test_visible_lines_of_a_page(spark):
+    html = ("<!DOCTYPE html><title>Top</title><style>p{margin:0}</style><SCRIPT>var t='</p>';</SCRIPT><!-- note -->"
+            "<ul><li><a href='/x'>One</a></li><li>Two</li></ul><p> A <b>bold</b> word<br>end")
+    rows = spark.createDataFrame([(html,), (None,), ("",), ("plain",)], "html string")
+    found = [r[0] for r in rows.select(site_lines.html_lines(F.col("html"))).collect()]
+    assert found == ["Top\nOne\nTwo\nA bold word\nend", None, "", "plain"]
+
+
 def test_lines_repeated_on_a_site_are_dropped(spark):
     pages = [(i, "busy", f"menu\n\nstory {i} a\nstory {i} b") for i in range(20)]
     pages += [(100 + i, "busy", "copied page\nof one text") for i in range(50)]

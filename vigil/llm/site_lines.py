@@ -12,14 +12,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 # A line goes when over a tenth of the host's pages, and at least five, hold it.
 RATIO, LEAST_PAGES = 0.1, 5
 # Tags within a line; all others end it.
-INLINE_TAG = r"(?i)</?(?:a|b|i|u|s|em|strong|span|small|sub|sup|code|mark|font)\b[^>]*>"
+INLINE_TAG = r"^/?(?i:a|b|i|u|s|em|strong|span|small|sub|sup|code|mark|font)\b"
 
 
 def html_lines(html: Column) -> Column:
-    """The visible text of a page, trimmed, with a line for each block element."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    text = F.regexp_replace(F.regexp_replace(text, INLINE_TAG, ""), r"<[^>]*>", "\n")
-    return F.array_join(F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != ""), "\n")
+    """The visible text of a page, trimmed, with a line for each block element.
+
+    Scripts go first, as they may hold markup in strings.  The rest is cut at
+    each tag, which is much faster than replacing tags in the whole page.
+    """
+    pieces = F.split(F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>", ""), "<")
+
+    def visible(piece: Column, place: Column) -> Column:
+        behind = F.regexp_extract(piece, r"(?s)^[^>]*>(.*)", 1)
+        return (F.when(place == 0, piece).when(piece.rlike(r"^(?i:style)\b"), "\n")
+                .when(piece.rlike(INLINE_TAG), behind).otherwise(F.concat(F.lit("\n"), behind)))
+
+    text = F.array_join(F.transform(pieces, visible), "")
+    return F.array_join(F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != ""), "\n")
 
 
 def _line_keys(text: Column) -> Column:
