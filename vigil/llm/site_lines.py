@@ -29,7 +29,8 @@ def html_lines(html: Column) -> Column:
                 .when(piece.rlike(INLINE_TAG), behind).otherwise(F.concat(F.lit("\n"), behind)))
 
     text = F.array_join(F.transform(pieces, visible), "")
-    return F.array_join(F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != ""), "\n")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def _line_keys(text: Column) -> Column:
