@@ -46,7 +46,8 @@ def shuffle_to_shards(df: DataFrame, shards: int = 8, seed: int = 0, key: str =
     shuffled = scattered.groupBy("_bucket").applyInArrow(
         fisher_yates, with_fields(scattered.drop("_order").schema, "_place long"))
     place = F.col("_start") + F.col("_place")
-    return (shuffled.join(starts, "_bucket")
+    # One short row per bucket: a few MB for many terabytes of records.
+    return (shuffled.join(F.broadcast(starts), "_bucket")
             .withColumns({"shard": (place % shards).cast("int"), "slot": F.floor(place / shards)})
             .drop("_bucket", "_start", "_place"))
 
