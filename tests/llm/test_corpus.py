@@ -41,7 +41,7 @@ def edited(text: str, seed: int, changes: int) -> str:
 
 def test_token_ids_match_the_tokenizers_library(spark):
     library = Tokenizer.from_file(queries.tokenizer_file())
-    texts = ODD + [prose(1, 500), "I'll <|endoftext|> be 12³ ok  \x1c…", "日本語 テキスト 🎉🎉"]
+    texts = ODD + [prose(1, 500), "I'll <|endoftext|> be 12³ ok  \x1c…", "日本語 テキスト 🎉🎉", "a\u088fb \U0001e6c0語 1\U00011de0"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("token_ids", F.lit("old"))
     encoded = bpe.encode(docs, queries.tokenizer_file())
     found = by_id(bpe.decode(encoded, queries.tokenizer_file()))
