@@ -39,11 +39,13 @@ def test_lifecycle(spark, data_root):
     first = sorted(map(tuple, store.results().collect()), key=repr)
     log_after = store.log().count()
     assert log_after > seeded_log
+    stored_rows = spark.read.parquet(store.path("results")).count()
 
     # Rerunning the same run changes neither results nor log.
     scoring_jobs.update_anomalies(spark, base, store, AS_OF)
     assert sorted(map(tuple, store.results().collect()), key=repr) == first
     assert store.log().count() == log_after
+    assert spark.read.parquet(store.path("results")).count() == stored_rows
 
     # Results keys are unique.
     res = store.results()

@@ -67,6 +67,10 @@ def test_constant_and_short_series():
     pred, se = arima.one_step(c, m)
     assert m["status"] == "constant" and np.all(se == 0) and np.all(pred == 5.0)
     assert arima.fit_series(np.array([1.0, 2.0]), "DAILY")["status"] == "too_short"
+    few = np.array([9.0, 10.0, 11.0, 10.0])
+    m = arima.fit_series(few, "WEEKLY")
+    (pred, se), (ahead, _) = arima.one_step(few, m), arima.forecast(few, m, 2)
+    assert np.allclose(pred, 10) and np.allclose(ahead, 10) and np.allclose(se, (2 / 3 * 1.25) ** 0.5)
 
 
 def test_grouped_fit_keeps_other_series(spark):

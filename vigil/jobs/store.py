@@ -177,9 +177,14 @@ class Store:
                           for c in RESULT_COLUMNS]))
 
     def write_results(self, alert_name: str, rows: DataFrame, at: dt.datetime) -> None:
-        """Upsert ``rows`` of one alert: append them as the newest version of
-        their keys (an append of the changed rows only, never a rewrite)."""
+        """Upsert ``rows`` of one alert: those that differ from the current
+        results are appended as the newest version of their keys."""
         written = _now()
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA.fields])
+        if path_exists(self.spark, self.path("results")):
+            current = self.results(alert_name)
+            rows = rows.join(current, [rows[c].eqNullSafe(current[c]) for c in RESULT_COLUMNS],
+                             "left_anti")
         self._append(rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"],
                                  F.lit(written).cast("timestamp_ntz").alias("written_at")),
                      "results", {"alert_name": alert_name})

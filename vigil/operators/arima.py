@@ -41,7 +41,9 @@ STEP_SECONDS = {"HOURLY": 3600, "DAILY": 86400, "WEEKLY": 7 * 86400}
 KPSS_CRITICAL_5 = 0.463
 MAX_P = 2
 MAX_Q = 2
+# Below MIN_POINTS a series gets its mean as model, below LEAST_POINTS none.
 MIN_POINTS = 8
+LEAST_POINTS = 3
 CLIP_MADS = 5.0
 # Outliers in a row after which the series counts as moved.
 NEW_LEVEL = 3
@@ -195,14 +197,24 @@ def _difference(x: np.ndarray, d: int, s: int) -> np.ndarray:
     return w
 
 
+def _mean_model(values: np.ndarray) -> dict:
+    """The mean with the spread of a new observation around it, for series too short for lags."""
+    n = len(values)
+    return {"status": "ok", "n": n, "p": 0, "d": 0, "q": 0, "s": 0, "c": float(values.mean()),
+            "phi": np.array([]), "theta": np.array([]),
+            "sigma2": float(values.var(ddof=1) * (1 + 1 / n)), "aicc": None}
+
+
 def fit_series(values: np.ndarray, granularity: str):
     """Choose and fit the model of one series on its regular grid."""
     n = len(values)
-    if n < MIN_POINTS:
+    if n < LEAST_POINTS:
         return {"status": "too_short", "n": n}
     x = clip_spikes(values)
     if np.ptp(x) == 0:
         return {"status": "constant", "n": n, "level": float(x[0])}
+    if n < MIN_POINTS:
+        return _mean_model(values)
     s = SEASON_STEPS.get((granularity or "DAILY").upper(), 0)
     if not s or n < 3 * s + MIN_POINTS:
         s = 0
@@ -363,7 +375,7 @@ def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions
         return out
 
     schema = T.StructType(BAND_SCHEMA.fields + [T.StructField("model", MODEL_SCHEMA)])
-    parts = num_partitions or grid.sparkSession.sparkContext.defaultParallelism
+    parts = num_partitions or int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     result = (grid.repartition(parts, "group_cols")
               .groupBy("group_cols").applyInPandas(per_series, schema))
     return result

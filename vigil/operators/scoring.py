@@ -52,6 +52,15 @@ def detect_new(bands: DataFrame, points: DataFrame, threshold: float | None) ->
     return _bands_scored(joined, threshold).select(*SCORE_COLUMNS)
 
 
+def band_coverage(bands: DataFrame, threshold: float | None) -> DataFrame:
+    """Per series, how many training points fall outside their band, and the promised share."""
+    promised = 1.0 - (0.95 if threshold is None else threshold)
+    return (detect_in_sample(bands, threshold).groupBy("group_cols")
+            .agg(F.count(F.lit(1)).alias("points"), F.count_if("is_anomaly").alias("outside"))
+            .withColumn("outside_share", F.col("outside") / F.col("points"))
+            .withColumn("expected_share", F.lit(promised)))
+
+
 def combine_detections(in_sample: DataFrame, new: DataFrame) -> DataFrame:
     """Both detections, unscored rows dropped."""
     return (in_sample.select(*SCORE_COLUMNS).unionByName(new.select(*SCORE_COLUMNS))

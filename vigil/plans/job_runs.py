@@ -3,23 +3,25 @@
 Each function starts a fresh model store in the cluster's shared folder
 (``spark.checkpoint.dir``), seeds it with the folder's model catalog and
 operation log, runs the job at ``REPORT_AS_OF`` and returns what the job
-produced.  The automatic-model reports fit the training series of one
-alert without touching a store.
+produced.  The automatic-model reports train into such a store and read the
+models and bands back from it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.stats import band_columns, band_z
 from vigil.jobs import models as model_jobs
 from vigil.jobs import scoring as scoring_jobs
 from vigil.jobs.store import Store
-from vigil.operators import arima, grid, series
+from vigil.operators import series
 from vigil.operators import scoring as scoring_ops
 from vigil.operators import results as res_ops
 from vigil.session import fresh_folder, materialize, shared_root
+from vigil.plans import result_reports
 from vigil.plans.series_reports import REPORT_ALERTS
 from vigil.sources.alerts import AlertSet
 from vigil.sources.tables import read_table
@@ -90,33 +92,61 @@ def append_operation_log(spark: SparkSession, base: str) -> DataFrame:
     return entries
 
 
+def validate_alert_config(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that cannot run, with the reason; each is logged as an ERROR."""
+    store = seeded_store(spark, base)
+    rejected = AlertSet(spark, base).rejections().transform(materialize)
+    store.append_log(rejected.select(
+        F.coalesce("alert_name", F.lit("")).alias("name"),
+        F.lit(REPORT_AS_OF).cast("timestamp_ntz").alias("operation_time"),
+        F.lit("ERROR").alias("severity"), F.lit(scoring_jobs.UPDATE_OP).alias("operation"),
+        F.to_json(F.struct(F.concat(F.lit("alert rejected: "), "reason").alias("message"), "alert"))
+        .alias("op_data")))
+    return rejected
+
+
+def merge_detector_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the stored scoring runs into the results table, classified and
+    explained, and log each rejected batch; returns the merged scores."""
+    store = seeded_store(spark, base)
+    merged = result_reports.merged_results(spark, base).transform(materialize)
+    alerts = AlertSet(spark, base).scored
+    titles = {a.alert_name: a for a in alerts}
+    classified = res_ops.classify_results(merged, alerts)
+    for name in [r.alert_name for r in merged.select("alert_name").distinct().collect()]:
+        alert = titles.get(name)
+        explained = classified.where(F.col("alert_name") == name).withColumns({
+            "alert": F.lit(alert and alert.alert).cast("string"),
+            "entity": F.lit(None).cast("string"),
+            "explanation": res_ops.explanation(alert and alert.explanation_format,
+                                               alert and alert.ml_columns)})
+        store.write_results(name, explained, REPORT_AS_OF)
+    store.append_log(rejection_log(res_ops.rejected_batches(read_table(spark, base, "detector_runs"))))
+    return merged
+
+
 # ------------------------------------------------- automatic model reports
 
-def _training_grid(spark, base, title=MODEL_ALERT, as_of=REPORT_AS_OF):
+def _trained(spark, base, title=MODEL_ALERT):
+    """Train one alert's model into a store; return its alerts, alert, models and bands."""
+    store = seeded_store(spark, base)
     alerts = AlertSet(spark, base)
     alert = alerts.by_title(title, REPORT_ALERTS.get(title))
-    rows = series.alert_series(alerts.catalog.source(alert.source_table), alert)
-    train = series.training_set(rows, alert.backfill_days, as_of)
-    return alert, rows, grid.regularize(train, alert.granularity)
-
-
-def _fit(spark, base, title=MODEL_ALERT):
-    shared_root(spark)
-    alert, rows, g = _training_grid(spark, base, title)
-    fitted = arima.fit_and_band(g, alert.granularity, model_jobs.horizon_steps(alert))
-    return alert, rows, fitted.transform(materialize)
+    version, _ = model_jobs.train_one(alerts, store, alert, REPORT_AS_OF)
+    return (alerts, alert, store.models(alert.model_name, version).drop("model_name", "version"),
+            store.bands(alert.model_name, version).drop("model_name", "version"))
 
 
 def fit_auto_arima(spark: SparkSession, base: str) -> DataFrame:
-    """One automatically chosen seasonal ARIMA per training series of the alert."""
-    _, _, fitted = _fit(spark, base)
-    return arima.split_fit(fitted)[0]
+    """One automatically chosen seasonal ARIMA per training series of the alert,
+    fitted without the recurring holiday effects of the alert's region."""
+    return _trained(spark, base)[2]
 
 
 def detect_in_sample(spark: SparkSession, base: str) -> DataFrame:
     """Training points outside the fitted band at the alert's threshold."""
-    alert, _, fitted = _fit(spark, base)
-    return scoring_ops.detect_in_sample(arima.split_fit(fitted)[1], alert.anomaly_threshold)
+    _, alert, _, bands = _trained(spark, base)
+    return scoring_ops.detect_in_sample(bands, alert.anomaly_threshold)
 
 
 def detect_new_points(spark: SparkSession, base: str) -> DataFrame:
@@ -125,24 +155,24 @@ def detect_new_points(spark: SparkSession, base: str) -> DataFrame:
     Points are the per-step means the model was fitted on; unknown series and
     times beyond the horizon stay unscored (NULL ``is_anomaly``).
     """
-    alert, rows, fitted = _fit(spark, base)
+    alerts, alert, _, bands = _trained(spark, base)
     cut = F.lit(REPORT_AS_OF).cast("timestamp_ntz") - F.make_dt_interval(
         F.lit(int(alert.backfill_days or 0)))
-    new = scoring_jobs.step_points(rows.where(F.col("date_col") >= cut))
-    return scoring_ops.detect_new(arima.split_fit(fitted)[1], new, alert.anomaly_threshold)
+    rows = series.alert_series(alerts.catalog.source(alert.source_table), alert)
+    new = scoring_jobs.on_model_steps(rows.where(F.col("date_col") >= cut), bands, alert.granularity)
+    return scoring_ops.detect_new(bands, scoring_jobs.step_points(new), alert.anomaly_threshold)
 
 
 def forecast_band_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """Share of training points outside their band against what the threshold promises."""
-    alert, _, fitted = _fit(spark, base)
-    bands = arima.split_fit(fitted)[1].where(F.col("in_sample"))
-    bc = band_columns(F.col("metric"), F.col("expected"), F.col("stderr"),
-                      band_z(alert.anomaly_threshold))
-    t = alert.anomaly_threshold if alert.anomaly_threshold is not None else 0.95
-    per = (bands.withColumn("outside", bc["is_anomaly"])
-           .groupBy("group_cols")
-           .agg(F.count(F.lit(1)).alias("points"),
-                F.count(F.when(F.col("outside"), 1)).alias("outside")))
-    return per.select(F.lit(alert.alert_name).alias("alert_name"), "group_cols", "points",
-                      "outside", (F.col("outside") / F.col("points")).alias("outside_share"),
-                      F.lit(1.0 - t).alias("expected_share"))
+    """Per runnable alert and series, the share of training points outside
+    their band against what the alert's threshold promises."""
+    store = seeded_store(spark, base)
+    model_jobs.create_models(spark, base, store, as_of=REPORT_AS_OF)
+    alerts = AlertSet(spark, base)
+    stored = scoring_jobs.stored_models(store, alerts)
+    per_alert = [scoring_ops.band_coverage(store.bands(*stored[a.alert_name]), a.anomaly_threshold)
+                 .select(F.lit(a.alert_name).alias("alert_name"), "*")
+                 for a in alerts.runnable if a.alert_name in stored]
+    empty = spark.createDataFrame([], "alert_name string, group_cols string, points long, "
+                                      "outside long, outside_share double, expected_share double")
+    return reduce(DataFrame.unionByName, per_alert, empty)
