@@ -107,6 +107,20 @@ def test_lines_repeated_on_a_site_are_dropped(spark):
     assert site_lines.drop_site_lines(df.limit(0), F.col("site")).count() == 0
 
 
+def test_site_lines_go_on_hosts_of_any_size(spark):
+    rows, clean = [], {}
+    for size in (2, 3, 15, 300):
+        for i in range(size):
+            own = f"story {size} {i} a\nstory {size} {i} b" + ("\nSee you soon." if size == 300 and i < 9 else "")
+            clean[len(rows)] = own
+            # The menu is on all pages, the notice on two of 3 or of each 15.
+            notice = "\nnotice" if i % 15 < 2 and size > 2 else ""
+            rows.append((len(rows), f"host{size}", f"menu\n{own}{notice}"))
+    df = spark.createDataFrame(rows, "doc_id long, site string, text string")
+    found = by_id(site_lines.drop_site_lines(df, F.col("site")))
+    assert {i: r["text"] for i, r in found.items()} == clean
+
+
 @pytest.mark.parametrize("shard_vectors, block_queries", [(100_000, 100_000), (300, 7)])
 def test_nearest_vectors_equal_a_full_scan(spark, shard_vectors, block_queries):
     rng = np.random.default_rng(1)

@@ -1,16 +1,17 @@
 """Drop lines that a site repeats on many of its pages, in DataFrame operations only.
 
 A line is boilerplate if the share of the host's pages that hold it exceeds a
-ratio.  Pages of one host with equal text count once, so copies of a page do
-not turn its own text into boilerplate.
+ratio and it is repeated at all.  Pages of one host with equal text count once,
+so copies of a page do not turn its own text into boilerplate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# A line goes when over a tenth of the host's pages, and at least five, hold it.
-RATIO, LEAST_PAGES = 0.1, 5
+# A line goes when over one in 25 of the host's pages hold it.  One page repeats
+# nothing, so it takes two, however few pages the host has.
+RATIO, LEAST_PAGES = 0.04, 2
 # Tags within a line; all others end it.
 INLINE_TAG = r"^/?(?i:a|b|i|u|s|em|strong|span|small|sub|sup|code|mark|font)\b"
 
