@@ -14,6 +14,9 @@ from vigil.llm.queries import tokenizer_file
 from vigil.llm.stored import stored
 from vigil.sources.tables import read_table
 
+# Lines of one source's boilerplate are in about 9% to 13% of its documents, other lines in under 5%.
+LINE_RATIO = 0.05
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -21,8 +24,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the lines that a source repeats in over a tenth of its documents."""
-    cut = site_lines.drop_site_lines(docs, F.col("source")).drop("n_dropped")
+    """Cut the lines that a source repeats in over a twentieth of its documents."""
+    cut = site_lines.drop_site_lines(docs, F.col("source"), ratio=LINE_RATIO).drop("n_dropped")
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

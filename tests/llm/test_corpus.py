@@ -283,6 +283,20 @@ def test_shards_are_even_and_repeatable(spark):
         r["doc_id"] or 0 for r in found)
 
 
+def test_pipeline_cuts_a_repeated_line_in_every_source(spark):
+    import corpus_pipeline
+
+    rows, clean = [], {}
+    for source, every in (("often", 7), ("seldom", 12)):
+        for i in range(240):
+            # A greeting that one in 40 documents has is their own.
+            clean[len(rows)] = f"text {source} {i}" + ("\nKind regards" if i % 40 == 1 else "")
+            rows.append((len(rows), clean[len(rows)] + ("\nAll rights reserved." if i % every == 0 else ""), source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.lit(0))
+    found = by_id(corpus_pipeline.without_site_lines(spark, docs, ""))
+    assert {i: r["text"] for i, r in found.items()} == clean
+
+
 def test_pipeline_stages_return_documents(spark, data_root):
     import corpus_pipeline
 
