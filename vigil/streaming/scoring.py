@@ -1,10 +1,12 @@
 """Streaming scoring: score shop figures against stored forecasts as they load.
 
-Each micro-batch of new ``shop_daily`` rows is turned into the canonical
-points of every runnable alert reading ``shop_daily`` (population floor
-applied per row), joined to the alert's stored bands, classified and
-upserted into the results table.  Points outside the stored horizon stay
-unscored until the next training.
+For every runnable alert reading ``shop_daily``, a micro-batch of new rows
+tells which steps of which series have changed: days, or whole weeks or
+months.  All rows the table now holds for these steps are read again, so a
+point is the same however its rows were dealt to batches.  The points are
+joined to the alert's stored bands, classified and upserted into the results
+table.  Points outside the stored horizon stay unscored until the next
+training.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.jobs.scoring import (PARALLEL_ALERTS, UPDATE_OP, classify_alert, score_points,
-                                step_points, stored_model)
+from vigil.jobs.scoring import (PARALLEL_ALERTS, UPDATE_OP, classify_alert, on_model_steps,
+                                score_points, step_points, stored_model)
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import series
 from vigil.sources.alerts import AlertSet
@@ -27,6 +29,10 @@ from vigil.session import materialize
 def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream: DataFrame,
                      checkpoint: str, source_name: str = "shop_daily",
                      available_now: bool = True) -> StreamingQuery:
+    """Start scoring ``loads_stream``, the new rows of the table ``source_name`` in ``base``.
+
+    The table must hold the rows of a batch by the time the stream delivers them.
+    """
     alerts = AlertSet(spark, base)
     targets = []
     for alert in alerts.runnable:
@@ -40,11 +46,18 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
     def score_alert(batch: DataFrame, batch_id: int, at: dt.datetime, target) -> None:
         alert, name, version = target
         try:
-            pts = series.canonicalize(batch, alert.date_column, alert.metric,
-                                      list(alert.grouping_columns or []), alert.population_col)
-            pts = step_points(series.population_filter(pts, alert.population_col,
-                                                       alert.min_population))
-            scored = score_points(pts, store.bands(name, version), alert.anomaly_threshold)
+            bands = store.bands(name, version)
+
+            def on_steps(rows: DataFrame) -> DataFrame:
+                points = series.canonicalize(rows, alert.date_column, alert.metric,
+                                             list(alert.grouping_columns or []), alert.population_col)
+                return on_model_steps(points, bands, alert.granularity)
+
+            touched = on_steps(batch).select("group_cols", "date_col").distinct()
+            current = series.population_filter(on_steps(alerts.catalog.source(source_name)),
+                                               alert.population_col, alert.min_population)
+            pts = step_points(current.join(touched, ["group_cols", "date_col"], "left_semi"))
+            scored = score_points(pts, bands, alert.anomaly_threshold)
             rows = (classify_alert(scored.where(F.col("is_anomaly").isNotNull()), alert)
                     .select(*RESULT_COLUMNS).distinct().transform(materialize))
             if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
