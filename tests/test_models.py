@@ -141,6 +141,30 @@ def test_outlier_moves_no_later_prediction():
     assert np.max(np.abs(arima.forecast(clean, model, 21)[0] - arima.forecast(late, model, 21)[0])) < 15
 
 
+def outside(values, expected, stderr):
+    """Share of the predicted values outside their 95% band."""
+    ok = ~np.isnan(expected)
+    return np.mean(np.abs(values[ok] - expected[ok]) > Z95 * stderr[ok])
+
+
+def test_regular_weekly_peak_is_expected():
+    for seed in range(5):
+        series = weekly_series(161, peak=150, seed=seed)
+        past, ahead = series[:140], series[140:]
+        model = arima.fit_series(past, "DAILY")
+        assert outside(past, *arima.one_step(past, model)) <= 0.1
+        assert outside(ahead, *arima.forecast(past, model, 21)) <= 0.1
+
+
+def test_first_week_and_new_closing_day_do_not_upset_later_weeks():
+    spiked, closed = weekly_series(140), weekly_series(140)
+    spiked[3] += 300
+    closed[73::7] = 0
+    for series in (spiked, closed):
+        expected, stderr = arima.one_step(series, arima.fit_series(series, "DAILY"))
+        assert outside(series[105:], expected[105:], stderr[105:]) <= 0.1
+
+
 def test_order_does_not_depend_on_the_unit():
     for seed in range(10):
         noise = np.random.default_rng(seed).normal(50, 5, 150)

@@ -18,8 +18,9 @@ with the data.  The fit per series uses numpy only:
    horizon.
 
 Spikes are clipped (by the median absolute deviation) for fitting only, so
-one anomaly does not inflate the variance or echo into the next prediction;
-points are always scored on their raw values.  A series that is too short,
+one anomaly does not inflate the variance or echo into the next prediction.
+They are looked for after seasonal differencing, so a regular weekly peak or
+closing day is no spike.  Points are always scored on their raw values.  A series that is too short,
 constant or fails gets a status and as many bands as can be given; it never
 fails the job.
 """
@@ -45,7 +46,7 @@ MAX_Q = 2
 MIN_POINTS = 8
 LEAST_POINTS = 3
 CLIP_MADS = 5.0
-# Outliers in a row after which the series counts as moved.
+# Outliers in a row, or at one place of the cycle, after which the series counts as moved.
 NEW_LEVEL = 3
 
 BAND_SCHEMA = T.StructType([
@@ -101,7 +102,7 @@ def choose_d(x: np.ndarray, max_d: int = 2) -> int:
 
 
 def clip_spikes(x: np.ndarray) -> np.ndarray:
-    """Limit points further than CLIP_MADS robust deviations from a local median."""
+    """Limit points further than CLIP_MADS robust deviations from the median."""
     med = np.median(x)
     mad = np.median(np.abs(x - med)) * 1.4826
     if mad <= 0:
@@ -210,21 +211,19 @@ def fit_series(values: np.ndarray, granularity: str):
     n = len(values)
     if n < LEAST_POINTS:
         return {"status": "too_short", "n": n}
-    x = clip_spikes(values)
-    if np.ptp(x) == 0:
-        return {"status": "constant", "n": n, "level": float(x[0])}
+    if np.ptp(values) == 0:
+        return {"status": "constant", "n": n, "level": float(values[0])}
     if n < MIN_POINTS:
         return _mean_model(values)
     s = SEASON_STEPS.get((granularity or "DAILY").upper(), 0)
     if not s or n < 3 * s + MIN_POINTS:
         s = 0
     if s:
-        seasonal_strength = np.var(x[s:] - x[:-s]) < np.var(np.diff(x)) if n > s + 2 else False
-        if not seasonal_strength:
+        if np.var(clip_spikes(_difference(values, 0, s))) >= np.var(clip_spikes(np.diff(values))):
             s = 0
-    xs = x[s:] - x[:-s] if s else x
+    xs = clip_spikes(_difference(values, 0, s))
     d = choose_d(xs)
-    w = _difference(x, d, s)
+    w = _difference(xs, d, 0)
     best = None
     long_order = max(3, min(int(round(math.log(max(len(w), 2)) * 2)), len(w) // 4))
     for p in range(MAX_P + 1):
@@ -260,12 +259,29 @@ def _difference_poly(d: int, s: int) -> np.ndarray:
     return poly
 
 
+def _start(values: np.ndarray, lag: int, s: int) -> np.ndarray:
+    """``values`` without outliers in the first ``lag``, which no prediction checks.
+
+    Each is compared with the next two at its place of the cycle, so a peak
+    that returns stays.
+    """
+    y, step = values.astype(float), s or 1
+    change = values[step:] - values[:-step]
+    limit = CLIP_MADS * 1.4826 * np.median(np.abs(change - np.median(change)))
+    for t in range(lag if limit > 0 else 0):
+        usual = np.median(values[t:t + 2 * step + 1:step])
+        if abs(values[t] - usual) > limit:
+            y[t] = usual
+    return y
+
+
 def _run_through(values: np.ndarray, m: dict):
     """One-step predictions, and the history a forecast starts from.
 
     An outlier enters the history with its expected value, so it moves no
     later prediction.  More than ``NEW_LEVEL`` outliers in a row are taken as
-    they are: the series has moved to a new level.
+    they are: the series has moved to a new level.  So are more than that at
+    one place of successive cycles, such as a new closing day.
     """
     d, s, c, phi, theta = m["d"], m["s"], m["c"], m["phi"], m["theta"]
     p, q = len(phi), len(theta)
@@ -273,7 +289,7 @@ def _run_through(values: np.ndarray, m: dict):
     lag = len(past)
     mean_w = c / (1 - phi.sum()) if p and abs(1 - phi.sum()) > 1e-9 else c
     limit = CLIP_MADS * math.sqrt(m["sigma2"]) if m["sigma2"] > 0 else math.inf
-    y = np.r_[clip_spikes(values)[:lag], values[lag:]].astype(float)
+    y, at_place = _start(values, lag, s), np.zeros(s or 1, int)
     w, e = np.full(p + len(y) - lag, mean_w), np.zeros(q + len(y) - lag)
     predicted, in_a_row = np.full(len(y), np.nan), 0
     for t in range(lag, len(y)):
@@ -283,7 +299,13 @@ def _run_through(values: np.ndarray, m: dict):
         predicted[t] = expected + base
         miss = values[t] - predicted[t]
         in_a_row = in_a_row + 1 if abs(miss) > limit else 0
-        if 0 < in_a_row <= NEW_LEVEL:
+        at_place[t % len(at_place)] = at_place[t % len(at_place)] + 1 if in_a_row else 0
+        if s and in_a_row <= NEW_LEVEL < at_place[t % s]:
+            # The earlier ones were no outliers either; the cycle has changed.
+            y[t - NEW_LEVEL * s:t:s] = values[t - NEW_LEVEL * s:t:s]
+            base = past @ y[i:t][::-1]
+            miss = y[t] - base - expected
+        elif 0 < in_a_row <= NEW_LEVEL:
             y[t], miss = predicted[t], 0.0
         w[p + i], e[q + i] = y[t] - base, max(-limit, min(limit, miss))
     return predicted, y, w, e
