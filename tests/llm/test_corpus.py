@@ -269,6 +269,15 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, blocks):
     assert one.columns == docs.columns and one.count() == len({root(i) for i in range(len(texts))})
 
 
+def test_one_near_duplicate_stays_when_ids_are_missing_or_equal(spark):
+    rows = [(i, edited(prose(group, 150), change, 2)) for group, i in ((1, None), (2, 7)) for change in range(4)]
+    rows += [(None, ""), (None, prose(3, 150))]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["7", "None", "None", "None"]
+    assert {r["text"] for r in kept} >= {"", prose(3, 150)}
+
+
 def test_shards_are_even_and_repeatable(spark):
     docs = documents(spark, [prose(i, i % 50) for i in range(500)] + ODD * 3)
     found = sharding.shuffle_to_shards(docs, bucket_bytes=20_000).collect()

@@ -127,9 +127,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` for each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, and
-    ``kept`` marks the document of that id.  A text without words is linked
-    with nothing and kept.  Rows with a null ``doc_id`` take part; they are
-    kept only where no linked row has an id.
+    ``kept`` marks the document of that id, or one text of it where several
+    have that id.  A text without words is linked with nothing and kept.  Rows
+    with a null ``doc_id`` take part; one text of theirs is kept only where no
+    linked row has an id.
     """
     sketched = stored(sketches(docs), "sketches")
     classes = sketched.filter(F.col("class").isNotNull())
@@ -150,14 +151,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     linked = connected_components(_tied(work, "root", "text", _tie_by_sets))
 
-    ids = classes.groupBy("class").agg(F.min("doc_id").alias("id"))
-    placed = ids.join(linked.withColumnRenamed("node", "class"), "class", "left")
-    least = placed.filter(F.col("root").isNotNull()).groupBy("root").agg(F.min("id").alias("least"))
-    of_class = placed.join(least, "root", "left").select("class", F.coalesce("least", "id").alias("component"))
-    component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component"))
+    # The first row of a group stays; a row without an id comes last.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    firsts = classes.groupBy("class").agg(F.min(row).alias("first"))
+    placed = firsts.join(linked.withColumnRenamed("node", "class"), "class", "left")
+    least = placed.filter(F.col("root").isNotNull()).groupBy("root").agg(F.min("first").alias("least"))
+    of_class = placed.join(least, "root", "left").select("class", F.coalesce("least", "first").alias("stays"))
+    alone = F.col("class").isNull()
     return (sketched.select("doc_id", "text_key", "n_shingles", "class").join(of_class, "class", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key"))
+            .select("doc_id", "n_shingles",
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("component_id"),
+                    (alone | row.eqNullSafe(F.col("stays"))).alias("kept"), "text_key"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
