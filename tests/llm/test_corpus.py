@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm import (bpe, langid, mixing, near_duplicates, quality, queries, repeats, sharding, shingles, site_lines,
+from vigil.llm import (bpe, confirm, langid, mixing, near_duplicates, quality, queries, repeats, sharding, shingles, site_lines,
                        toxicity, trees, vantage)
 
 ODD = [None, "", " \n\t", "word", "a b c", "é" * 300, "tick " * 4000, "x" * 30000, "two words\ntwo words\n"]
@@ -244,7 +244,7 @@ def test_mix_meets_capped_targets(spark):
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, blocks):
     if blocks:
         monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", blocks)
-        monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", blocks)
+        monkeypatch.setattr(confirm, "GROUP_BLOCK", blocks)
     texts = ODD + ["Same Words here", "same words HERE"]
     for group in range(6):
         base = prose(group, 150)

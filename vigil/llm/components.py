@@ -28,7 +28,7 @@ def _to_least(links: DataFrame, only_larger: bool) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the least node it is connected to) for every linked node.
 
-    ``links`` has two columns of numbers.  Each round roughly halves the
+    ``links`` has two columns of one ordered type.  Each round roughly halves the
     distances; it ends when the links are stars around the roots.
     """
     a, b = links.columns

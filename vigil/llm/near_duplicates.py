@@ -17,19 +17,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vigil.llm import shingles
 from vigil.llm.batches import slices, with_fields
-from vigil.llm.blocks import groups, in_blocks
+from vigil.llm.blocks import in_blocks
 from vigil.llm.components import connected_components
+from vigil.llm.confirm import class_of, similar_classes, spread, tied
 from vigil.llm.stored import stored
 
 SIMILAR = 75                       # least similarity in per cent
 # Four standard deviations under the threshold: a lower estimate rules a link out.
 LEAST_ESTIMATE = 0.58
-BUCKET_BLOCK, GROUP_BLOCK = 20_000, 1_000
+BUCKET_BLOCK = 20_000
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -42,15 +42,14 @@ def sketches(docs: DataFrame) -> DataFrame:
             least = [shingles.minima(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([int(np.uint64(xxhash.xxh64_intdigest(s.tobytes())).view(np.int64)) if len(s) else None
-                           for s in sets], pa.int64()),
+                 pa.array([class_of(s) for s in sets], pa.binary()),
                  pa.array([None if m is None else shingles.band_keys(m) for m in least], pa.list_(pa.int64())),
                  pa.array([None if m is None else shingles.pack_low_bits(m) for m in least], pa.binary())],
                 names=["doc_id", "text_key", "n_shingles", "class", "bands", "signature"])
 
     return picked.mapInArrow(run, with_fields(
         picked.select("doc_id", "text_key").schema,
-        "n_shingles long, class long, bands array<long>, signature binary"))
+        "n_shingles long, class binary, bands array<long>, signature binary"))
 
 
 def estimates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -64,63 +63,9 @@ def estimates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def _spread(n: int, near) -> list[tuple[int, int]]:
-    """Tie ``n`` members into groups: ``near(i, rest)`` tells which of the rest belong to i.
-
-    Every member that was reached is compared with all not yet reached, so no
-    link between two groups is overlooked and no pair is listed.
-    """
-    ties, rest = [], np.arange(n)
-    while len(rest):
-        first, rest = rest[0], rest[1:]
-        reached = [first]
-        while reached and len(rest):
-            hit = near(reached.pop(), rest)
-            ties.extend((first, other) for other in rest[hit])
-            reached.extend(rest[hit])
-            rest = rest[~hit]
-    return ties
-
-
-def _tied(work: DataFrame, group: str, payload: str, tie) -> DataFrame:
-    """Run ``tie(table) -> pairs of rows`` on each (group, a, b) and return the pairs' classes."""
-    ordered = (work.select(group, "a", "b", "class", payload).repartition(group, "a", "b")
-               .sortWithinPartitions(group, "a", "b", "class"))
-
-    def run(batches):
-        for table in groups(batches, 3):
-            if len(table) > 1:
-                pairs = np.array(tie(table), np.int64).reshape(-1, 2)
-                members = table.column("class").to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(members[pairs[:, 0]]), pa.array(members[pairs[:, 1]])],
-                                                 names=["x", "y"])
-
-    return ordered.mapInArrow(run, "x long, y long")
-
-
 def _tie_by_signature(table: pa.Table) -> list[tuple[int, int]]:
     packed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(len(table), -1)
-    return _spread(len(table), lambda i, rest: estimates(packed[i], packed[rest]) >= LEAST_ESTIMATE)
-
-
-def _tie_by_sets(table: pa.Table) -> list[tuple[int, int]]:
-    sets = [shingles.shingle_set(t) for t in table.column("text").to_pylist()]
-    sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    codes = np.split(codes, np.cumsum(sizes)[:-1])
-    marked = np.zeros(int(sizes.sum()) + 1, bool)
-    kept: dict = {"rest": None}
-
-    def near(i: int, rest: np.ndarray) -> np.ndarray:
-        if kept["rest"] is not rest:
-            kept.update(rest=rest, flat=np.concatenate([codes[r] for r in rest]),
-                        first=np.cumsum(sizes[rest]) - sizes[rest])
-        marked[codes[i]] = True
-        common = np.add.reduceat(marked[kept["flat"]], kept["first"], dtype=np.int64)
-        marked[codes[i]] = False
-        return 100 * common >= SIMILAR * (sizes[i] + sizes[rest] - common)
-
-    return _spread(len(table), near)
+    return spread(len(table), lambda i, rest: estimates(packed[i], packed[rest]) >= LEAST_ESTIMATE)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,17 +84,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .filter("low <> high").select("band"))
     signatures = classes.groupBy("class").agg(F.min("signature").alias("signature"))
     members = keys.join(shared, "band", "left_semi").distinct().join(signatures, "class")
-    candidates = connected_components(_tied(in_blocks(stored(members, "buckets"), "band", "class", BUCKET_BLOCK),
-                                            "band", "signature", _tie_by_signature))
-
-    # One text stands for each class of a candidate group.
-    chosen = (classes.join(candidates.withColumnRenamed("node", "class"), "class")
-              .groupBy("class", "root").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-              .select("class", "root", F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    work = in_blocks(chosen, "root", "class", GROUP_BLOCK).join(
-        texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-    linked = connected_components(_tied(work, "root", "text", _tie_by_sets))
+    candidates = connected_components(tied(in_blocks(stored(members, "buckets"), "band", "class", BUCKET_BLOCK),
+                                           "band", "signature", _tie_by_signature))
+
+    linked = connected_components(similar_classes(docs, classes, candidates, SIMILAR))
 
     # The first row of a group stays; a row without an id comes last.
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")

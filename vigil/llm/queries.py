@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vigil.llm import (bpe, langid, mixing, near_duplicates, quality, repeats, sharding, site_lines, toxicity,
-                       vantage)
+from vigil.llm import (bpe, jaccard_join, langid, mixing, near_duplicates, quality, repeats, search, sharding, site_lines,
+                       toxicity, vantage)
 from vigil.llm.stored import stored
 from vigil.sources.tables import read_table
 
@@ -79,3 +79,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document in a shuffled corpus."""
     return sharding.shard_report(read_table(spark, folder, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each document is linked to by four fifths of their shingles."""
+    return jaccard_join.linked_documents(read_table(spark, folder, "documents"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty best documents for the text of each benchmark item."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
