@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["alert_defs", "shop_daily", "order_lines", "sku_sales", "detector_runs",
-          "op_log", "model_catalog", "holiday_calendar", "events", "orders", "lineitem"]
+          "op_log", "model_catalog", "holiday_calendar", "model_bands", "events", "orders", "lineitem"]
 
 
 class Result:

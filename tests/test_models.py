@@ -79,7 +79,8 @@ def test_grouped_fit_keeps_other_series(spark):
             for i, v in enumerate(ar1(120, 0.5) + 20)]
     rows += [("short", start, 1.0, False), ("short", start + dt.timedelta(days=1), 2.0, False)]
     g = spark.createDataFrame(rows, "group_cols string, date_col timestamp_ntz, metric double, "
-                                    "interpolated boolean")
+                                    "interpolated boolean").withColumns(
+        {"start": F.lit(start).cast("timestamp_ntz"), "step": F.datediff("date_col", F.lit(start))})
     models, bands = arima.split_fit(arima.fit_and_band(g, "DAILY", 5))
     status = {r.group_cols: r.status for r in models.collect()}
     assert status == {"good": "ok", "short": "too_short"}
@@ -105,7 +106,7 @@ def test_recurring_holiday_is_not_an_anomaly_with_the_calendar(spark):
     actual = vals[days.index(dt.date(2023, 6, 12))]
 
     def band_at(adjust):
-        g = grid.regularize(train, "DAILY")
+        g = grid.numbered_grid(train, "DAILY")
         eff = None
         if adjust:
             eff = holidays.day_effects(holidays.holiday_effects(train, calendar, "RU"),
@@ -177,7 +178,8 @@ def test_points_are_scored_on_the_weeks_of_the_model(spark):
     points = spark.createDataFrame(days, "group_cols string, date_col timestamp_ntz, metric double").withColumn(
         "population", F.lit(1.0)).withColumn("start", F.lit("a source column"))
     weeks = grid.regularize(points, "WEEKLY")
-    scored = scoring_jobs.step_points(scoring_jobs.on_model_steps(points, weeks, "WEEKLY"))
+    models = points.groupBy("group_cols").agg(F.min("date_col").alias("start")).withColumn("granularity", F.lit("WEEKLY"))
+    scored = scoring_jobs.step_points(scoring_jobs.on_model_steps(points, models))
     key = ["group_cols", "date_col", "metric"]
     assert sorted(scored.select(key).collect()) == sorted(weeks.select(key).collect())
     assert scored.count() == 20

@@ -2,12 +2,12 @@
 
 import pytest
 
-from vigil.plans import ar1_reports, config_reports, result_reports, sampling_reports, series_reports, source_reports
+from vigil.plans import ar1_reports, config_reports, result_reports, sampling_reports, series_reports, source_reports, training_reports
 from vigil.plans.oracles import available, load_sql
 
 from tests.compare import assert_same, duck
 
-MODULES = [config_reports, source_reports, series_reports, result_reports, ar1_reports, sampling_reports]
+MODULES = [config_reports, source_reports, series_reports, result_reports, ar1_reports, sampling_reports, training_reports]
 
 
 def report(name):

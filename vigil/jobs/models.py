@@ -13,13 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.jobs.store import Store
-from vigil.operators import arima, grid, holidays, series, upkeep
+from vigil.operators import arima, grid, holidays, series, steps, upkeep
 from vigil.session import materialize, shared_root
 from vigil.sources.alerts import AlertSet
 from vigil.sources.tables import read_table, table_exists
@@ -43,11 +44,21 @@ def _ts(as_of) -> dt.datetime:
 def horizon_steps(alert) -> int:
     """Forecast steps: backfill plus two retrain intervals, and two more."""
     days = (alert.backfill_days or 0) + 2 * (alert.retrain_interval_days or DEFAULT_INTERVAL_DAYS)
-    step = arima.STEP_SECONDS.get((alert.granularity or "DAILY").upper())
-    if step is None:
-        months = {"MONTHLY": 1, "QUARTERLY": 3, "YEARLY": 12}.get(alert.granularity.upper(), 1)
-        return int(math.ceil(days / (30.0 * months))) + 2
-    return int(math.ceil(days * 86400 / step)) + 2
+    if alert.granularity in steps.MONTHS:
+        return int(math.ceil(days / (30.0 * steps.MONTHS[alert.granularity]))) + 2
+    # A frequency that is still to be detected counts as daily here.
+    length = steps.MICROS.get(alert.granularity, steps.MICROS["DAILY"])
+    return int(math.ceil(days * steps.MICROS["DAILY"] / length)) + 2
+
+
+def frequency(rows: DataFrame, granularity: str) -> str:
+    """The declared granularity of an alert's canonical rows, or the one detected from them."""
+    if granularity == steps.AUTO:
+        found = steps.typical_gaps(rows.withColumn("alert_name", F.lit(""))).first()
+        return found.detected if found else "DAILY"
+    if granularity not in steps.MICROS and granularity not in steps.MONTHS:
+        raise ValueError(f"unknown granularity {granularity!r}")
+    return granularity
 
 
 def holiday_calendar(alerts: AlertSet):
@@ -62,11 +73,12 @@ def train_one(alerts: AlertSet, store: Store, alert, as_of) -> tuple[str, int]:
     shared_root(alerts.spark)
     source = alerts.catalog.source(alert.source_table)
     rows = series.alert_series(source, alert)
+    alert = replace(alert, granularity=frequency(rows, alert.granularity))
     train = series.training_set(rows, alert.backfill_days, F.lit(_ts(as_of)))
-    on_grid = grid.regularize(train, alert.granularity)
+    on_grid = grid.numbered_grid(train, alert.granularity)
     effects = None
     calendar = holiday_calendar(alerts)
-    if calendar is not None and (alert.granularity or "DAILY").upper() in holidays.DAY_LEVEL:
+    if calendar is not None and alert.granularity in holidays.DAY_LEVEL:
         # Holiday effects seen at least twice are removed before fitting and
         # added back to the bands, so a recurring holiday is not an anomaly.
         effects = holidays.day_effects(

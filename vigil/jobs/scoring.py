@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.stats import band_columns, band_z
 from vigil.jobs.store import RESULT_COLUMNS, Store
-from vigil.operators import grid, series
+from vigil.operators import series, steps
 from vigil.operators import scoring as scoring_ops
 from vigil.session import materialize, shared_root
 from vigil.sources.alerts import AlertSet
@@ -88,17 +88,18 @@ def step_points(points: DataFrame) -> DataFrame:
                  *[F.min(F.col(f"`{c}`")).alias(c) for c in others]))
 
 
-def on_model_steps(points: DataFrame, bands: DataFrame, granularity: str | None) -> DataFrame:
-    """Give each point the time of the model's grid step it falls into.
+def on_model_steps(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Give each point the time of the model's step that is under way then.
 
-    Grids keep each series' own phase, so a week may start on any day; it is
-    read off the series' stored bands.  Points of unknown series keep their time.
+    Steps are counted from each series' own ``start`` at the ``granularity``
+    its model was trained with.  Points of unknown series keep their time.
     """
-    index, time_of = grid.step_index(granularity, "_grid_start")
-    starts = bands.groupBy("group_cols").agg(F.min("date_col").alias("_grid_start"))
+    starts = models.select("group_cols", F.col("start").alias("_start"), F.col("granularity").alias("_granularity"))
+    start, granularity = F.col("_start"), F.col("_granularity")
+    number = steps.step_number(F.col("date_col"), start, granularity)
     return (points.join(starts, "group_cols", "left")
-            .withColumn("date_col", F.coalesce(time_of(F.col("_grid_start"), index), F.col("date_col")))
-            .drop("_grid_start"))
+            .withColumn("date_col", F.coalesce(steps.step_start(start, number, granularity), F.col("date_col")))
+            .drop("_start", "_granularity"))
 
 
 def stored_models(store: Store, alerts: AlertSet) -> dict[str, tuple[str, str]]:
@@ -126,7 +127,7 @@ def alert_updates(alerts: AlertSet, store: Store, alert, model=None) -> DataFram
         raise LookupError(f"no stored model for settings of {alert.alert!r}")
     bands = store.bands(model_name, version)
     points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
-    points = step_points(on_model_steps(points, bands, alert.granularity))
+    points = step_points(on_model_steps(points, store.models(model_name, version)))
     scored = score_points(points, bands, alert.anomaly_threshold)
     return classify_alert(scored, alert).select(*RESULT_COLUMNS)
 
@@ -193,7 +194,7 @@ def unscored_points(spark: SparkSession, base: str, store: Store) -> DataFrame:
                 "unscored", F.col("points"))
         else:
             bands = store.bands(model_name, version)
-            points = step_points(on_model_steps(points, bands, alert.granularity))
+            points = step_points(on_model_steps(points, store.models(model_name, version)))
             scored = score_points(points, bands, alert.anomaly_threshold)
             counted = scored.agg(F.count(F.lit(1)).alias("points"),
                                  F.count(F.when(F.col("is_anomaly").isNull(), 1)).alias("unscored"))

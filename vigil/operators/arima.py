@@ -35,9 +35,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.operators.steps import MICROS, MONTHS
+
 # Seasonal cycle length (in grid steps) used for each granularity.
 SEASON_STEPS = {"HOURLY": 24, "DAILY": 7, "WEEKLY": 52, "MONTHLY": 12, "QUARTERLY": 4}
-STEP_SECONDS = {"HOURLY": 3600, "DAILY": 86400, "WEEKLY": 7 * 86400}
 # KPSS level-stationarity 5% critical value.
 KPSS_CRITICAL_5 = 0.463
 MAX_P = 2
@@ -72,6 +73,8 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("intercept", T.DoubleType()),
     T.StructField("sigma2", T.DoubleType()),
     T.StructField("aicc", T.DoubleType()),
+    T.StructField("start", T.TimestampNTZType()),
+    T.StructField("granularity", T.StringType()),
 ])
 
 
@@ -340,21 +343,24 @@ def forecast(values: np.ndarray, m: dict, h: int) -> tuple[np.ndarray, np.ndarra
 
 # ---------------------------------------------------------------- Spark side
 
-def _step_seconds(granularity: str) -> int | None:
-    return STEP_SECONDS.get((granularity or "DAILY").upper())
+def _time_of(start: pd.Timestamp, number: int, granularity: str) -> pd.Timestamp:
+    """When a step begins, counted from the series' start as in ``steps.step_start``."""
+    if granularity in MONTHS:
+        return start + pd.DateOffset(months=MONTHS[granularity] * number)
+    return start + pd.Timedelta(microseconds=MICROS[granularity] * number)
 
 
 def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions: int | None = None):
     """Fit every series of a regular grid; return (model rows, band rows).
 
-    ``grid`` holds ``group_cols, date_col, metric, interpolated``.  Series
+    ``grid`` is a ``numbered_grid``; each series' model keeps its start and
+    granularity, so that later points find their steps.  Series
     are hash-partitioned on their key with an explicit partition count so
     the CPU-heavy fits spread over all cores.  Each series' result is one
     pandas frame of band rows (training points and ``horizon`` future
     steps), then split into the model and band tables.
     """
-    step = _step_seconds(granularity)
-    g = (granularity or "DAILY").upper()
+    g = granularity
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date_col")
@@ -371,7 +377,7 @@ def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions
                      "ar": [float(v) for v in m.get("phi", [])] if "phi" in m else None,
                      "ma": [float(v) for v in m.get("theta", [])] if "theta" in m else None,
                      "intercept": m.get("c", m.get("level")), "sigma2": m.get("sigma2", 0.0 if m["status"] == "constant" else None),
-                     "aicc": m.get("aicc")}
+                     "aicc": m.get("aicc"), "start": pdf["start"].iloc[0], "granularity": g}
         if m["status"] in ("ok", "constant"):
             pred, se = one_step(vals, m)
             for t, v, interp, e, s_ in zip(pdf["date_col"], vals, pdf["interpolated"], pred, se):
@@ -379,13 +385,9 @@ def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions
                     continue
                 rows.append((key, t, float(v), float(e), float(s_), True, 0))
             fc, fse = forecast(vals, m, horizon)
-            last = pdf["date_col"].iloc[-1]
+            start, last = pdf["start"].iloc[0], int(pdf["step"].iloc[-1])
             for i in range(horizon):
-                if step is not None:
-                    t = last + pd.Timedelta(seconds=step * (i + 1))
-                else:
-                    months = {"MONTHLY": 1, "QUARTERLY": 3, "YEARLY": 12}.get(g, 1)
-                    t = last + pd.DateOffset(months=months * (i + 1))
+                t = _time_of(start, last + i + 1, g)
                 rows.append((key, t, None, float(fc[i]), float(fse[i]), False, i + 1))
         out = pd.DataFrame(rows, columns=["group_cols", "date_col", "metric", "expected",
                                           "stderr", "in_sample", "horizon"])

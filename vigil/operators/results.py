@@ -10,7 +10,7 @@ aggregation, so a hot alert does not concentrate in one task).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -40,9 +40,14 @@ def rejected_batches(runs: DataFrame) -> DataFrame:
     return key_conflicts(runs).select(*BATCH).distinct()
 
 
+def written_rows(runs: DataFrame) -> DataFrame:
+    """What the successful batches wrote: one row per batch and key."""
+    return scored_rows(runs).join(rejected_batches(runs), BATCH, "left_anti")
+
+
 def merge_runs(runs: DataFrame) -> DataFrame:
     """Apply every batch in run order: the last successful write of each key wins."""
-    ok = scored_rows(runs).join(rejected_batches(runs), BATCH, "left_anti")
+    ok = written_rows(runs)
     latest = F.max(F.struct("run_at", *RUN_VALUES)).alias("w")
     return (ok.groupBy(*RESULT_KEY).agg(latest)
             .select(*RESULT_KEY, *[F.col(f"w.{c}").alias(c) for c in RUN_VALUES],
@@ -111,6 +116,34 @@ def anomaly_feed(classified: DataFrame) -> DataFrame:
     return classified.where((F.col("is_anomaly") == True) & (F.col("is_filtered") == False))
 
 
+def feed_changes(runs: DataFrame, alerts: list) -> DataFrame:
+    """Keys that entered ('raised') or left ('cleared') the feed, with the batch that moved them.
+
+    Every version of a key is classified and compared with the one before it;
+    a key has one version per scoring run of its days, so its history is short.
+    """
+    versions = classify_results(written_rows(runs), alerts)
+    shown = F.coalesce(F.col("is_anomaly") & ~F.col("is_filtered"), F.lit(False))
+    before = F.lag("shown", 1, False).over(Window.partitionBy(*RESULT_KEY).orderBy("run_at"))
+    return (versions.withColumn("shown", shown).withColumn("before", before).where(F.col("shown") != F.col("before"))
+            .withColumn("change", F.when(F.col("shown"), F.lit("raised")).otherwise(F.lit("cleared")))
+            .select("run_at", *RESULT_KEY, "change", "metric", "direction", "divergence"))
+
+
+def superseded(versions: DataFrame, kind: str, as_of, retention_days: int) -> DataFrame:
+    """Versions older than the retention period that a later one of their key replaced.
+
+    ``versions`` has a result's key and ``version_at``; copies are one version.
+    The latest version of a key is never listed, so removing the listed ones
+    changes no merged result.
+    """
+    later = F.lead("version_at").over(Window.partitionBy(*RESULT_KEY).orderBy("version_at"))
+    limit = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(int(retention_days)))
+    return (versions.select(*RESULT_KEY, "version_at").distinct().withColumn("superseded_at", later)
+            .where(F.col("superseded_at").isNotNull() & (F.col("version_at") < limit))
+            .select(F.lit(kind).alias("kind"), "alert_name", "group_cols", "date_col", "version_at", "superseded_at"))
+
+
 def feed_counts(feed: DataFrame) -> DataFrame:
     return feed.groupBy("alert_name", "date_col").agg(
         F.count(F.lit(1)).alias("anomalies"),

@@ -31,14 +31,43 @@ def canonicalize(df: DataFrame, date: str, metric: str, groups: list[str],
     values as text by '.', or '' when all are NULL.  Source columns with a
     canonical name are replaced.
     """
-    date_col = as_timestamp(F.expr(date), _type_of(df, date))
-    metric_col = as_double(F.col(metric), _type_of(df, metric))
+    rest = [F.col(f"`{c}`") for c in df.columns if c.lower() not in CANONICAL]
+    return df.select(*_canonical_columns(df, date, metric, groups, population), *rest)
+
+
+def _canonical_columns(df: DataFrame, date: str, metric: str, groups: list[str],
+                       population: str | None) -> list[Column]:
     keys = F.concat_ws(".", *[F.col(g).cast("string") for g in groups]) if groups else F.lit("")
     pop = (as_double(F.expr(population), _type_of(df, population))
            if population else F.lit(None).cast("double"))
-    rest = [F.col(f"`{c}`") for c in df.columns if c.lower() not in CANONICAL]
-    return df.select(date_col.alias("date_col"), metric_col.alias("metric"),
-                     keys.alias("group_cols"), pop.alias("population"), *rest)
+    return [as_timestamp(F.expr(date), _type_of(df, date)).alias("date_col"),
+            as_double(F.col(metric), _type_of(df, metric)).alias("metric"),
+            keys.alias("group_cols"), pop.alias("population")]
+
+
+def rows_of_alerts(source: DataFrame, alerts: list, apply_population: bool = True,
+                   whole_history: bool = False) -> DataFrame:
+    """Canonical rows of all ``alerts`` of one source, with their ``alert_name`` and ``granularity``.
+
+    The source is read once, and once more for its latest times (these columns
+    only), however many alerts it has: each row is repeated for every alert
+    that wants it.  ``whole_history`` leaves out the trailing windows.
+    """
+    columns = [_canonical_columns(source, a.date_column, a.metric, list(a.grouping_columns or []),
+                                  a.population_col) for a in alerts]
+    if not whole_history:
+        latest = source.select(F.struct(*[F.max(c[0]).alias(f"a{i}") for i, c in enumerate(columns)])).scalar()
+        source = source.withColumn("_latest", latest)
+    wanted = []
+    for i, (alert, (date, metric, keys, population)) in enumerate(zip(alerts, columns)):
+        keep = date.isNotNull()
+        if not whole_history:
+            keep = date > F.col("_latest")[f"a{i}"] - F.make_dt_interval(F.lit(int(alert.train_window_days)))
+        if apply_population and alert.population_col is not None and alert.min_population is not None:
+            keep = keep & (population >= F.lit(float(alert.min_population)))
+        wanted.append(F.when(keep, F.struct(F.lit(alert.alert_name).alias("alert_name"), date, metric, keys, population,
+                                            F.lit(alert.granularity).alias("granularity"))))
+    return source.select(F.explode(F.array_compact(F.array(*wanted))).alias("row")).select("row.*")
 
 
 def trailing_window(series: DataFrame, days: int | None) -> DataFrame:

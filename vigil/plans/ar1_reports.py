@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import classify
-from vigil.operators import ar1, lines
+from vigil.operators import ar1, drivers, lines, series
+from vigil.plans import source_reports
 from vigil.session import materialize, shared_root
-from vigil.sources.tables import read_table
+from vigil.sources.config import Alert
+from vigil.sources.tables import Catalog, read_table
 
 REPORT_DAY = "2024-07-01"
 BACKFILL_DAYS = 7
@@ -86,3 +88,28 @@ def zone_revenue_anomaly_feed(spark: SparkSession, base: str) -> DataFrame:
     return (out.where((F.col("is_anomaly") == True) & (F.col("is_filtered") == False))
             .select(KEY, "day", "metric", "direction", "divergence", "lower_bound",
                     "upper_bound", "anomaly_probability"))
+
+
+def zone_anomaly_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """The shops and channels that moved each anomalous zone away from its usual revenue."""
+    return drivers.zone_drivers(read_table(spark, base, "order_lines"),
+                                zone_revenue_anomaly_feed(spark, base).transform(materialize))
+
+
+# An alert on the gap-filled sales of each SKU, so that days without sales are scored too.
+FILLED_VIEW = "sku_sales_every_day"
+FILLED_ALERT = Alert(alert_name="", alert="SKU units, days without sales included", type="arima", source_table=FILLED_VIEW,
+                     metric="qty", ml_columns=["qty"], grouping_columns=["sku"], date_column="day", train_window_days=60,
+                     anomaly_threshold=THRESHOLD)
+
+
+def gap_filled_sku_alert(spark: SparkSession, base: str) -> DataFrame:
+    """Anomalies of an alert whose source is a saved view of gap-filled SKU sales."""
+    catalog = Catalog(spark, base, ["sku_sales"])
+    catalog.save_view(FILLED_VIEW, source_reports.no_gaps_series(spark, base))
+    rows = series.alert_series(catalog.source(FILLED_ALERT.source_table), FILLED_ALERT)
+    y = (rows.groupBy(F.col("group_cols").alias("sku"), F.to_date("date_col").alias("day"))
+         .agg(F.avg("metric").alias("y")).transform(materialize))
+    p = ar1.pairs(y, "sku")
+    return (ar1.in_sample(p, ar1.fit(p, "sku"), "sku", FILLED_ALERT.anomaly_threshold).where("is_anomaly")
+            .select("sku", "day", "metric", "expected", "lower_bound", "upper_bound", "direction"))

@@ -155,11 +155,11 @@ def detect_new_points(spark: SparkSession, base: str) -> DataFrame:
     Points are the per-step means the model was fitted on; unknown series and
     times beyond the horizon stay unscored (NULL ``is_anomaly``).
     """
-    alerts, alert, _, bands = _trained(spark, base)
+    alerts, alert, models, bands = _trained(spark, base)
     cut = F.lit(REPORT_AS_OF).cast("timestamp_ntz") - F.make_dt_interval(
         F.lit(int(alert.backfill_days or 0)))
     rows = series.alert_series(alerts.catalog.source(alert.source_table), alert)
-    new = scoring_jobs.on_model_steps(rows.where(F.col("date_col") >= cut), bands, alert.granularity)
+    new = scoring_jobs.on_model_steps(rows.where(F.col("date_col") >= cut), models)
     return scoring_ops.detect_new(bands, scoring_jobs.step_points(new), alert.anomaly_threshold)
 
 

@@ -110,3 +110,17 @@ def explain_points(spark: SparkSession, base: str, title: str = SHOP_ALERT) -> D
     return rows.select("alert_name", "date_col", "group_cols", F.lit(alert.alert).alias("alert"),
                        results.explanation(alert.explanation_format, alert.ml_columns)
                        .alias("explanation"))
+
+
+def anomaly_feed_changes(spark: SparkSession, base: str) -> DataFrame:
+    """After each scoring run, the anomalies that entered the feed and those withdrawn."""
+    return results.feed_changes(_runs(spark, base), AlertSet(spark, base).scored)
+
+
+def results_store_compaction(spark: SparkSession, base: str, as_of: str = "2024-07-01 00:00:00",
+                             retention_days: int = 14) -> DataFrame:
+    """Replaced result and band versions that a retention job may remove; removes nothing."""
+    written = results.written_rows(_runs(spark, base)).withColumnRenamed("run_at", "version_at")
+    bands = read_table(spark, base, "model_bands").withColumnRenamed("trained_at", "version_at")
+    return (results.superseded(written, "result", as_of, retention_days)
+            .unionByName(results.superseded(bands, "band", as_of, retention_days)))

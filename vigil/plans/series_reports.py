@@ -55,6 +55,7 @@ CANONICAL_SCHEMA = T.StructType([
     T.StructField("metric", T.DoubleType()),
     T.StructField("group_cols", T.StringType()),
     T.StructField("population", T.DoubleType()),
+    T.StructField("granularity", T.StringType()),
 ])
 
 
@@ -75,23 +76,22 @@ def canonical_series(spark: SparkSession, base: str, title: str = ZONE_CHANNEL_A
     return _alert_series(spark, base, title)[1]
 
 
-def all_alert_series(spark: SparkSession, base: str, apply_population: bool = True) -> DataFrame:
-    """Canonical rows of every runnable alert, tagged with ``alert_name``."""
-    alerts = AlertSet(spark, base)
-    parts = []
+def all_alert_series(alerts: AlertSet, apply_population: bool = True, whole_history: bool = False) -> DataFrame:
+    """Canonical rows of every runnable alert, tagged with ``alert_name`` and ``granularity``.
+
+    Each source is scanned for all its alerts together.
+    """
+    by_source: dict[str, list] = {}
     for alert in alerts.runnable:
-        rows = series.alert_series(alerts.catalog.source(alert.source_table), alert,
-                                   apply_population)
-        parts.append(rows.select(F.lit(alert.alert_name).alias("alert_name"), "date_col",
-                                 "metric", "group_cols", "population"))
-    if not parts:
-        return spark.createDataFrame([], CANONICAL_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+        by_source.setdefault(alert.source_table.strip(), []).append(alert)
+    parts = [series.rows_of_alerts(alerts.catalog.source(table), users, apply_population, whole_history)
+             for table, users in by_source.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else alerts.spark.createDataFrame([], CANONICAL_SCHEMA)
 
 
 def canonical_series_all_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Canonical rows of every runnable alert, as training and scoring read them."""
-    return all_alert_series(spark, base)
+    return all_alert_series(AlertSet(spark, base)).drop("granularity")
 
 
 def training_points(spark: SparkSession, base: str, title: str = ZONE_CHANNEL_ALERT,
@@ -102,7 +102,7 @@ def training_points(spark: SparkSession, base: str, title: str = ZONE_CHANNEL_AL
 
 def series_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Per runnable alert: series, points, empty metrics and time span."""
-    rows = all_alert_series(spark, base)
+    rows = all_alert_series(AlertSet(spark, base))
     empty = F.col("metric").isNull() | F.isnan("metric")
     return rows.groupBy("alert_name").agg(
         F.count_distinct("group_cols").alias("series"),

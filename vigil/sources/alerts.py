@@ -48,13 +48,17 @@ def rejection_reason(alert: Alert, duplicates: set, catalog: Catalog) -> str | N
 
 
 class AlertSet:
-    """The resolved config of a folder, split into runnable and rejected."""
+    """The resolved config of a folder, split into runnable and rejected.
 
-    def __init__(self, spark: SparkSession, base: str, sources: list[str] | None = None):
+    ``sheet`` (see ``read_alert_sheet``) takes the place of the folder's own alert table.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, sources: list[str] | None = None,
+                 sheet: DataFrame | None = None):
         self.spark = spark
         self.base = base
         self.catalog = Catalog(spark, base, sources or METRIC_SOURCES)
-        self.resolved = with_identity(load_config(spark, base))
+        self.resolved = with_identity(load_config(spark, base) if sheet is None else resolve_config(sheet))
         scored = self.resolved.where(F.col("type") == SCORED_TYPE)
         rows = [Alert.from_row(r) for r in scored.collect()]
         seen: dict[str, int] = {}

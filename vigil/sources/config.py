@@ -73,7 +73,10 @@ def read_alert_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """
     reader = spark.read
     if fmt == "csv":
-        raw = reader.option("header", True).csv(path)
+        # Quoted text may hold line breaks, and two quotes for one; an empty cell is NULL.
+        raw = reader.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                             ignoreTrailingWhiteSpace=False).csv(path)
+        raw = raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
     elif fmt == "json":
         raw = reader.json(path)
     else:

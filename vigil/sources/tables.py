@@ -7,6 +7,9 @@ alert's own filters and projections reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
@@ -23,26 +26,41 @@ def table_exists(spark: SparkSession, base: str, name: str) -> bool:
 
 
 class Catalog:
-    """Named source tables of one folder, exposed as temporary views.
+    """Named source tables and saved views of one folder.
 
-    Views are registered lazily the first time a source text needs them, so
-    a query only plans scans of the tables it names.
+    A view's name in the session carries the folder, so that views of one
+    folder are unknown to queries over another.
     """
 
     def __init__(self, spark: SparkSession, base: str, names: list[str]):
         self.spark = spark
         self.base = base.rstrip("/")
         self.names = [n for n in names if table_exists(spark, self.base, n)]
-        self._registered: set[str] = set()
 
-    def register_all(self) -> None:
-        for name in self.names:
-            if name not in self._registered:
-                read_table(self.spark, self.base, name).createOrReplaceTempView(name)
-                self._registered.add(name)
+    def _view(self, name: str) -> str:
+        return f"{name}_{hashlib.md5(self.base.encode()).hexdigest()}"
+
+    def save_view(self, name: str, rows: DataFrame) -> None:
+        """Let alerts of this folder name ``rows`` as their source, like a table."""
+        if not re.fullmatch(r"\w+", name):
+            raise ValueError(f"not a view name: {name!r}")
+        rows.createOrReplaceTempView(self._view(name))
+        if name not in self.names:
+            self.names.append(name)
 
     def has(self, name: str) -> bool:
-        return name in self.names
+        return name in self.names or (re.fullmatch(r"\w+", name) is not None and (
+            self.spark.catalog.tableExists(self._view(name)) or table_exists(self.spark, self.base, name)))
+
+    def _query(self, text: str) -> DataFrame:
+        """Run a query in which the names of this folder's tables mean just these."""
+        known = [n for n in self.names if re.search(rf"\b{n}\b", text, re.IGNORECASE)]
+        for name in known:
+            if table_exists(self.spark, self.base, name):
+                # Read anew each time: the table may have new files.
+                self.save_view(name, read_table(self.spark, self.base, name))
+        tables = ", ".join(f"{n} as (select * from {self._view(n)})" for n in known)
+        return self.spark.sql(f"with {tables} select * from ({text})" if known else text)
 
     def source(self, table_text: str) -> DataFrame:
         """Resolve an alert's ``table`` text to a DataFrame.
@@ -51,21 +69,16 @@ class Catalog:
         query that Spark can analyse.
         """
         text = (table_text or "").strip()
-        if text.startswith("(") and text.endswith(")"):
-            self.register_all()
-            try:
-                return self.spark.sql(text[1:-1])
-            except AnalysisException as err:
-                raise LookupError(f"source query does not run: {err}") from err
-            except Exception as err:
-                raise LookupError(f"source query does not run: {err}") from err
-        if self.has(text) or text.replace("_", "").isalnum() and table_exists(self.spark, self.base, text):
-            return read_table(self.spark, self.base, text)
         try:
+            if text.startswith("(") and text.endswith(")"):
+                return self._query(text[1:-1])
+            if self.has(text):
+                stored = table_exists(self.spark, self.base, text)
+                return read_table(self.spark, self.base, text) if stored else self.spark.table(self._view(text))
             if text and self.spark.catalog.tableExists(text):
                 return self.spark.table(text)
         except AnalysisException as err:
-            raise LookupError(f"unknown table {text!r}: {err}") from err
+            raise LookupError(f"source does not run: {err}") from err
         raise LookupError(f"unknown table {text!r}")
 
 

@@ -46,12 +46,12 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
     def score_alert(batch: DataFrame, batch_id: int, at: dt.datetime, target) -> None:
         alert, name, version = target
         try:
-            bands = store.bands(name, version)
+            bands, models = store.bands(name, version), store.models(name, version)
 
             def on_steps(rows: DataFrame) -> DataFrame:
                 points = series.canonicalize(rows, alert.date_column, alert.metric,
                                              list(alert.grouping_columns or []), alert.population_col)
-                return on_model_steps(points, bands, alert.granularity)
+                return on_model_steps(points, models)
 
             touched = on_steps(batch).select("group_cols", "date_col").distinct()
             current = series.population_filter(on_steps(alerts.catalog.source(source_name)),
