@@ -61,6 +61,8 @@ def test_language_of_words_and_texts(spark):
     words = langid.Tagger(model).tag([switched, "² 12", None])
     names = [model.languages[i] for i in words[0].argmax(axis=1)]
     assert names == ["one"] * 10 + ["two"] * 10 and not len(words[1]) and not len(words[2])
+    marked, plain = langid.Tagger(model).tag(["für² m²", "für m"])
+    assert np.allclose(marked, plain) and len(marked) == 2
     docs = documents(spark, [prose(i, 30, s) for i in range(500, 520) for s in stems.values()] + [None, "12"])
     found = langid.detect(docs.withColumn("score", F.lit("old")), model).collect()
     assert [r["lang_pred"] for r in found] == list(stems) * 20 + ["und"] * 2
@@ -235,11 +237,23 @@ def test_mix_meets_capped_targets(spark):
         left = 1.5 * sum(sizes.values()) - sum(want.values())
     want |= {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
     assert target == pytest.approx(want)
-    assert all(abs(taken[s] - want[s]) <= 60 for s in order)
+    assert all(abs(taken[s] - want[s]) <= 1 for s in order)
     assert sorted(found) == sorted(mixing.mix_report(docs.repartition(7)).collect())
     assert mixing.mix(docs).count() == sum(r["times"] for r in found)
 
 
+def test_mix_of_few_and_repeated_rows(spark):
+    rows = [(1, "a", "w " * 900), (2, "a", "w " * 300), (3, "a", "w " * 290), (4, "a", "w " * 100), (None, "a", ""),
+            (5, "b", "w " * 50), (5, "b", "w " * 50), (None, None, "one"), (None, None, "one"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("times", F.lit("old"))
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and mixed.count() > len(rows) - 3
+    taken = {r["source"]: r["t"] for r in mixing.mix_report(docs).groupBy("source").agg(F.sum("taken").alias("t")).collect()}
+    target = {r["source"]: r["target"] for r in mixing.mix_report(docs).collect()}
+    assert all(abs(taken[s] - target[s]) <= 150 for s in taken)
+    assert mixing.mix(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("blocks", [None, 4])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, blocks):
     if blocks:

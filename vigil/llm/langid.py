@@ -170,13 +170,14 @@ class Tagger:
             self.known, self.scores = {}, self.scores[:0]
         words = [LETTERS.findall(t.lower()) if t else [] for t in texts]
         new = set().union(*words).difference(self.known)
-        # Number signs such as a superscript two are no letters.
-        self.known.update(dict.fromkeys((w for w in new if not w.isalpha()), -1))
-        new = sorted(new.difference(self.known))
+        # Number signs such as a superscript two are no letters; the word is what remains.
+        marked = {w: "".join(filter(str.isalpha, w)) for w in new if not w.isalpha()}
+        new = sorted((new - marked.keys()).union(filter(None, marked.values())).difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             self.scores = np.concatenate([self.scores, word_scores(
                 *word_features(new, self.model.lexicon), len(new), self.model.weights)])
+        self.known.update((w, self.known[letters] if letters else -1) for w, letters in marked.items())
         places = [np.fromiter(map(self.known.__getitem__, ws), np.int64, len(ws)) for ws in words]
         return [p[p >= 0] for p in places]
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from vigil.llm.stored import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 # Seeded buckets a source is cut into, so that no task orders a whole source.
@@ -52,33 +54,52 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: floa
 
 
 def repetitions(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
-    """``docs`` (``doc_id``, ``source``, ``size``) with ``source_size``, ``target`` and ``times``.
+    """``docs`` with ``source_size``, ``target`` and ``times``, how often the mix takes each document.
+
+    ``docs`` has ``doc_id``, ``source`` and ``size``.  Every document of a
+    source comes as often as its target is a whole multiple of the source, and
+    those that come first in a seeded order once more, while they fit.  What is
+    then left is met as closely as one further document can.  Rows that agree
+    in ``doc_id``, ``source`` and ``size`` are taken together.
 
-    ``times`` is how often the mix takes the document: the whole epochs of its
-    source, and one more for documents that come first in a seeded order.  A
-    source is cut into seeded buckets with known sums, so each task orders a
-    small part of it.  The document at the edge is taken if over half of it fits.
+    A source is cut into seeded buckets with known sums, so each task orders a
+    small part of it, and the texts themselves are never moved.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    cell = ["_null", "_name", "_bucket"]
-    rows = docs.select("*", order.alias("_order"), F.col("source").isNull().alias("_null"),
-                       F.coalesce("source", F.lit("")).alias("_name"),
-                       F.pmod(order, F.lit(BUCKETS)).alias("_bucket"))
-    buckets = rows.groupBy(*cell).agg(F.sum("size").alias("_held"))
-    shared = targets(buckets.groupBy("_null", "_name").agg(F.sum("_held").alias("source_size")).select(
+    source, cell, row = ["_null", "_name"], ["_null", "_name", "_bucket"], ["_bucket", "_order", "doc_id", "size"]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_order": order, "_null": F.col("source").isNull(), "_name": F.coalesce("source", F.lit("")),
+                                 "_bucket": F.pmod(order, F.lit(BUCKETS))})
+
+    slim = stored(placed(docs.select("doc_id", "source", "size")).drop("source"), "mix")
+    buckets = slim.groupBy(*cell).agg(F.sum("size").alias("_held"))
+    shared = targets(buckets.groupBy(*source).agg(F.sum("_held").alias("source_size")).select(
         F.when(~F.col("_null"), F.col("_name")).alias("source"), "source_size"), **shares).select(
         F.col("source").isNull().alias("_null"), F.coalesce("source", F.lit("")).alias("_name"),
         "source_size", "target", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).alias("_whole"))
-    so_far = Window.partitionBy("_null", "_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    plan = (buckets.withColumn("_before", F.coalesce(F.sum("_held").over(so_far), F.lit(0)))
-            .join(shared, ["_null", "_name"])
-            .withColumn("_room", F.col("target") - F.col("_whole") * F.col("source_size") - F.col("_before"))
-            .drop("_before", "_held"))
-    until = (Window.partitionBy(*cell).orderBy("_order", "doc_id", "size")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    more = F.sum("size").over(until) - F.col("size") / 2 < F.col("_room")
-    return (rows.join(plan, cell).withColumn("times", (F.col("_whole") + more.cast("int")).cast("int"))
-            .drop("_order", "_room", "_whole", *cell))
+    shared = stored(shared.withColumn("_room", F.col("target") - F.col("_whole") * F.col("source_size")), "mix")
+
+    so_far = Window.partitionBy(*source).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = buckets.withColumn("_before", F.coalesce(F.sum("_held").over(so_far), F.lit(0))).drop("_held")
+    # The default frame ends with the last of equal rows, so these share their fate.
+    until = F.sum("size").over(Window.partitionBy(*cell).orderBy("_order", "doc_id", "size"))
+    alike = F.sum("size").over(Window.partitionBy(*cell, "_order", "doc_id", "size"))
+    fits = (F.col("_room") > 0) & (F.col("_before") + F.col("_until") <= F.col("_room"))
+    ordered = stored(slim.withColumns({"_until": until, "_alike": alike}).join(before, cell).join(shared, source)
+                     .select(*source, F.struct(*row).alias("_row"), "size", "_alike", "_room", fits.alias("_fits")), "mix")
+    filled = ordered.groupBy(*source).agg(
+        F.min(F.when(~F.col("_fits"), F.col("_row"))).alias("_edge"),
+        (F.first("_room") - F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0))).alias("_left"))
+    miss = F.abs(F.col("_alike") - F.col("_left"))
+    closest = (ordered.filter(~F.col("_fits")).join(filled, source).filter(miss < F.col("_left"))
+               .groupBy(*source).agg(F.min(F.struct(miss.alias("miss"), "_row")).alias("_best")))
+    plan = shared.join(filled, source).join(closest, source, "left")
+
+    this = F.struct(*row)
+    more = (F.col("_edge").isNull() | (this < F.col("_edge"))) | this.eqNullSafe(F.col("_best._row"))
+    return (placed(docs).join(plan, source).withColumn("times", (F.col("_whole") + more.cast("int")).cast("int"))
+            .drop("_order", "_room", "_whole", "_edge", "_left", "_best", *cell))
 
 
 def mix_report(docs: DataFrame, seed: int = 0) -> DataFrame:
