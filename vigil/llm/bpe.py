@@ -109,6 +109,11 @@ class TrieEncoder:
         for text, token in self.special.items():
             self._remember(text, [token])
 
+    def release(self) -> None:
+        """Give back what was remembered; the worker may go on to do other work."""
+        self._stay_apart.clear()
+        self.forget()
+
     def _remember(self, word: str, ids: list[int]) -> None:
         self.known[word] = (array("i", ids).tobytes(), ",".join(map(str, ids)),
                             b"".join(map(self.token_bytes.__getitem__, ids)))
@@ -237,6 +242,7 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), values)],
                 names=[*batch.schema.names, ids])
+        _encoder(definition.value).release()
 
     return kept.mapInArrow(run, with_fields(kept.schema, f"`{ids}` array<int>"))
 
@@ -282,6 +288,7 @@ def round_trip_digests(df: DataFrame, tokenizer_path: str, key: str = "doc_id",
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)],
                 names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+        _encoder(definition.value).release()
 
     return picked.mapInArrow(run, with_fields(
         picked.select(key).schema, "n_tokens long, ids_sha256 string, decoded_sha256 string"))

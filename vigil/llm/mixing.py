@@ -88,13 +88,14 @@ def repetitions(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     fits = (F.col("_room") > 0) & (F.col("_before") + F.col("_until") <= F.col("_room"))
     ordered = stored(slim.withColumns({"_until": until, "_alike": alike}).join(before, cell).join(shared, source)
                      .select(*source, F.struct(*row).alias("_row"), "size", "_alike", "_room", fits.alias("_fits")), "mix")
-    filled = ordered.groupBy(*source).agg(
+    # Stored, these tables of sources have a known size, so that no document is shuffled by its source.
+    filled = stored(ordered.groupBy(*source).agg(
         F.min(F.when(~F.col("_fits"), F.col("_row"))).alias("_edge"),
-        (F.first("_room") - F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0))).alias("_left"))
+        (F.first("_room") - F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0))).alias("_left")), "mix")
     miss = F.abs(F.col("_alike") - F.col("_left"))
     closest = (ordered.filter(~F.col("_fits")).join(filled, source).filter(miss < F.col("_left"))
                .groupBy(*source).agg(F.min(F.struct(miss.alias("miss"), "_row")).alias("_best")))
-    plan = shared.join(filled, source).join(closest, source, "left")
+    plan = stored(shared.join(filled, source).join(closest, source, "left"), "mix")
 
     this = F.struct(*row)
     more = (F.col("_edge").isNull() | (this < F.col("_edge"))) | this.eqNullSafe(F.col("_best._row"))
