@@ -1,14 +1,19 @@
-"""Stream scoring against batch scoring of the same table."""
+"""Stream scoring against batch scoring of the same table, and after a failure."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from vigil.jobs import models as model_jobs
 from vigil.jobs import scoring as scoring_jobs
 from vigil.jobs.store import Store
+from vigil.session import fresh_folder
 from vigil.sources.alerts import AlertSet
+from vigil.sources.config import ALERT_SCHEMA
 from vigil.sources.tables import read_table
 from vigil.streaming.scoring import score_new_points
 
@@ -36,3 +41,33 @@ def test_streamed_rows_are_scored_on_the_steps_of_the_model(spark, data_root):
         key = ["group_cols", "date_col", F.round("metric", 6).alias("metric"), "is_anomaly"]
         found = store.results(alert.alert_name).select(key).collect()
         assert found and sorted(found) == sorted(expected.select(key).collect())
+
+
+def test_a_failed_alert_is_scored_after_a_restart(spark):
+    base = fresh_folder(spark, "tests")
+    rows = [("north", dt.datetime(2024, 1, 1) + dt.timedelta(days=i), 50.0 + i % 5, 0) for i in range(60)]
+    schema = "zone string, at timestamp_ntz, sold double, visits int"
+    table = spark.createDataFrame(rows, schema)
+    table.write.parquet(f"{base}/sales.parquet")
+    alert = {"type": "arima", "alert": "Sales", "table": "sales", "ml_columns": "sold", "grouping_columns": "zone",
+             "date_column": "at", "train_window_days": 60, "population_col": "visits", "error_check": "metric / population > 5"}
+    spark.createDataFrame([tuple(alert.get(f.name) for f in ALERT_SCHEMA.fields)], ALERT_SCHEMA).write.parquet(
+        f"{base}/alert_defs.parquet")
+    store = Store(spark, fresh_folder(spark, "store"))
+    model_jobs.create_models(spark, base, store, as_of="2024-02-20")
+
+    class Broken(Store):
+        def write_results(self, *_):
+            raise OSError("made up: no room")
+
+    def run(target):
+        stream = spark.readStream.schema(schema).parquet(f"{base}/sales.parquet")
+        score_new_points(spark, base, target, stream, checkpoint, "sales").awaitTermination()
+
+    checkpoint = fresh_folder(spark, "stream")
+    with pytest.raises(StreamingQueryException):
+        run(Broken(spark, store.root))
+    assert store.results().count() == 0
+    run(store)
+    # Without visits the owner's check divides by zero, which marks no error.
+    assert store.results().where("not is_error").count() >= 59

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HIGHER, LOWER, MIDDLE = "Higher", "Lower", "Middle"
@@ -28,10 +30,6 @@ def divergence(metric: Column, lower: Column, upper: Column, dir_col: Column) ->
             .otherwise(F.try_divide(metric, F.abs((upper + lower) / 2))))
 
 
-def nonzero_divide(num: Column, den: Column) -> Column:
-    return F.when(den != 0, num / den)
-
-
 def is_filtered(div: Column, minimal_divergence: float | None) -> Column:
     """Small-deviation filter; FALSE when no minimum is set."""
     if minimal_divergence is None:
@@ -39,11 +37,24 @@ def is_filtered(div: Column, minimal_divergence: float | None) -> Column:
     return div < F.lit(float(minimal_divergence))
 
 
-def is_error(error_check: str | None) -> Column:
-    """The alert's own data-error predicate, never NULL."""
-    if error_check is None or not error_check.strip():
-        return F.lit(False)
-    return F.coalesce(F.expr(error_check).cast("boolean"), F.lit(False))
+# Guards the session setting that ``with_error_flag`` changes for a moment.
+_setting = Lock()
+
+
+def with_error_flag(df: DataFrame, check: Column) -> DataFrame:
+    """Add ``is_error`` from an alert owner's own predicate; never NULL.
+
+    In a predicate, a division by zero or an unreadable number gives NULL, so
+    that one odd row doesn't fail the scoring of all others.
+    """
+    conf = df.sparkSession.conf
+    with _setting:
+        strict = conf.get("spark.sql.ansi.enabled")
+        conf.set("spark.sql.ansi.enabled", "false")
+        try:
+            return df.withColumn("is_error", F.coalesce(check.cast("boolean"), F.lit(False)))
+        finally:
+            conf.set("spark.sql.ansi.enabled", strict)
 
 
 def fmt_number(col: Column, decimals: int = 2) -> Column:

@@ -67,7 +67,7 @@ def _safe_predicate(frame: DataFrame, text: str | None) -> Column | None:
         return None
     try:
         frame.select(F.expr(text))
-        return F.coalesce(F.expr(text).cast("boolean"), F.lit(False))
+        return F.expr(text).cast("boolean")
     except AnalysisException:
         return None
     except Exception:
@@ -108,7 +108,7 @@ def classify_results(results: DataFrame, alerts: list) -> DataFrame:
         for name, pred in filt_cases[1:]:
             expr = expr.when(F.col("alert_name") == name, pred)
         filt = expr.otherwise(F.lit(False))
-    return staged.withColumn("is_error", err).withColumn("is_filtered", filt)
+    return classify.with_error_flag(staged, err).withColumn("is_filtered", filt)
 
 
 def anomaly_feed(classified: DataFrame) -> DataFrame:

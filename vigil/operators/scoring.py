@@ -93,8 +93,7 @@ def flag_errors(scored: DataFrame, error_check: str | None) -> DataFrame:
     if not error_check or not error_check.strip():
         return scored.withColumn("is_error", F.lit(False))
     scored.select(F.expr(error_check))
-    return scored.withColumn("is_error",
-                             F.coalesce(F.expr(error_check).cast("boolean"), F.lit(False)))
+    return classify.with_error_flag(scored, F.expr(error_check))
 
 
 def flag_filtered(scored: DataFrame, minimal_divergence: float | None) -> DataFrame:

@@ -6,7 +6,8 @@ months.  All rows the table now holds for these steps are read again, so a
 point is the same however its rows were dealt to batches.  The points are
 joined to the alert's stored bands, classified and upserted into the results
 table.  Points outside the stored horizon stay unscored until the next
-training.
+training.  If an alert fails, the others are still scored, and the batch fails
+and comes again, so no point is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.jobs.scoring import (PARALLEL_ALERTS, UPDATE_OP, classify_alert, on_model_steps,
-                                score_points, step_points, stored_model)
+                                score_points, step_points, stored_models)
 from vigil.jobs.store import RESULT_COLUMNS, Store
 from vigil.operators import series
 from vigil.sources.alerts import AlertSet
@@ -34,19 +35,11 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
     The table must hold the rows of a batch by the time the stream delivers them.
     """
     alerts = AlertSet(spark, base)
-    targets = []
-    for alert in alerts.runnable:
-        if (alert.source_table or "").strip() != source_name:
-            continue
-        name, version = stored_model(store, alerts.runnable_frame().where(
-            F.col("alert_name") == alert.alert_name).limit(1))
-        if name is not None:
-            targets.append((alert, name, version))
+    readers = [a for a in alerts.runnable if (a.source_table or "").strip() == source_name]
 
-    def score_alert(batch: DataFrame, batch_id: int, at: dt.datetime, target) -> None:
-        alert, name, version = target
+    def score_alert(batch: DataFrame, batch_id: int, at: dt.datetime, alert, model) -> str | None:
         try:
-            bands, models = store.bands(name, version), store.models(name, version)
+            bands, models = store.bands(*model), store.models(*model)
 
             def on_steps(rows: DataFrame) -> DataFrame:
                 points = series.canonicalize(rows, alert.date_column, alert.metric,
@@ -63,17 +56,26 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
             if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
                 raise ValueError("several different scored rows for one key")
             store.write_results(alert.alert_name, rows, at)
+            return None
         except Exception as err:
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
                             {"message": f"{type(err).__name__}: {err}",
                              "query": alert.settings_json, "batch": batch_id}, at)
+            return f"{alert.alert}: {err}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        at = dt.datetime.utcnow()
+        at = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         batch = batch.transform(materialize)
+        # Looked up for each batch, so that a refit counts from the next one on.
+        stored = stored_models(store, alerts)
+        known = [a for a in readers if a.alert_name in stored]
         # The alerts of one batch are independent plans over the same rows.
         with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
-            list(pool.map(lambda t: score_alert(batch, batch_id, at, t), targets))
+            failed = [f for f in pool.map(
+                lambda a: score_alert(batch, batch_id, at, a, stored[a.alert_name]), known) if f]
+        if failed:
+            # The stream stops here and takes this batch up again when it is restarted.
+            raise RuntimeError(f"batch {batch_id} is not fully scored: {'; '.join(failed)}")
 
     writer = loads_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
