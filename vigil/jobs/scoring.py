@@ -155,7 +155,7 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
                           F.count(F.when(F.col("count") > 1, 1)).alias("conflicts")).first())
             if sizes.conflicts:
                 raise ValueError(f"{sizes.conflicts} keys have several different scored rows")
-            store.write_results(alert.alert_name, updates, at)
+            store.write_results(updates, alert.alert_name)
             # Points no stored band covers are counted in the log, so an
             # expired or missing model does not go unnoticed.
             unscored = points.where(F.col("is_anomaly").isNull()).count()

@@ -8,8 +8,9 @@ prefix) and every write is an append of new files:
 * ``models`` and ``bands`` are partitioned by ``model_name`` and a write
   ``version``; the catalog row names the version readers use, so a failed or
   repeated training never exposes half-written bands;
-* ``results`` are partitioned by ``alert_name``; an upsert appends the
-  changed rows and readers keep the newest row per key (merge on read);
+* ``results`` are partitioned by ``alert_name`` below each write; an upsert
+  appends the changed rows of one or all alerts at once, and readers keep the
+  newest row per key (merge on read);
 * ``log`` is the append-only operation log.
 
 Appending only means a retried task or a rerun after a stop can never
@@ -83,10 +84,11 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _append(self, df: DataFrame, table: str, parts: dict[str, str] | None = None) -> None:
+    def _append(self, df: DataFrame, table: str, parts: dict[str, str] | None = None,
+                split_by: tuple[str, ...] = ()) -> None:
         leaf = "/".join(f"{k}={v}" for k, v in (parts or {}).items())
         target = f"{self.path(table)}/{leaf + '/' if leaf else ''}w={_tag('w')}"
-        df.write.mode("append").parquet(target)
+        df.write.mode("append").parquet(target, partitionBy=list(split_by) or None)
 
     def _read(self, table: str, schema: T.StructType, parts: tuple[str, ...] = ()) -> DataFrame:
         full = _with(schema, *parts, "w")
@@ -176,18 +178,20 @@ class Store:
                 .select(*[F.col(c) if c in RESULT_KEY else F.col(f"r.{c}").alias(c)
                           for c in RESULT_COLUMNS]))
 
-    def write_results(self, alert_name: str, rows: DataFrame, at: dt.datetime) -> None:
-        """Upsert ``rows`` of one alert: those that differ from the current
-        results are appended as the newest version of their keys."""
+    def write_results(self, rows: DataFrame, alert_name: str | None = None) -> None:
+        """Upsert ``rows``: those that differ from the current results are
+        appended as the newest version of their keys.
+
+        ``alert_name``, if all rows are of one alert, spares reading the others' results.
+        """
         written = _now()
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA.fields])
         if path_exists(self.spark, self.path("results")):
             current = self.results(alert_name)
             rows = rows.join(current, [rows[c].eqNullSafe(current[c]) for c in RESULT_COLUMNS],
                              "left_anti")
-        self._append(rows.select(*[c for c in RESULT_COLUMNS if c != "alert_name"],
-                                 F.lit(written).cast("timestamp_ntz").alias("written_at")),
-                     "results", {"alert_name": alert_name})
+        self._append(rows.withColumn("written_at", F.lit(written).cast("timestamp_ntz")), "results",
+                     split_by=("alert_name",))
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame:

@@ -188,6 +188,27 @@ def threshold_sensitivity(results: DataFrame, thresholds=(0.9, 0.95, 0.99, 0.999
         "alert_name", "p.threshold", "points", "p.flagged")
 
 
+def explain_results(results: DataFrame, alerts: list) -> DataFrame:
+    """Add each alert's display name (``alert``) and the ``explanation`` of its rows.
+
+    All alerts are explained in one pass.  An alert whose own format can't be
+    resolved, or that has no settings any more, gets the default text.
+    """
+    title, text = F.lit(None).cast("string"), explanation(None, None)
+    for a in {a.alert_name: a for a in reversed(alerts) if a.alert_name is not None}.values():
+        own = explanation(None, a.ml_columns)
+        if a.explanation_format:
+            try:
+                custom = explanation(a.explanation_format, a.ml_columns)
+                results.select(custom)
+                own = custom
+            except AnalysisException:
+                pass
+        title = F.when(F.col("alert_name") == a.alert_name, F.lit(a.alert)).otherwise(title)
+        text = F.when(F.col("alert_name") == a.alert_name, own).otherwise(text)
+    return results.withColumns({"alert": title, "explanation": text})
+
+
 def explanation(fmt: str | None, ml_columns: list[str]) -> Column:
     """The alert's explanation text for each row.
 

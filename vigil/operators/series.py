@@ -46,13 +46,20 @@ def _canonical_columns(df: DataFrame, date: str, metric: str, groups: list[str],
 
 
 def rows_of_alerts(source: DataFrame, alerts: list, apply_population: bool = True,
-                   whole_history: bool = False) -> DataFrame:
+                   whole_history: bool = False, with_loads: bool = False) -> DataFrame:
     """Canonical rows of all ``alerts`` of one source, with their ``alert_name`` and ``granularity``.
 
     The source is read once, and once more for its latest times (these columns
     only), however many alerts it has: each row is repeated for every alert
     that wants it.  ``whole_history`` leaves out the trailing windows.
+    ``with_loads`` adds ``tracked``, whether the source has a ``loaded_at``, and
+    that time.
     """
+    loads = []
+    if with_loads:
+        tracked = "loaded_at" in source.columns
+        loads = [F.lit(tracked).alias("tracked"),
+                 (F.col("loaded_at") if tracked else F.lit(None)).cast("timestamp_ntz").alias("loaded_at")]
     columns = [_canonical_columns(source, a.date_column, a.metric, list(a.grouping_columns or []),
                                   a.population_col) for a in alerts]
     if not whole_history:
@@ -66,7 +73,7 @@ def rows_of_alerts(source: DataFrame, alerts: list, apply_population: bool = Tru
         if apply_population and alert.population_col is not None and alert.min_population is not None:
             keep = keep & (population >= F.lit(float(alert.min_population)))
         wanted.append(F.when(keep, F.struct(F.lit(alert.alert_name).alias("alert_name"), date, metric, keys, population,
-                                            F.lit(alert.granularity).alias("granularity"))))
+                                            F.lit(alert.granularity).alias("granularity"), *loads)))
     return source.select(F.explode(F.array_compact(F.array(*wanted))).alias("row")).select("row.*")
 
 

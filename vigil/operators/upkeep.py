@@ -113,12 +113,16 @@ def unused_models(catalog: DataFrame, alerts: DataFrame) -> DataFrame:
             .select("model_name", "created_at"))
 
 
+def alerts_last_trained(alerts: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """Latest successful training per alert, over all stored models with its settings."""
+    return (matching_models(alerts, catalog)
+            .join(last_trained(log), "model_name", "inner")
+            .groupBy("alert_name").agg(F.max("last_trained").alias("last_trained")))
+
+
 def stale_alerts(alerts: DataFrame, catalog: DataFrame, log: DataFrame, as_of) -> DataFrame:
     """Alerts never trained successfully, or past their retrain interval."""
-    lt = last_trained(log)
-    trained = (matching_models(alerts, catalog)
-               .join(lt, "model_name", "inner")
-               .groupBy("alert_name").agg(F.max("last_trained").alias("last_trained")))
+    trained = alerts_last_trained(alerts, catalog, log)
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     expired = (F.col("retrain_interval_days").isNotNull()
                & (F.col("last_trained") + F.make_dt_interval(F.col("retrain_interval_days"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import classify
-from vigil.operators import ar1, drivers, lines, series
+from vigil.operators import ar1, drivers, lines, rollup, series
 from vigil.plans import source_reports
 from vigil.session import materialize, shared_root
 from vigil.sources.config import Alert
@@ -96,6 +96,12 @@ def zone_anomaly_drivers(spark: SparkSession, base: str) -> DataFrame:
                                 zone_revenue_anomaly_feed(spark, base).transform(materialize))
 
 
+def revenue_anomaly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue anomalies of company, zones, channels and shops, each with the broadest level that shows it."""
+    revenue = rollup.daily_revenue(read_table(spark, base, "order_lines")).transform(materialize)
+    return rollup.with_root_level(rollup.anomalies(revenue, THRESHOLD).transform(materialize))
+
+
 # An alert on the gap-filled sales of each SKU, so that days without sales are scored too.
 FILLED_VIEW = "sku_sales_every_day"
 FILLED_ALERT = Alert(alert_name="", alert="SKU units, days without sales included", type="arima", source_table=FILLED_VIEW,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vigil.jobs import models as model_jobs
 from vigil.jobs import scoring as scoring_jobs
 from vigil.jobs.store import Store
-from vigil.operators import series
+from vigil.operators import rescoring, series
 from vigil.operators import scoring as scoring_ops
 from vigil.operators import results as res_ops
 from vigil.session import fresh_folder, materialize, shared_root
@@ -105,26 +105,33 @@ def validate_alert_config(spark: SparkSession, base: str) -> DataFrame:
     return rejected
 
 
+def _write_explained(store: Store, classified: DataFrame, alerts: AlertSet) -> None:
+    explained = res_ops.explain_results(classified, alerts.scored)
+    store.write_results(explained.withColumn("entity", F.lit(None).cast("string")))
+
+
 def merge_detector_runs(spark: SparkSession, base: str) -> DataFrame:
     """Replay the stored scoring runs into the results table, classified and
     explained, and log each rejected batch; returns the merged scores."""
-    store = seeded_store(spark, base)
+    store, alerts = seeded_store(spark, base), AlertSet(spark, base)
     merged = result_reports.merged_results(spark, base).transform(materialize)
-    alerts = AlertSet(spark, base).scored
-    titles = {a.alert_name: a for a in alerts}
-    classified = res_ops.classify_results(merged, alerts)
-    for name in [r.alert_name for r in merged.select("alert_name").distinct().collect()]:
-        alert = titles.get(name)
-        explained = classified.where(F.col("alert_name") == name).withColumns({
-            "alert": F.lit(alert and alert.alert).cast("string"),
-            "entity": F.lit(None).cast("string"),
-            "explanation": res_ops.explanation(alert and alert.explanation_format,
-                                               alert and alert.ml_columns)})
-        store.write_results(name, explained, REPORT_AS_OF)
+    _write_explained(store, res_ops.classify_results(merged, alerts.scored), alerts)
     store.append_log(rejection_log(res_ops.rejected_batches(read_table(spark, base, "detector_runs"))))
     return merged
 
 
+def rescore_after_refit(spark: SparkSession, base: str) -> DataFrame:
+    """Score the stored results again with each alert's newest bands and write them
+    back; results that no band covers stay as they are.  Returns the rescored rows."""
+    store, alerts = seeded_store(spark, base), AlertSet(spark, base)
+    merged = result_reports.merged_results(spark, base).transform(materialize)
+    _write_explained(store, res_ops.classify_results(merged, alerts.scored), alerts)
+    rescored = rescoring.rescore(merged, read_table(spark, base, "model_bands"), alerts.runnable).transform(materialize)
+    _write_explained(store, rescored, alerts)
+    return rescored.select(*res_ops.RESULT_KEY, "metric", "lower_bound", "upper_bound", "anomaly_probability", "is_anomaly",
+                           "direction", "divergence", "is_error", "is_filtered", "change")
+
+
 # ------------------------------------------------- automatic model reports
 
 def _trained(spark, base, title=MODEL_ALERT):

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.operators import grid, holidays, series
+from vigil.operators import grid, holidays, rescoring, series, upkeep
+from vigil.operators.results import merge_runs
 from vigil.sources.alerts import AlertSet
 from vigil.sources.tables import read_table
 
@@ -57,6 +58,7 @@ CANONICAL_SCHEMA = T.StructType([
     T.StructField("population", T.DoubleType()),
     T.StructField("granularity", T.StringType()),
 ])
+LOADS_SCHEMA = T.StructType([T.StructField("tracked", T.BooleanType()), T.StructField("loaded_at", T.TimestampNTZType())])
 
 
 def _alert_series(spark, base, title, apply_population=True):
@@ -76,7 +78,8 @@ def canonical_series(spark: SparkSession, base: str, title: str = ZONE_CHANNEL_A
     return _alert_series(spark, base, title)[1]
 
 
-def all_alert_series(alerts: AlertSet, apply_population: bool = True, whole_history: bool = False) -> DataFrame:
+def all_alert_series(alerts: AlertSet, apply_population: bool = True, whole_history: bool = False,
+                     with_loads: bool = False) -> DataFrame:
     """Canonical rows of every runnable alert, tagged with ``alert_name`` and ``granularity``.
 
     Each source is scanned for all its alerts together.
@@ -84,9 +87,10 @@ def all_alert_series(alerts: AlertSet, apply_population: bool = True, whole_hist
     by_source: dict[str, list] = {}
     for alert in alerts.runnable:
         by_source.setdefault(alert.source_table.strip(), []).append(alert)
-    parts = [series.rows_of_alerts(alerts.catalog.source(table), users, apply_population, whole_history)
+    parts = [series.rows_of_alerts(alerts.catalog.source(table), users, apply_population, whole_history, with_loads)
              for table, users in by_source.items()]
-    return reduce(DataFrame.unionByName, parts) if parts else alerts.spark.createDataFrame([], CANONICAL_SCHEMA)
+    schema = T.StructType(CANONICAL_SCHEMA.fields + (LOADS_SCHEMA.fields if with_loads else []))
+    return reduce(DataFrame.unionByName, parts) if parts else alerts.spark.createDataFrame([], schema)
 
 
 def canonical_series_all_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -94,6 +98,15 @@ def canonical_series_all_alerts(spark: SparkSession, base: str) -> DataFrame:
     return all_alert_series(AlertSet(spark, base)).drop("granularity")
 
 
+def rescoring_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """The points that the next scoring run must score: new, reloaded, or with a refit model."""
+    alerts = AlertSet(spark, base)
+    trained = upkeep.alerts_last_trained(alerts.runnable_frame(), read_table(spark, base, "model_catalog"),
+                                         read_table(spark, base, "op_log"))
+    results = merge_runs(read_table(spark, base, "detector_runs"))
+    return rescoring.backlog(all_alert_series(alerts, with_loads=True), results, trained)
+
+
 def training_points(spark: SparkSession, base: str, title: str = ZONE_CHANNEL_ALERT,
                     as_of: str = REPORT_AS_OF) -> DataFrame:
     """The points a model of the alert trains on (latest backfill days withheld)."""

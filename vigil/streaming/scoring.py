@@ -55,7 +55,7 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
                     .select(*RESULT_COLUMNS).distinct().transform(materialize))
             if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
                 raise ValueError("several different scored rows for one key")
-            store.write_results(alert.alert_name, rows, at)
+            store.write_results(rows, alert.alert_name)
             return None
         except Exception as err:
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
