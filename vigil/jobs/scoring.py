@@ -5,9 +5,10 @@ joins the points to the stored bands of its model on (series, time) -
 training points and forecast steps alike - and classifies, explains and
 upserts the scored points into the results table.  Points no band covers
 (unknown series or beyond the horizon) stay unscored and are
-counted.  Each alert runs inside its own ``try``: it logs an INFO entry
-before running and an ERROR entry with the message on failure, and the
-other alerts continue.  Rerunning with the same ``run_at`` rewrites the same
+counted.  The run first logs an INFO entry for every alert.  Each alert runs
+inside its own ``try``: a failure is logged at once as an ERROR entry with the
+message and the other alerts continue.  The counts of scored points are logged
+at the end.  Rerunning with the same ``run_at`` rewrites the same
 results and adds no log entries, so an interrupted run can simply be
 started again.
 """
@@ -30,7 +31,7 @@ from vigil.sources.alerts import AlertSet
 from vigil.sources.config import parse_settings, settings_match
 
 UPDATE_OP = "anomaly_update"
-PARALLEL_ALERTS = 4
+PARALLEL_ALERTS = 2
 
 
 def _ts(value) -> dt.datetime:
@@ -143,8 +144,10 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
 
     models = stored_models(store, alerts)
 
+    store.log_events([("INFO", a.alert_name, {"query": a.settings_json}) for a in chosen], UPDATE_OP, at)
+    counts = []
+
     def score(alert):
-        store.log_event("INFO", alert.alert_name, UPDATE_OP, {"query": alert.settings_json}, at)
         try:
             points = alert_updates(alerts, store, alert,
                                    models.get(alert.alert_name, (None, None)))
@@ -159,9 +162,8 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
             # Points no stored band covers are counted in the log, so an
             # expired or missing model does not go unnoticed.
             unscored = points.where(F.col("is_anomaly").isNull()).count()
-            store.log_event("INFO", alert.alert_name, UPDATE_OP,
-                            {"query": alert.settings_json, "scored": int(sizes.rows or 0),
-                             "unscored": int(unscored)}, at)
+            counts.append(("INFO", alert.alert_name,
+                           {"query": alert.settings_json, "scored": int(sizes.rows or 0), "unscored": int(unscored)}))
             return (alert.alert_name, alert.alert, "INFO", int(sizes.rows or 0), None)
         except Exception as err:
             msg = f"{type(err).__name__}: {err}"
@@ -172,11 +174,9 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
     # Alerts are independent plans; a few run at once.
     with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
         outcomes = list(pool.map(score, chosen))
-    for alert, reason in alerts.rejected:
-        name = alert.alert_name or ""
-        store.log_event("ERROR", name, UPDATE_OP,
-                        {"message": f"alert rejected: {reason}",
-                         "query": alert.settings_json}, at)
+    rejected = [("ERROR", alert.alert_name or "", {"message": f"alert rejected: {reason}", "query": alert.settings_json})
+                for alert, reason in alerts.rejected]
+    store.log_events(counts + rejected, UPDATE_OP, at)
     return spark.createDataFrame(
         outcomes, "alert_name string, alert string, outcome string, points bigint, message string")
 

@@ -216,8 +216,14 @@ class Store:
 
     def log_event(self, severity: str, name: str, operation: str, data: dict,
                   at: dt.datetime) -> None:
-        row = [(name, at, severity.upper(), operation, json.dumps(data, sort_keys=True))]
-        self.append_log(self.spark.createDataFrame(row, LOG_SCHEMA), [name], [at])
+        self.log_events([(severity, name, data)], operation, at)
+
+    def log_events(self, events: list[tuple[str, str, dict]], operation: str, at: dt.datetime) -> None:
+        """Log several ``(severity, name, data)`` entries of one operation in one write."""
+        if events:
+            rows = [(name, at, severity.upper(), operation, json.dumps(data, sort_keys=True))
+                    for severity, name, data in events]
+            self.append_log(self.spark.createDataFrame(rows, LOG_SCHEMA), {name for _, name, _ in events}, [at])
 
 
 RESULT_TYPES = [("alert_name", T.StringType()), ("alert", T.StringType()),
