@@ -31,7 +31,7 @@ from vigil.sources.alerts import AlertSet
 from vigil.sources.config import parse_settings, settings_match
 
 UPDATE_OP = "anomaly_update"
-PARALLEL_ALERTS = 2
+PARALLEL_ALERTS = 4
 
 
 def _ts(value) -> dt.datetime:
