@@ -36,8 +36,9 @@ def test_streamed_rows_are_scored_on_the_steps_of_the_model(spark, data_root):
     stream = spark.readStream.schema(loads.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/loads")
     score_new_points(spark, base, store, stream, f"{folder}/checkpoint").awaitTermination()
 
+    models = scoring_jobs.stored_models(store, alerts)
     for alert in chosen.values():
-        expected = scoring_jobs.alert_updates(alerts, store, alert).where(F.col("is_anomaly").isNotNull())
+        expected = scoring_jobs.alert_updates(alerts, store, [alert], models).where(F.col("is_anomaly").isNotNull())
         key = ["group_cols", "date_col", F.round("metric", 6).alias("metric"), "is_anomaly"]
         found = store.results(alert.alert_name).select(key).collect()
         assert found and sorted(found) == sorted(expected.select(key).collect())

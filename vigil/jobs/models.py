@@ -1,11 +1,12 @@
 """Training jobs: create, refit stale and prune models.
 
-Each model is trained by one Spark job: the alert's source is windowed,
-filtered and cut at the training date, put on its grid and every series is
-fitted in parallel (``applyInPandas``).  The fit is written to the store
-before the catalog row and the INFO log entry, so a stop in between leaves
-the model unregistered and the next run trains it again.  A failure is
-logged with its message and never stops the other alerts.
+The models of all alerts of one source are trained together: the source is
+read once, windowed, filtered and cut for each alert, put on its grid and every
+series is fitted in parallel (``applyInPandas``).  The fits are written to the
+store before the catalog rows and the INFO log entries, so a stop in between
+leaves the models unregistered and the next run trains them again.  If a
+training fails, its alerts are trained one by one, so that only those that fail
+are logged with their message and go without a model.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ import datetime as dt
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.jobs.store import Store
 from vigil.operators import arima, grid, holidays, series, steps, upkeep
 from vigil.session import materialize, shared_root
-from vigil.sources.alerts import AlertSet
+from vigil.sources.alerts import AlertSet, by_source
 from vigil.sources.tables import read_table, table_exists
 
 TRAIN_OP = "model_train"
@@ -51,14 +53,18 @@ def horizon_steps(alert) -> int:
     return int(math.ceil(days * steps.MICROS["DAILY"] / length)) + 2
 
 
-def frequency(rows: DataFrame, granularity: str) -> str:
-    """The declared granularity of an alert's canonical rows, or the one detected from them."""
-    if granularity == steps.AUTO:
-        found = steps.typical_gaps(rows.withColumn("alert_name", F.lit(""))).first()
-        return found.detected if found else "DAILY"
-    if granularity not in steps.MICROS and granularity not in steps.MONTHS:
-        raise ValueError(f"unknown granularity {granularity!r}")
-    return granularity
+def at_frequencies(rows: DataFrame, chosen: list) -> list:
+    """The alerts with their declared granularity, or the one detected from their canonical rows."""
+    for alert in chosen:
+        if alert.granularity not in (steps.AUTO, *steps.MICROS, *steps.MONTHS):
+            raise ValueError(f"unknown granularity {alert.granularity!r}")
+    automatic = [a.alert_name for a in chosen if a.granularity == steps.AUTO]
+    if not automatic:
+        return chosen
+    found = {r.alert_name: r.detected
+             for r in steps.typical_gaps(rows.where(F.col("alert_name").isin(automatic))).collect()}
+    return [replace(a, granularity=found.get(a.alert_name, "DAILY")) if a.granularity == steps.AUTO else a
+            for a in chosen]
 
 
 def holiday_calendar(alerts: AlertSet):
@@ -68,33 +74,54 @@ def holiday_calendar(alerts: AlertSet):
     return read_table(alerts.spark, alerts.base, "holiday_calendar")
 
 
-def train_one(alerts: AlertSet, store: Store, alert, as_of) -> tuple[str, int]:
-    """Fit and store one alert's model; returns (version, series count)."""
+def _model() -> Column:
+    """The model of a series: while models are trained together, series are named '<model>:<series key>'."""
+    return F.substring_index("group_cols", ":", 1)
+
+
+def regional_effects(points: DataFrame, calendar: DataFrame, chosen: list) -> DataFrame | None:
+    """Holiday effects per series and day of the alerts with steps of a day or less; None without such alerts.
+
+    Series are named as in ``_model``.
+    """
+    regions: dict[str, list[str]] = {}
+    for alert in chosen:
+        if alert.granularity in holidays.DAY_LEVEL:
+            regions.setdefault(alert.region, []).append(alert.model_name)
+    parts = [holidays.day_effects(holidays.holiday_effects(points.where(_model().isin(names)), calendar, region),
+                                  calendar, region) for region, names in regions.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def train_together(alerts: AlertSet, store: Store, chosen: list, as_of) -> tuple[str, dict[str, int]]:
+    """Fit and store the models of alerts that share a source; returns their version and each model's series count."""
     shared_root(alerts.spark)
-    source = alerts.catalog.source(alert.source_table)
-    rows = series.alert_series(source, alert)
-    alert = replace(alert, granularity=frequency(rows, alert.granularity))
-    train = series.training_set(rows, alert.backfill_days, F.lit(_ts(as_of)))
-    on_grid = grid.numbered_grid(train, alert.granularity)
-    effects = None
-    calendar = holiday_calendar(alerts)
-    if calendar is not None and alert.granularity in holidays.DAY_LEVEL:
+    rows = series.rows_of_alerts(alerts.catalog.source(chosen[0].source_table), chosen)
+    chosen = at_frequencies(rows, chosen)
+    withheld = F.make_dt_interval(series.of_alert(chosen, lambda a: int(a.backfill_days or 0)))
+    train = rows.where(F.col("date_col") < F.lit(_ts(as_of)).cast("timestamp_ntz") - withheld).select(
+        "date_col", "metric", series.of_alert(chosen, lambda a: a.granularity).alias("granularity"),
+        F.concat_ws(":", series.of_alert(chosen, lambda a: a.model_name), "group_cols").alias("group_cols"))
+    on_grid = grid.numbered_grid(train, F.col("granularity"))
+    calendar, effects = holiday_calendar(alerts), None
+    if calendar is not None:
         # Holiday effects seen at least twice are removed before fitting and
         # added back to the bands, so a recurring holiday is not an anomaly.
-        effects = holidays.day_effects(
-            holidays.holiday_effects(train, calendar, alert.region), calendar, alert.region
-        ).transform(materialize)
+        effects = regional_effects(on_grid.where(~F.col("interpolated")), calendar, chosen)
+    if effects is not None:
+        effects = effects.transform(materialize)
         on_grid = holidays.remove_effects(on_grid, effects)
-    fitted = arima.fit_and_band(on_grid, alert.granularity, horizon_steps(alert))
+    horizon = F.coalesce(*[F.when(_model() == a.model_name, horizon_steps(a)) for a in chosen])
     # Persist once in the shared checkpoint folder so the fit runs once for
     # both tables and a lost executor recomputes from the checkpoint.
-    fitted = fitted.transform(materialize)
+    fitted = arima.fit_and_band(on_grid, F.col("granularity"), horizon).transform(materialize)
     models, bands = arima.split_fit(fitted)
     if effects is not None:
         bands = holidays.restore_effects(bands, effects)
-    version = store.write_fit(alert.model_name, models, bands)
-    count = fitted.where(F.col("model").isNotNull()).count()
-    return version, count
+    own_key = {"model_name": _model(), "group_cols": F.expr("substring(group_cols, instr(group_cols, ':') + 1)")}
+    models = models.withColumns(own_key)
+    version = store.write_fits(models, bands.withColumns(own_key))
+    return version, {r.model_name: r["count"] for r in models.groupBy("model_name").count().collect()}
 
 
 def create_models(spark: SparkSession, base: str, store: Store, only_alert: str | None = None,
@@ -117,26 +144,27 @@ def create_models(spark: SparkSession, base: str, store: Store, only_alert: str
             continue
         todo.setdefault(alert.model_name, alert)
 
-    def train(name_alert):
-        name, alert = name_alert
+    def train(together: list) -> dict[str, str]:
         try:
-            version, count = train_one(alerts, store, alert, at)
-            store.register_model(name, alert.settings_json, count, horizon_steps(alert),
-                                 version, at)
+            version, counts = train_together(alerts, store, together, at)
+            store.register_models([(a.model_name, a.settings_json, counts.get(a.model_name, 0), horizon_steps(a))
+                                   for a in together], version, at)
             severity, extra = "INFO", {}
         except Exception as err:
+            if len(together) > 1:
+                return {name: done for alert in together for name, done in train([alert]).items()}
             severity, extra = "ERROR", {"message": f"{type(err).__name__}: {err}"}
+        names = {a.model_name for a in together}
         # Logged at once: after a stop, finished models do not count as stale.
-        for user in chosen:
-            if user.model_name == name:
-                store.log_event(severity, user.alert_name, TRAIN_OP,
-                                {"model_name": name, "query": user.settings_json, **extra}, at)
-        return name, severity
+        store.log_events([(severity, user.alert_name, {"model_name": user.model_name, "query": user.settings_json, **extra})
+                          for user in chosen if user.model_name in names], TRAIN_OP, at)
+        return dict.fromkeys(names, severity)
 
-    # Models are independent Spark jobs; a few run at once so small fits
+    # Sources are independent Spark jobs; a few run at once so small fits
     # do not leave the cluster idle between jobs.
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        done = dict(pool.map(train, todo.items()))
+        done = {name: severity for part in pool.map(train, by_source(list(todo.values())).values())
+                for name, severity in part.items()}
     outcomes = []
     for alert in chosen:
         if alert.model_name not in done:

@@ -1,16 +1,16 @@
 """Scoring job: score every runnable alert with its stored model and upsert.
 
-For each alert, one lazy plan reads the current window of its source,
-joins the points to the stored bands of its model on (series, time) -
+For all alerts of one source, one lazy plan reads their current windows,
+joins the points to the stored bands of their models on (series, time) -
 training points and forecast steps alike - and classifies, explains and
 upserts the scored points into the results table.  Points no band covers
 (unknown series or beyond the horizon) stay unscored and are
-counted.  The run first logs an INFO entry for every alert.  Each alert runs
-inside its own ``try``: a failure is logged at once as an ERROR entry with the
-message and the other alerts continue.  The counts of scored points are logged
-at the end.  Rerunning with the same ``run_at`` rewrites the same
-results and adds no log entries, so an interrupted run can simply be
-started again.
+counted.  The run first logs an INFO entry for every alert.  If a source's
+alerts can't be scored together, each is scored alone: one that fails is logged
+at once as an ERROR entry with the message and the others continue.  The counts
+of scored points are logged at the end.  Rerunning with the same ``run_at``
+rewrites the same results and adds no log entries, so an interrupted run can
+simply be started again.
 """
 
 from __future__ import annotations
@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.stats import band_columns, band_z
-from vigil.jobs.store import RESULT_COLUMNS, Store
+from vigil.jobs.store import RESULT_COLUMNS, RESULT_KEY, Store
 from vigil.operators import series, steps
 from vigil.operators import scoring as scoring_ops
 from vigil.session import materialize, shared_root
-from vigil.sources.alerts import AlertSet
+from vigil.sources.alerts import AlertSet, by_source
 from vigil.sources.config import parse_settings, settings_match
 
 UPDATE_OP = "anomaly_update"
-PARALLEL_ALERTS = 4
+PARALLEL_SOURCES = 4
+SERIES = ("alert_name", "group_cols")
 
 
 def _ts(value) -> dt.datetime:
@@ -40,65 +41,46 @@ def _ts(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-def stored_model(store: Store, alert_frame: DataFrame):
-    """(model_name, version) of the stored model matching the alert's settings."""
-    cat = store.catalog().where(F.col("version").isNotNull())
-    m = (alert_frame.select(F.col("settings").alias("current"))
-         .join(cat.select("model_name", "version", "created_at",
-                          parse_settings(F.col("settings")).alias("stored")),
-               settings_match(F.col("current"), F.col("stored")))
-         .orderBy(F.col("created_at").desc()).select("model_name", "version").limit(1).collect())
-    return (m[0].model_name, m[0].version) if m else (None, None)
-
-
-def score_points(points: DataFrame, bands: DataFrame, threshold: float | None) -> DataFrame:
-    """Join points to bands on (group_cols, date_col) and score them.
+def score_points(points: DataFrame, bands: DataFrame, alerts: list) -> DataFrame:
+    """Join the points of ``alerts`` to bands on (alert_name, group_cols, date_col) and score them.
 
     In-sample and forecast rows sit in one band table and never share a
     time, so one left join performs in-sample detection, detection of new
     points and the join back to the source at once.  Points without a band
     row keep NULL scores (``is_anomaly`` NULL).
     """
-    b = bands.select("group_cols", "date_col", "expected", "stderr")
-    joined = points.join(b, ["group_cols", "date_col"], "left")
-    bc = band_columns(F.col("metric"), F.col("expected"), F.col("stderr"), band_z(threshold))
-    return (joined.withColumn("lower_bound", bc["lower_bound"])
-            .withColumn("upper_bound", bc["upper_bound"])
-            .withColumn("is_anomaly", bc["is_anomaly"])
-            .withColumn("anomaly_probability", bc["anomaly_probability"]))
-
-
-def classify_alert(scored: DataFrame, alert) -> DataFrame:
-    """Direction, divergence, error flag, filter, entity and explanation."""
-    return scoring_ops.classify_points(scored, alert)
+    key = [*SERIES, "date_col"]
+    b = bands.select(*key, F.col("expected").alias("_expected"), F.col("stderr").alias("_stderr"))
+    z = series.of_alert(alerts, lambda a: band_z(a.anomaly_threshold))
+    scores = band_columns(F.col("metric"), F.col("_expected"), F.col("_stderr"), z)
+    return points.join(b, key, "left").withColumns(scores).drop("_expected", "_stderr")
 
 
-def step_points(points: DataFrame) -> DataFrame:
-    """One point per series and time, as the model sees it.
+def step_points(points: DataFrame, keys: tuple[str, ...] = ("group_cols",)) -> DataFrame:
+    """One point per series (a value of ``keys``) and time, as the model sees it.
 
     Models are fitted on the per-step mean of the finite metrics (see
     ``grid.regularize``), so a source with several rows per key and time
     (several shops of one zone, restated loads) is scored on that mean, with
     the populations summed and each other source column's least value.
     """
-    others = [c for c in points.columns if c not in ("group_cols", "date_col", "metric",
-                                                      "population")]
-    return (points.groupBy("group_cols", "date_col")
+    others = [c for c in points.columns if c not in (*keys, "date_col", "metric", "population")]
+    return (points.groupBy(*keys, "date_col")
             .agg(F.avg(F.when(series.finite(F.col("metric")), F.col("metric"))).alias("metric"),
                  F.sum("population").alias("population"),
                  *[F.min(F.col(f"`{c}`")).alias(c) for c in others]))
 
 
-def on_model_steps(points: DataFrame, models: DataFrame) -> DataFrame:
+def on_model_steps(points: DataFrame, models: DataFrame, keys: tuple[str, ...] = ("group_cols",)) -> DataFrame:
     """Give each point the time of the model's step that is under way then.
 
     Steps are counted from each series' own ``start`` at the ``granularity``
     its model was trained with.  Points of unknown series keep their time.
     """
-    starts = models.select("group_cols", F.col("start").alias("_start"), F.col("granularity").alias("_granularity"))
+    starts = models.select(*keys, F.col("start").alias("_start"), F.col("granularity").alias("_granularity"))
     start, granularity = F.col("_start"), F.col("_granularity")
     number = steps.step_number(F.col("date_col"), start, granularity)
-    return (points.join(starts, "group_cols", "left")
+    return (points.join(starts, list(keys), "left")
             .withColumn("date_col", F.coalesce(steps.step_start(start, number, granularity), F.col("date_col")))
             .drop("_start", "_granularity"))
 
@@ -117,20 +99,19 @@ def stored_models(store: Store, alerts: AlertSet) -> dict[str, tuple[str, str]]:
     return {r.alert_name: (r.model_name, r.version) for r in pairs}
 
 
-def alert_updates(alerts: AlertSet, store: Store, alert, model=None) -> DataFrame:
-    """The classified points of one alert's current series (lazy); points no
-    stored band covers have NULL scores."""
-    if model is None:
-        model = stored_model(store, alerts.runnable_frame().where(
-            F.col("alert_name") == alert.alert_name).limit(1))
-    model_name, version = model
-    if model_name is None:
-        raise LookupError(f"no stored model for settings of {alert.alert!r}")
-    bands = store.bands(model_name, version)
-    points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
-    points = step_points(on_model_steps(points, store.models(model_name, version)))
-    scored = score_points(points, bands, alert.anomaly_threshold)
-    return classify_alert(scored, alert).select(*RESULT_COLUMNS)
+def current_points(alerts: AlertSet, store: Store, chosen: list, models: dict[str, tuple[str, str]]) -> DataFrame:
+    """The scored current points of alerts that share a source (lazy); NULL scores where no stored band covers them."""
+    fits, bands = store.fits_of_alerts({a.alert_name: models[a.alert_name] for a in chosen if a.alert_name in models})
+    rows = series.rows_of_alerts(alerts.catalog.source(chosen[0].source_table), chosen, with_source=True)
+    return score_points(step_points(on_model_steps(rows, fits, SERIES), SERIES), bands, chosen)
+
+
+def alert_updates(alerts: AlertSet, store: Store, chosen: list, models: dict[str, tuple[str, str]]) -> DataFrame:
+    """``current_points``, classified and explained."""
+    for alert in chosen:
+        if alert.alert_name not in models:
+            raise LookupError(f"no stored model for settings of {alert.alert!r}")
+    return scoring_ops.classify_alerts(current_points(alerts, store, chosen, models), chosen).select(*RESULT_COLUMNS)
 
 
 def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
@@ -145,61 +126,56 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
     models = stored_models(store, alerts)
 
     store.log_events([("INFO", a.alert_name, {"query": a.settings_json}) for a in chosen], UPDATE_OP, at)
-    counts = []
 
-    def score(alert):
+    def score(together: list) -> list[tuple]:
+        """Per alert: name, title, outcome, scored and unscored points, message."""
         try:
-            points = alert_updates(alerts, store, alert,
-                                   models.get(alert.alert_name, (None, None)))
-            points = points.transform(materialize)
-            updates = points.where(F.col("is_anomaly").isNotNull()).distinct()
-            sizes = (updates.groupBy("date_col", "group_cols").count()
-                     .agg(F.sum("count").alias("rows"),
-                          F.count(F.when(F.col("count") > 1, 1)).alias("conflicts")).first())
-            if sizes.conflicts:
-                raise ValueError(f"{sizes.conflicts} keys have several different scored rows")
-            store.write_results(updates, alert.alert_name)
-            # Points no stored band covers are counted in the log, so an
-            # expired or missing model does not go unnoticed.
-            unscored = points.where(F.col("is_anomaly").isNull()).count()
-            counts.append(("INFO", alert.alert_name,
-                           {"query": alert.settings_json, "scored": int(sizes.rows or 0), "unscored": int(unscored)}))
-            return (alert.alert_name, alert.alert, "INFO", int(sizes.rows or 0), None)
+            points = alert_updates(alerts, store, together, models).transform(materialize)
+            keys = points.groupBy(*RESULT_KEY).agg(F.count("is_anomaly").alias("scored"), F.count(F.lit(1)).alias("all"))
+            sizes = {r.alert_name: r for r in keys.groupBy("alert_name").agg(
+                F.sum("scored").alias("scored"), F.sum(F.col("all") - F.col("scored")).alias("unscored"),
+                F.count_if(F.col("scored") > 1).alias("conflicts")).collect()}
+            conflicts = sum(r.conflicts for r in sizes.values())
+            if conflicts:
+                raise ValueError(f"{conflicts} keys have several scored rows")
+            store.write_results(points.where(F.col("is_anomaly").isNotNull()), *[a.alert_name for a in together])
+            return [(a.alert_name, a.alert, "INFO", sizes[a.alert_name].scored if a.alert_name in sizes else 0,
+                     sizes[a.alert_name].unscored if a.alert_name in sizes else 0, None) for a in together]
         except Exception as err:
-            msg = f"{type(err).__name__}: {err}"
+            if len(together) > 1:
+                return [outcome for alert in together for outcome in score([alert])]
+            alert, msg = together[0], f"{type(err).__name__}: {err}"
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
                             {"message": msg, "query": alert.settings_json}, at)
-            return (alert.alert_name, alert.alert, "ERROR", 0, msg)
-
-    # Alerts are independent plans; a few run at once.
-    with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
-        outcomes = list(pool.map(score, chosen))
+            return [(alert.alert_name, alert.alert, "ERROR", 0, 0, msg)]
+
+    # Alerts without a model fail alone; sources are independent plans, and a few run at once.
+    groups = [*by_source([a for a in chosen if a.alert_name in models]).values(),
+              *[[a] for a in chosen if a.alert_name not in models]]
+    with ThreadPoolExecutor(max_workers=PARALLEL_SOURCES) as pool:
+        outcomes = [outcome for part in pool.map(score, groups) for outcome in part]
+    # Points no stored band covers are counted in the log, so an
+    # expired or missing model does not go unnoticed.
+    settings = {a.alert_name: a.settings_json for a in chosen}
+    counts = [("INFO", name, {"query": settings[name], "scored": scored, "unscored": unscored})
+              for name, _, outcome, scored, unscored, _ in outcomes if outcome == "INFO"]
     rejected = [("ERROR", alert.alert_name or "", {"message": f"alert rejected: {reason}", "query": alert.settings_json})
                 for alert, reason in alerts.rejected]
     store.log_events(counts + rejected, UPDATE_OP, at)
     return spark.createDataFrame(
-        outcomes, "alert_name string, alert string, outcome string, points bigint, message string")
+        [(name, title, outcome, scored, msg) for name, title, outcome, scored, _, msg in outcomes],
+        "alert_name string, alert string, outcome string, points bigint, message string")
 
 
 def unscored_points(spark: SparkSession, base: str, store: Store) -> DataFrame:
     """Per runnable alert: current points and how many no stored band covers."""
     alerts = AlertSet(spark, base)
-    parts = []
-    for alert in alerts.runnable:
-        points = series.alert_series(alerts.catalog.source(alert.source_table), alert)
-        model_name, version = stored_model(store, alerts.runnable_frame().where(
-            F.col("alert_name") == alert.alert_name).limit(1))
-        if model_name is None:
-            counted = step_points(points).agg(F.count(F.lit(1)).alias("points")).withColumn(
-                "unscored", F.col("points"))
-        else:
-            bands = store.bands(model_name, version)
-            points = step_points(on_model_steps(points, store.models(model_name, version)))
-            scored = score_points(points, bands, alert.anomaly_threshold)
-            counted = scored.agg(F.count(F.lit(1)).alias("points"),
-                                 F.count(F.when(F.col("is_anomaly").isNull(), 1)).alias("unscored"))
-        parts.append(counted.select(F.lit(alert.alert_name).alias("alert_name"),
-                                    F.lit(alert.alert).alias("alert"),
-                                    F.lit(model_name).cast("string").alias("model_name"),
-                                    "points", "unscored"))
-    return reduce(DataFrame.unionByName, parts)
+    models = stored_models(store, alerts)
+    named = spark.createDataFrame([(a.alert_name, a.alert, models.get(a.alert_name, (None, None))[0]) for a in alerts.runnable],
+                                  "alert_name string, alert string, model_name string")
+    parts = [current_points(alerts, store, users, models).groupBy("alert_name")
+             .agg(F.count(F.lit(1)).alias("points"), F.count_if(F.col("is_anomaly").isNull()).alias("unscored"))
+             for users in by_source(alerts.runnable).values()]
+    empty = spark.createDataFrame([], "alert_name string, points bigint, unscored bigint")
+    return (named.join(reduce(DataFrame.unionByName, parts, empty), "alert_name", "left")
+            .fillna(0, ["points", "unscored"]))

@@ -5,9 +5,10 @@ prefix) and every write is an append of new files:
 
 * ``catalog`` is an event table - a model is (re)registered or dropped by
   appending a row; the current catalog is the latest event per model;
-* ``models`` and ``bands`` are partitioned by ``model_name`` and a write
-  ``version``; the catalog row names the version readers use, so a failed or
-  repeated training never exposes half-written bands;
+* ``models`` and ``bands`` are partitioned by a write ``version`` and, below
+  it, ``model_name``, as models are trained several at a time; the catalog row
+  names the version readers use, so a failed or repeated training never
+  exposes half-written bands;
 * ``results`` are partitioned by ``alert_name`` below each write; an upsert
   appends the changed rows of one or all alerts at once, and readers keep the
   newest row per key (merge on read);
@@ -127,9 +128,14 @@ class Store:
 
     def register_model(self, model_name: str, settings: str, series_count: int, horizon: int,
                        version: str, at: dt.datetime) -> None:
+        self.register_models([(model_name, settings, series_count, horizon)], version, at)
+
+    def register_models(self, models: list[tuple[str, str, int, int]], version: str, at: dt.datetime) -> None:
+        """Register several ``(model_name, settings, series_count, horizon)`` of one version in one write."""
         recorded = _now()
-        row = [(model_name, settings, at, int(series_count), int(horizon), version, False, recorded)]
-        self._append(self.spark.createDataFrame(row, CATALOG_SCHEMA), "catalog")
+        rows = [(name, settings, at, int(count), int(horizon), version, False, recorded)
+                for name, settings, count, horizon in models]
+        self._append(self.spark.createDataFrame(rows, CATALOG_SCHEMA), "catalog")
 
     def drop_models(self, names: DataFrame, at: dt.datetime) -> None:
         """Record drops for the listed model names (bands become unreachable)."""
@@ -141,13 +147,29 @@ class Store:
                      "catalog")
 
     # -- models and bands ------------------------------------------------
-    def write_fit(self, model_name: str, models: DataFrame, bands: DataFrame) -> str:
+    def write_fits(self, models: DataFrame, bands: DataFrame) -> str:
+        """Store models and bands, told apart by their ``model_name``, under a new version."""
         version = _tag("v")
-        parts = {"model_name": model_name, "version": version}
-        self._append(models, "models", parts)
-        self._append(bands, "bands", parts)
+        self._append(models, "models", {"version": version}, ("model_name",))
+        self._append(bands, "bands", {"version": version}, ("model_name",))
         return version
 
+    def fits_of_alerts(self, chosen: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+        """Models and bands with the ``alert_name`` that uses them, from each alert's model name and version."""
+        users: dict[str, list[str]] = {}
+        for alert_name, (model_name, version) in chosen.items():
+            users.setdefault(f"{version}/{model_name}", []).append(alert_name)
+        stored = F.concat_ws("/", "version", "model_name")
+        names = F.coalesce(F.lit(None).cast("array<string>"),
+                           *[F.when(stored == model, F.array(*map(F.lit, by))) for model, by in users.items()])
+
+        def read(table: str, schema: T.StructType) -> DataFrame:
+            rows = self._read(table, schema, ("model_name", "version")).where(stored.isin(list(users)))
+            return rows.withColumn("alert_name", F.explode(names)).drop("model_name", "version")
+
+        from vigil.operators.arima import BAND_SCHEMA, MODEL_SCHEMA
+        return read("models", MODEL_SCHEMA), read("bands", BAND_SCHEMA)
+
     def bands(self, model_name: str, version: str) -> DataFrame:
         from vigil.operators.arima import BAND_SCHEMA
         b = self._read("bands", BAND_SCHEMA, ("model_name", "version"))
@@ -159,8 +181,8 @@ class Store:
         return m.where((F.col("model_name") == model_name) & (F.col("version") == version))
 
     # -- results ---------------------------------------------------------
-    def results(self, alert_name: str | None = None) -> DataFrame:
-        """Current results of every alert, or of one: the latest written row
+    def results(self, *alert_names: str) -> DataFrame:
+        """Current results of every alert, or of the named ones: the latest written row
         of each (alert_name, date_col, group_cols).
 
         Upserts append only the rows they change; reading keeps the newest
@@ -170,24 +192,24 @@ class Store:
         data = T.StructType([f for f in RESULT_SCHEMA.fields if f.name != "alert_name"]
                             + [T.StructField("written_at", T.TimestampNTZType())])
         res = self._read("results", data, ("alert_name",))
-        if alert_name is not None:
-            res = res.where(F.col("alert_name") == alert_name)
+        if alert_names:
+            res = res.where(F.col("alert_name").isin(*alert_names))
         values = [c for c in RESULT_COLUMNS if c not in RESULT_KEY]
         latest = F.max(F.struct("written_at", *values)).alias("r")
         return (res.groupBy(*RESULT_KEY).agg(latest)
                 .select(*[F.col(c) if c in RESULT_KEY else F.col(f"r.{c}").alias(c)
                           for c in RESULT_COLUMNS]))
 
-    def write_results(self, rows: DataFrame, alert_name: str | None = None) -> None:
+    def write_results(self, rows: DataFrame, *alert_names: str) -> None:
         """Upsert ``rows``: those that differ from the current results are
         appended as the newest version of their keys.
 
-        ``alert_name``, if all rows are of one alert, spares reading the others' results.
+        ``alert_names``, if all rows are of these alerts, spares reading the others' results.
         """
         written = _now()
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA.fields])
         if path_exists(self.spark, self.path("results")):
-            current = self.results(alert_name)
+            current = self.results(*alert_names)
             rows = rows.join(current, [rows[c].eqNullSafe(current[c]) for c in RESULT_COLUMNS],
                              "left_anti")
         self._append(rows.withColumn("written_at", F.lit(written).cast("timestamp_ntz")), "results",

@@ -31,7 +31,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -350,7 +350,7 @@ def _time_of(start: pd.Timestamp, number: int, granularity: str) -> pd.Timestamp
     return start + pd.Timedelta(microseconds=MICROS[granularity] * number)
 
 
-def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions: int | None = None):
+def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Column, num_partitions: int | None = None):
     """Fit every series of a regular grid; return (model rows, band rows).
 
     ``grid`` is a ``numbered_grid``; each series' model keeps its start and
@@ -358,13 +358,12 @@ def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions
     are hash-partitioned on their key with an explicit partition count so
     the CPU-heavy fits spread over all cores.  Each series' result is one
     pandas frame of band rows (training points and ``horizon`` future
-    steps), then split into the model and band tables.
+    steps), then split into the model and band tables.  Series may differ in
+    granularity and horizon, if these are given as columns of ``grid``.
     """
-    g = granularity
-
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date_col")
-        key = pdf["group_cols"].iloc[0]
+        key, g, horizon = pdf["group_cols"].iloc[0], pdf["granularity"].iloc[0], int(pdf["ahead"].iloc[0])
         vals = pdf["metric"].to_numpy(dtype=float)
         try:
             m = fit_series(vals, g)
@@ -400,7 +399,7 @@ def fit_and_band(grid: DataFrame, granularity: str, horizon: int, num_partitions
 
     schema = T.StructType(BAND_SCHEMA.fields + [T.StructField("model", MODEL_SCHEMA)])
     parts = num_partitions or int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    result = (grid.repartition(parts, "group_cols")
+    result = (grid.withColumns({"granularity": F.lit(granularity), "ahead": F.lit(horizon)}).repartition(parts, "group_cols")
               .groupBy("group_cols").applyInPandas(per_series, schema))
     return result
 

@@ -19,7 +19,7 @@ All are DataFrame-to-DataFrame column arithmetic and equi-joins on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -101,16 +101,20 @@ def flag_filtered(scored: DataFrame, minimal_divergence: float | None) -> DataFr
                                                                  minimal_divergence))
 
 
-def explain(scored: DataFrame, alert) -> DataFrame:
-    """Alert identity, ``entity`` and the readable ``explanation``."""
-    entity = F.lit(None).cast("string")
+def entity(scored: DataFrame, alert) -> Column:
+    """The alert's entity of each row; NULL if the rows lack its column."""
     if alert.entity_column:
         try:
             scored.select(F.expr(alert.entity_column))
-            entity = F.expr(alert.entity_column).cast("string")
+            return F.expr(alert.entity_column).cast("string")
         except AnalysisException:
-            entity = F.lit(None).cast("string")
-    return (scored.withColumn("entity", entity)
+            pass
+    return F.lit(None).cast("string")
+
+
+def explain(scored: DataFrame, alert) -> DataFrame:
+    """Alert identity, ``entity`` and the readable ``explanation``."""
+    return (scored.withColumn("entity", entity(scored, alert))
             .withColumn("explanation", res_ops.explanation(alert.explanation_format,
                                                            alert.ml_columns))
             .withColumn("alert_name", F.lit(alert.alert_name))
@@ -125,3 +129,13 @@ def classify_points(scored: DataFrame, alert) -> DataFrame:
     out = with_divergence(out)
     out = flag_filtered(out, alert.minimal_divergence)
     return explain(out, alert)
+
+
+def classify_alerts(scored: DataFrame, alerts: list) -> DataFrame:
+    """``classify_points`` for the points of several alerts, told apart by ``alert_name``, in one pass."""
+    for alert in alerts:
+        # An alert whose own texts can't be analysed fails here, before any work.
+        classify_points(scored, alert)
+    of_each = F.coalesce(*[F.when(F.col("alert_name") == a.alert_name, entity(scored, a)) for a in alerts])
+    return res_ops.explain_results(res_ops.classify_results(scored.withColumn("_entity", of_each), alerts),
+                                   alerts).withColumn("entity", F.col("_entity")).drop("_entity")

@@ -46,15 +46,17 @@ def _canonical_columns(df: DataFrame, date: str, metric: str, groups: list[str],
 
 
 def rows_of_alerts(source: DataFrame, alerts: list, apply_population: bool = True,
-                   whole_history: bool = False, with_loads: bool = False) -> DataFrame:
+                   whole_history: bool = False, with_loads: bool = False, with_source: bool = False) -> DataFrame:
     """Canonical rows of all ``alerts`` of one source, with their ``alert_name`` and ``granularity``.
 
     The source is read once, and once more for its latest times (these columns
     only), however many alerts it has: each row is repeated for every alert
     that wants it.  ``whole_history`` leaves out the trailing windows.
     ``with_loads`` adds ``tracked``, whether the source has a ``loaded_at``, and
-    that time.
+    that time.  ``with_source`` adds the source's columns instead of the
+    ``granularity``; those named like a column of these rows are left out.
     """
+    rest = [F.col(f"`{c}`") for c in source.columns if c.lower() not in [*CANONICAL, "alert_name"]]
     loads = []
     if with_loads:
         tracked = "loaded_at" in source.columns
@@ -74,7 +76,15 @@ def rows_of_alerts(source: DataFrame, alerts: list, apply_population: bool = Tru
             keep = keep & (population >= F.lit(float(alert.min_population)))
         wanted.append(F.when(keep, F.struct(F.lit(alert.alert_name).alias("alert_name"), date, metric, keys, population,
                                             F.lit(alert.granularity).alias("granularity"), *loads)))
-    return source.select(F.explode(F.array_compact(F.array(*wanted))).alias("row")).select("row.*")
+    each = F.explode(F.array_compact(F.array(*wanted))).alias("_row")
+    if with_source:
+        return source.select(each, *rest).select(*[F.col(f"_row.{c}") for c in ["alert_name", *CANONICAL]], *rest)
+    return source.select(each).select("_row.*")
+
+
+def of_alert(alerts: list, value) -> Column:
+    """``value(alert)`` of each row's alert, by its ``alert_name``."""
+    return F.create_map(*[F.lit(x) for a in alerts for x in (a.alert_name, value(a))])[F.col("alert_name")]
 
 
 def trailing_window(series: DataFrame, days: int | None) -> DataFrame:

@@ -139,7 +139,7 @@ def _trained(spark, base, title=MODEL_ALERT):
     store = seeded_store(spark, base)
     alerts = AlertSet(spark, base)
     alert = alerts.by_title(title, REPORT_ALERTS.get(title))
-    version, _ = model_jobs.train_one(alerts, store, alert, REPORT_AS_OF)
+    version, _ = model_jobs.train_together(alerts, store, [alert], REPORT_AS_OF)
     return (alerts, alert, store.models(alert.model_name, version).drop("model_name", "version"),
             store.bands(alert.model_name, version).drop("model_name", "version"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from vigil.operators import grid, holidays, rescoring, series, upkeep
 from vigil.operators.results import merge_runs
-from vigil.sources.alerts import AlertSet
+from vigil.sources.alerts import AlertSet, by_source
 from vigil.sources.tables import read_table
 
 REPORT_AS_OF = "2024-07-01 00:00:00"
@@ -84,11 +84,8 @@ def all_alert_series(alerts: AlertSet, apply_population: bool = True, whole_hist
 
     Each source is scanned for all its alerts together.
     """
-    by_source: dict[str, list] = {}
-    for alert in alerts.runnable:
-        by_source.setdefault(alert.source_table.strip(), []).append(alert)
     parts = [series.rows_of_alerts(alerts.catalog.source(table), users, apply_population, whole_history, with_loads)
-             for table, users in by_source.items()]
+             for table, users in by_source(alerts.runnable).items()]
     schema = T.StructType(CANONICAL_SCHEMA.fields + (LOADS_SCHEMA.fields if with_loads else []))
     return reduce(DataFrame.unionByName, parts) if parts else alerts.spark.createDataFrame([], schema)
 

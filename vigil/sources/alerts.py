@@ -47,6 +47,14 @@ def rejection_reason(alert: Alert, duplicates: set, catalog: Catalog) -> str | N
     return None
 
 
+def by_source(alerts: list[Alert]) -> dict[str, list[Alert]]:
+    """Alerts grouped by the text of their source, which is then read once for all of them."""
+    groups: dict[str, list[Alert]] = {}
+    for alert in alerts:
+        groups.setdefault(alert.source_table.strip(), []).append(alert)
+    return groups
+
+
 class AlertSet:
     """The resolved config of a folder, split into runnable and rejected.
 

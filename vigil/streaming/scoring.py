@@ -1,28 +1,27 @@
 """Streaming scoring: score shop figures against stored forecasts as they load.
 
-For every runnable alert reading ``shop_daily``, a micro-batch of new rows
-tells which steps of which series have changed: days, or whole weeks or
-months.  All rows the table now holds for these steps are read again, so a
-point is the same however its rows were dealt to batches.  The points are
-joined to the alert's stored bands, classified and upserted into the results
-table.  Points outside the stored horizon stay unscored until the next
-training.  If an alert fails, the others are still scored, and the batch fails
-and comes again, so no point is lost.
+A micro-batch of new rows tells which steps of which series have changed, for
+every runnable alert that reads their table: days, or whole weeks or months.
+All rows the table now holds for these steps are read again, once for all
+alerts, so a point is the same however its rows were dealt to batches.  The
+points are joined to the alerts' stored bands, classified and upserted into the
+results table.  Points outside the stored horizon stay unscored until the next
+training.  If the alerts can't be scored together, each is scored alone; if one
+fails, the batch fails and comes again, so no point is lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.jobs.scoring import (PARALLEL_ALERTS, UPDATE_OP, classify_alert, on_model_steps,
-                                score_points, step_points, stored_models)
-from vigil.jobs.store import RESULT_COLUMNS, Store
+from vigil.jobs.scoring import SERIES, UPDATE_OP, on_model_steps, score_points, step_points, stored_models
+from vigil.jobs.store import RESULT_COLUMNS, RESULT_KEY, Store
 from vigil.operators import series
+from vigil.operators.scoring import classify_alerts
 from vigil.sources.alerts import AlertSet
 from vigil.session import materialize
 
@@ -37,31 +36,33 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
     alerts = AlertSet(spark, base)
     readers = [a for a in alerts.runnable if (a.source_table or "").strip() == source_name]
 
-    def score_alert(batch: DataFrame, batch_id: int, at: dt.datetime, alert, model) -> str | None:
+    def score(batch: DataFrame, batch_id: int, at: dt.datetime, together: list, stored: dict) -> list[str]:
+        """Score what a batch touches; returns the failures."""
+        names = [a.alert_name for a in together]
         try:
-            bands, models = store.bands(*model), store.models(*model)
+            fits, bands = store.fits_of_alerts({name: stored[name] for name in names})
 
-            def on_steps(rows: DataFrame) -> DataFrame:
-                points = series.canonicalize(rows, alert.date_column, alert.metric,
-                                             list(alert.grouping_columns or []), alert.population_col)
-                return on_model_steps(points, models)
+            def on_steps(rows: DataFrame, apply_population: bool) -> DataFrame:
+                points = series.rows_of_alerts(rows, together, apply_population, whole_history=True, with_source=True)
+                return on_model_steps(points, fits, SERIES)
 
-            touched = on_steps(batch).select("group_cols", "date_col").distinct()
-            current = series.population_filter(on_steps(alerts.catalog.source(source_name)),
-                                               alert.population_col, alert.min_population)
-            pts = step_points(current.join(touched, ["group_cols", "date_col"], "left_semi"))
-            scored = score_points(pts, bands, alert.anomaly_threshold)
-            rows = (classify_alert(scored.where(F.col("is_anomaly").isNotNull()), alert)
-                    .select(*RESULT_COLUMNS).distinct().transform(materialize))
-            if rows.groupBy("date_col", "group_cols").count().where("count > 1").limit(1).count():
-                raise ValueError("several different scored rows for one key")
-            store.write_results(rows, alert.alert_name)
-            return None
+            touched = on_steps(batch, False).select(*SERIES, "date_col").distinct()
+            current = on_steps(alerts.catalog.source(source_name), True)
+            points = step_points(current.join(touched, [*SERIES, "date_col"], "left_semi"), SERIES)
+            scored = score_points(points, bands, together).where(F.col("is_anomaly").isNotNull())
+            rows = classify_alerts(scored, together).select(*RESULT_COLUMNS).transform(materialize)
+            if rows.groupBy(*RESULT_KEY).count().where("count > 1").limit(1).count():
+                raise ValueError("several scored rows for one key")
+            store.write_results(rows, *names)
+            return []
         except Exception as err:
+            if len(together) > 1:
+                return [failure for alert in together for failure in score(batch, batch_id, at, [alert], stored)]
+            alert = together[0]
             store.log_event("ERROR", alert.alert_name, UPDATE_OP,
                             {"message": f"{type(err).__name__}: {err}",
                              "query": alert.settings_json, "batch": batch_id}, at)
-            return f"{alert.alert}: {err}"
+            return [f"{alert.alert}: {err}"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         at = dt.datetime.now(dt.UTC).replace(tzinfo=None)
@@ -69,10 +70,7 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
         # Looked up for each batch, so that a refit counts from the next one on.
         stored = stored_models(store, alerts)
         known = [a for a in readers if a.alert_name in stored]
-        # The alerts of one batch are independent plans over the same rows.
-        with ThreadPoolExecutor(max_workers=PARALLEL_ALERTS) as pool:
-            failed = [f for f in pool.map(
-                lambda a: score_alert(batch, batch_id, at, a, stored[a.alert_name]), known) if f]
+        failed = score(batch, batch_id, at, known, stored) if known else []
         if failed:
             # The stream stops here and takes this batch up again when it is restarted.
             raise RuntimeError(f"batch {batch_id} is not fully scored: {'; '.join(failed)}")
