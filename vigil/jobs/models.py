@@ -102,12 +102,13 @@ def train_together(alerts: AlertSet, store: Store, chosen: list, as_of) -> tuple
     train = rows.where(F.col("date_col") < F.lit(_ts(as_of)).cast("timestamp_ntz") - withheld).select(
         "date_col", "metric", series.of_alert(chosen, lambda a: a.granularity).alias("granularity"),
         F.concat_ws(":", series.of_alert(chosen, lambda a: a.model_name), "group_cols").alias("group_cols"))
-    on_grid = grid.numbered_grid(train, F.col("granularity"))
+    points = steps.step_means(train, "group_cols").transform(materialize)
+    on_grid = grid.fill_steps(points)
     calendar, effects = holiday_calendar(alerts), None
     if calendar is not None:
         # Holiday effects seen at least twice are removed before fitting and
         # added back to the bands, so a recurring holiday is not an anomaly.
-        effects = regional_effects(on_grid.where(~F.col("interpolated")), calendar, chosen)
+        effects = regional_effects(points, calendar, chosen)
     if effects is not None:
         effects = effects.transform(materialize)
         on_grid = holidays.remove_effects(on_grid, effects)
