@@ -2,7 +2,7 @@
 
 The configuration is a small table (one row per alert) that drives every
 job.  It is resolved with DataFrame expressions; jobs then collect the few
-resolved rows to the driver and build one lazy plan per alert.
+resolved rows to the driver and build one lazy plan per source.
 """
 
 from __future__ import annotations
