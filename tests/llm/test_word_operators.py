@@ -126,6 +126,25 @@ def test_similar_sets_share_an_index_entry():
         assert set(jaccard_join.index_entries(one, level(one))) & set(jaccard_join.index_entries(two, level(two)))
 
 
+def test_texts_that_only_share_a_passage_are_no_candidates(spark):
+    """A chain of texts, each with a passage of the one before, must not grow into one candidate group."""
+    rng = random.Random(8)
+    parts = [prose(rng, 60) for _ in range(41)]
+    texts = [f"{a} {b}" for a, b in zip(parts, parts[1:])]
+    near = texts[7].rsplit(" ", 3)[0]
+    docs = documents(spark, [*texts, near])
+    rows = jaccard_join.indexed(docs, jaccard_join.frequencies(docs)).cache()
+    shared = rows.selectExpr("explode(entries) entry").groupBy("entry").count().filter("count > 1").count()
+    assert shared > 40
+    name = {bytes(r["class"]): r["doc_id"] for r in rows.collect()}
+    links = jaccard_join.candidate_links(rows.filter("class is not null")).collect()
+    assert {frozenset((name[bytes(r.x)], name[bytes(r.y)])) for r in links} == {frozenset((7, 40))}
+
+
+def test_filter_grows_with_the_repeated_tokens():
+    assert [jaccard_join.filter_size(n) for n in (0, 10**7, 10**8, 10**9)] == [1 << 26, 1 << 26, 1 << 29, 1 << 29]
+
+
 def test_join_of_no_and_odd_rows(spark):
     assert jaccard_join.linked_documents(documents(spark, ["a"]).limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, "other words"), (None, None)], "doc_id long, text string")
