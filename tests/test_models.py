@@ -183,3 +183,13 @@ def test_points_are_scored_on_the_weeks_of_the_model(spark):
     key = ["group_cols", "date_col", "metric"]
     assert sorted(scored.select(key).collect()) == sorted(weeks.select(key).collect())
     assert scored.count() == 20
+
+
+def test_one_run_through_a_series_serves_bands_and_forecast():
+    days = np.arange(200)
+    series = 50 + 10 * (days % 7 == 0) + np.random.default_rng(4).normal(0, 2, len(days))
+    model = arima.fit_series(series, "DAILY")
+    run = arima._run_through(series, model)
+    for _ in range(2):
+        assert np.array_equal(arima.one_step(series, model, run), arima.one_step(series, model), equal_nan=True)
+        assert np.array_equal(arima.forecast(series, model, 30, run), arima.forecast(series, model, 30))

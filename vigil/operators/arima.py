@@ -27,6 +27,7 @@ fails the job.
 
 from __future__ import annotations
 
+import cmath
 import math
 
 import numpy as np
@@ -120,27 +121,35 @@ def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
 
 def _roots_ok(coefs: np.ndarray) -> bool:
     """True when 1 - c1 z - ... - ck z^k has all roots outside the unit circle."""
-    if len(coefs) == 0 or np.allclose(coefs, 0):
-        return True
-    roots = np.roots(np.r_[-coefs[::-1], 1.0])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+    if len(coefs) > 2:
+        return bool(np.all(np.abs(np.roots(np.r_[-coefs[::-1], 1.0])) > 1.0 + 1e-6))
+    # The inverse roots are those of z^2 - c1 z - c2.
+    c1, c2 = (*coefs.tolist(), 0.0, 0.0)[:2]
+    spread = cmath.sqrt(c1 * c1 + 4 * c2)
+    return max(abs(c1 + spread), abs(c1 - spread)) * (1.0 + 1e-6) < 2.0
 
 
-def fit_arma(w: np.ndarray, p: int, q: int, long_order: int):
-    """Hannan-Rissanen ARMA(p, q) with intercept; returns (c, phi, theta, sigma2, resid)."""
+def long_residuals(w: np.ndarray, m: int) -> np.ndarray | None:
+    """Residuals of an autoregression of order ``m``, or None for too few points."""
     n = len(w)
-    if q > 0:
-        m = long_order
-        if n - m < m + 5:
-            return None
-        X = np.column_stack([np.ones(n - m), _lagmat(w, m, m)])
-        beta, *_ = np.linalg.lstsq(X, w[m:], rcond=None)
-        e = np.zeros(n)
-        e[m:] = w[m:] - X @ beta
-        start = m + max(p, q)
-    else:
-        e = np.zeros(n)
-        start = p
+    if n - m < m + 5:
+        return None
+    X = np.column_stack([np.ones(n - m), _lagmat(w, m, m)])
+    beta, *_ = np.linalg.lstsq(X, w[m:], rcond=None)
+    e = np.zeros(n)
+    e[m:] = w[m:] - X @ beta
+    return e
+
+
+def fit_arma(w: np.ndarray, p: int, q: int, long_order: int, e: np.ndarray | None):
+    """Hannan-Rissanen ARMA(p, q) with intercept; returns (c, phi, theta, sigma2, resid).
+
+    ``e`` are the ``long_residuals`` of ``long_order``.
+    """
+    n = len(w)
+    if q > 0 and e is None:
+        return None
+    start = long_order + max(p, q) if q > 0 else p
     if n - start < p + q + 3:
         return None
     cols = [np.ones(n - start)]
@@ -162,32 +171,47 @@ def fit_arma(w: np.ndarray, p: int, q: int, long_order: int):
 
 
 def arma_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        pred = c
-        for i in range(1, p + 1):
-            if t - i >= 0:
-                pred += phi[i - 1] * w[t - i]
-        for j in range(1, q + 1):
-            if t - j >= 0:
-                pred += theta[j - 1] * e[t - j]
-        e[t] = w[t] - pred if t >= max(p, q) else w[t] - (c / max(1e-12, 1 - phi.sum()) if p else c)
-    return e
+    p, first = len(phi), max(len(phi), len(theta))
+    base = np.full(len(w) - first, float(c))
+    for i in range(1, p + 1):
+        base += phi[i - 1] * w[first - i:len(w) - i]
+    e = (w[:first] - (c / max(1e-12, 1 - phi.sum()) if p else c)).tolist()
+    # Each residual needs those before it; plain numbers are fastest here.
+    weights = [(-j, weight) for j, weight in enumerate(theta.tolist(), 1)]
+    for value, expected in zip(w[first:].tolist(), base.tolist()):
+        for back, weight in weights:
+            expected += weight * e[back]
+        e.append(value - expected)
+    return np.array(e)
 
 
 def psi_weights(phi: np.ndarray, theta: np.ndarray, d: int, s: int, h: int) -> np.ndarray:
     """MA(infinity) weights of the full model including differencing."""
     ar = np.r_[1.0, -phi]
     poly = np.convolve(ar, _difference_poly(d, s))
-    ma = np.r_[1.0, theta]
-    psi = np.zeros(h)
+    terms, psi = _terms(poly[1:]), [1.0, *theta.tolist()][:h]
+    psi += [0.0] * (h - len(psi))
     for j in range(h):
-        val = ma[j] if j < len(ma) else 0.0
-        for k in range(1, min(j, len(poly) - 1) + 1):
-            val -= poly[k] * psi[j - k]
-        psi[j] = val
-    return psi
+        for k, weight in terms:
+            if k <= j:
+                psi[j] -= weight * psi[j - k]
+    return np.array(psi)
+
+
+def _terms(weights: np.ndarray) -> list[tuple[int, float]]:
+    """The lags, from one on, that have a weight; most lags of a seasonal difference have none."""
+    return [(k, weight) for k, weight in enumerate(weights.tolist(), 1) if weight]
+
+
+def _weighted(terms: list[tuple[int, float]], values: list[float], t: int = 0) -> float:
+    """The weighted values before place ``t``, or the last ones.
+
+    Added one by one, as ``sum`` rounds otherwise: where a model fits exactly, the last bit decides on an anomaly.
+    """
+    total = 0.0
+    for k, weight in terms:
+        total += weight * values[t - k]
+    return total
 
 
 # ------------------------------------------------------------------ the model
@@ -229,9 +253,10 @@ def fit_series(values: np.ndarray, granularity: str):
     w = _difference(xs, d, 0)
     best = None
     long_order = max(3, min(int(round(math.log(max(len(w), 2)) * 2)), len(w) // 4))
+    e = long_residuals(w, long_order)
     for p in range(MAX_P + 1):
         for q in range(MAX_Q + 1):
-            res = fit_arma(w, p, q, long_order)
+            res = fit_arma(w, p, q, long_order, e)
             if res is None:
                 continue
             c, phi, theta, sigma2, resid = res
@@ -292,62 +317,64 @@ def _run_through(values: np.ndarray, m: dict):
     lag = len(past)
     mean_w = c / (1 - phi.sum()) if p and abs(1 - phi.sum()) > 1e-9 else c
     limit = CLIP_MADS * math.sqrt(m["sigma2"]) if m["sigma2"] > 0 else math.inf
-    y, at_place = _start(values, lag, s), np.zeros(s or 1, int)
-    w, e = np.full(p + len(y) - lag, mean_w), np.zeros(q + len(y) - lag)
-    predicted, in_a_row = np.full(len(y), np.nan), 0
+    terms, ar, ma = _terms(past), _terms(phi), _terms(theta)
+    y, values = _start(values, lag, s).tolist(), values.tolist()
+    at_place, places = [0] * (s or 1), s or 1
+    w, e = [float(mean_w)] * p, [0.0] * q
+    predicted, in_a_row = [math.nan] * lag, 0
     for t in range(lag, len(y)):
-        i = t - lag
-        base = past @ y[i:t][::-1]
-        expected = c + phi @ w[i:i + p][::-1] + theta @ e[i:i + q][::-1]
-        predicted[t] = expected + base
+        base = _weighted(terms, y, t)
+        expected = c + _weighted(ar, w) + _weighted(ma, e)
+        predicted.append(expected + base)
         miss = values[t] - predicted[t]
         in_a_row = in_a_row + 1 if abs(miss) > limit else 0
-        at_place[t % len(at_place)] = at_place[t % len(at_place)] + 1 if in_a_row else 0
+        at_place[t % places] = at_place[t % places] + 1 if in_a_row else 0
         if s and in_a_row <= NEW_LEVEL < at_place[t % s]:
             # The earlier ones were no outliers either; the cycle has changed.
             y[t - NEW_LEVEL * s:t:s] = values[t - NEW_LEVEL * s:t:s]
-            base = past @ y[i:t][::-1]
+            base = _weighted(terms, y, t)
             miss = y[t] - base - expected
         elif 0 < in_a_row <= NEW_LEVEL:
             y[t], miss = predicted[t], 0.0
-        w[p + i], e[q + i] = y[t] - base, max(-limit, min(limit, miss))
-    return predicted, y, w, e
+        w.append(y[t] - base)
+        e.append(max(-limit, min(limit, miss)))
+    return np.array(predicted), y, w, e
 
 
-def one_step(values: np.ndarray, m: dict) -> tuple[np.ndarray, np.ndarray]:
-    """In-sample one-step predictions and their stderr."""
+def one_step(values: np.ndarray, m: dict, run: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """In-sample one-step predictions and their stderr; ``run`` is what ``_run_through`` returned, if known."""
     if m["status"] == "constant":
         return np.full(len(values), m["level"]), np.zeros(len(values))
-    predicted = _run_through(values, m)[0]
+    predicted = (run or _run_through(values, m))[0]
     return predicted, np.where(np.isnan(predicted), np.nan, math.sqrt(m["sigma2"]))
 
 
-def forecast(values: np.ndarray, m: dict, h: int) -> tuple[np.ndarray, np.ndarray]:
-    """Point forecasts and standard errors for 1..h steps ahead."""
+def forecast(values: np.ndarray, m: dict, h: int, run: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Point forecasts and standard errors for 1..h steps ahead; ``run`` as in ``one_step``."""
     if h <= 0:
         return np.array([]), np.array([])
     if m["status"] == "constant":
         return np.full(h, m["level"]), np.zeros(h)
     d, s, phi, theta = m["d"], m["s"], m["phi"], m["theta"]
-    p, q = len(phi), len(theta)
-    past = -_difference_poly(d, s)[1:]
-    _, y, w, e = _run_through(values, m)
-    n, y, w, e = len(y), np.r_[y, np.zeros(h)], np.r_[w, np.zeros(h)], np.r_[e, np.zeros(h)]
-    for t in range(n, n + h):
-        i = t - len(past)
-        w[p + i] = m["c"] + phi @ w[i:i + p][::-1] + theta @ e[i:i + q][::-1]
-        y[t] = w[p + i] + past @ y[i:t][::-1]
+    terms, ar, ma = _terms(-_difference_poly(d, s)[1:]), _terms(phi), _terms(theta)
+    _, y, w, e = run or _run_through(values, m)
+    n, y, w, e = len(y), y[:], w[:], e[:]
+    for _ in range(h):
+        w.append(m["c"] + _weighted(ar, w) + _weighted(ma, e))
+        e.append(0.0)
+        y.append(w[-1] + _weighted(terms, y))
     psi = psi_weights(phi, theta, d, s, h)
-    return y[n:], np.sqrt(m["sigma2"] * np.cumsum(psi ** 2))
+    return np.array(y[n:]), np.sqrt(m["sigma2"] * np.cumsum(psi ** 2))
 
 
 # ---------------------------------------------------------------- Spark side
 
-def _time_of(start: pd.Timestamp, number: int, granularity: str) -> pd.Timestamp:
-    """When a step begins, counted from the series' start as in ``steps.step_start``."""
+def _times_after(start: pd.Timestamp, number: int, granularity: str, h: int) -> pd.DatetimeIndex:
+    """When the ``h`` steps after a step begin, counted from the series' start as in ``steps.step_start``."""
+    numbers = range(number + 1, number + 1 + h)
     if granularity in MONTHS:
-        return start + pd.DateOffset(months=MONTHS[granularity] * number)
-    return start + pd.Timedelta(microseconds=MICROS[granularity] * number)
+        return pd.DatetimeIndex([start + pd.DateOffset(months=MONTHS[granularity] * n) for n in numbers])
+    return start + pd.to_timedelta(np.array(numbers, np.int64) * MICROS[granularity], unit="us")
 
 
 def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Column, num_partitions: int | None = None):
@@ -369,7 +396,7 @@ def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Colu
             m = fit_series(vals, g)
         except Exception as err:  # a failing series gets a status, never fails the job
             m = {"status": f"error: {type(err).__name__}", "n": len(vals)}
-        rows = []
+        out = ()
         model_row = {"group_cols": key, "status": m["status"], "n_points": int(m.get("n", 0)),
                      "p": m.get("p"), "d": m.get("d"), "q": m.get("q"),
                      "seasonal_period": m.get("s"),
@@ -378,19 +405,18 @@ def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Colu
                      "intercept": m.get("c", m.get("level")), "sigma2": m.get("sigma2", 0.0 if m["status"] == "constant" else None),
                      "aicc": m.get("aicc"), "start": pdf["start"].iloc[0], "granularity": g}
         if m["status"] in ("ok", "constant"):
-            pred, se = one_step(vals, m)
-            for t, v, interp, e, s_ in zip(pdf["date_col"], vals, pdf["interpolated"], pred, se):
-                if interp or np.isnan(e):
-                    continue
-                rows.append((key, t, float(v), float(e), float(s_), True, 0))
-            fc, fse = forecast(vals, m, horizon)
-            start, last = pdf["start"].iloc[0], int(pdf["step"].iloc[-1])
-            for i in range(horizon):
-                t = _time_of(start, last + i + 1, g)
-                rows.append((key, t, None, float(fc[i]), float(fse[i]), False, i + 1))
-        out = pd.DataFrame(rows, columns=["group_cols", "date_col", "metric", "expected",
-                                          "stderr", "in_sample", "horizon"])
-        out["model"] = [model_row] + [None] * (len(out) - 1) if len(out) else []
+            run = _run_through(vals, m) if m["status"] == "ok" else None
+            pred, se = one_step(vals, m, run)
+            known = ~(pdf["interpolated"].to_numpy(dtype=bool) | np.isnan(se))
+            fc, fse = forecast(vals, m, horizon, run)
+            ahead = _times_after(pdf["start"].iloc[0], int(pdf["step"].iloc[-1]), g, horizon)
+            n = int(known.sum())
+            out = pd.DataFrame({
+                "group_cols": key, "date_col": pd.DatetimeIndex(pdf["date_col"][known]).append(ahead),
+                "metric": np.r_[vals[known], np.full(horizon, np.nan)], "expected": np.r_[pred[known], fc],
+                "stderr": np.r_[se[known], fse], "in_sample": np.arange(n + horizon) < n,
+                "horizon": np.r_[np.zeros(n, np.int64), np.arange(1, horizon + 1)]})
+            out["model"] = [model_row] + [None] * (len(out) - 1) if len(out) else []
         if not len(out):
             out = pd.DataFrame([{"group_cols": key, "date_col": None, "metric": None,
                                  "expected": None, "stderr": None, "in_sample": None,
