@@ -330,3 +330,13 @@ def test_pipeline_stages_return_documents(spark, data_root):
         assert result.columns == docs.columns and 0 < result.count()
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert corpus_pipeline.run(spark, folder).filter(F.size("token_ids") > 0).count() > 0
+
+
+def test_encoder_remembers_only_what_is_asked_for():
+    with open(queries.tokenizer_file(), "rb") as file:
+        definition = file.read()
+    ids, texts = bpe.TrieEncoder(definition, texts=False), bpe.TrieEncoder(definition)
+    for word in ids.split(["some words, und auch längere"])[0]:
+        texts.split([word])
+        decimal, decoded = texts.known[word]
+        assert ids.known[word] == np.array(decimal.split(","), np.int32).tobytes() and decoded == word.encode()

@@ -78,9 +78,13 @@ def _byte_of_char() -> dict[str, int]:
 
 
 class TrieEncoder:
-    """Encodes words with one vocabulary and remembers the words it has seen."""
+    """Encodes words with one vocabulary and remembers the words it has seen.
 
-    def __init__(self, definition: bytes):
+    It keeps their ids or, with ``texts``, the ids as text and the decoded bytes.
+    """
+
+    def __init__(self, definition: bytes, texts: bool = True):
+        self.texts = texts
         spec = json.loads(definition)
         vocabulary, byte_of = spec["model"]["vocab"], _byte_of_char()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -102,7 +106,7 @@ class TrieEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Drop remembered words: each has its ids as int32 bytes and as text, and its decoded bytes."""
+        """Drop remembered words: each has its ids as int32 bytes or, with ``texts``, as text beside its decoded bytes."""
         self.known = {}
         if len(self._stay_apart) > 2 * MEMORY_WORDS:
             self._stay_apart.clear()
@@ -115,8 +119,8 @@ class TrieEncoder:
         self.forget()
 
     def _remember(self, word: str, ids: list[int]) -> None:
-        self.known[word] = (array("i", ids).tobytes(), ",".join(map(str, ids)),
-                            b"".join(map(self.token_bytes.__getitem__, ids)))
+        self.known[word] = ((",".join(map(str, ids)), b"".join(map(self.token_bytes.__getitem__, ids)))
+                            if self.texts else array("i", ids).tobytes())
 
     def _merge(self, parts: list[int]) -> list[int]:
         """Apply merges, lowest rank and leftmost first, until none is left."""
@@ -214,8 +218,8 @@ class TrieEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> TrieEncoder:
-    return TrieEncoder(definition)
+def _encoder(definition: bytes, texts: bool = True) -> TrieEncoder:
+    return TrieEncoder(definition, texts)
 
 
 def _definition(df: DataFrame, tokenizer_path: str):
@@ -233,8 +237,8 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text",
 
     def run(batches):
         for batch in slices(batches, at):
-            encoder = _encoder(definition.value)
-            packed = [b"".join(encoder.known[word][0] for word in words)
+            encoder = _encoder(definition.value, False)
+            packed = [b"".join(map(encoder.known.__getitem__, words))
                       for words in encoder.split(batch.column(at).to_pylist())]
             offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype("<i4")
             values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]),
@@ -242,7 +246,7 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), values)],
                 names=[*batch.schema.names, ids])
-        _encoder(definition.value).release()
+        _encoder(definition.value, False).release()
 
     return kept.mapInArrow(run, with_fields(kept.schema, f"`{ids}` array<int>"))
 
@@ -280,7 +284,7 @@ def round_trip_digests(df: DataFrame, tokenizer_path: str, key: str = "doc_id",
             encoder = _encoder(definition.value)
             counts, ids, decoded = [], [], []
             for words in encoder.split(batch.column(1).to_pylist()):
-                _, decimal, back = zip(*map(encoder.known.__getitem__, words)) if words else ((),) * 3
+                decimal, back = zip(*map(encoder.known.__getitem__, words)) if words else ((),) * 2
                 decimal, back = ",".join(decimal), b"".join(back)
                 counts.append(decimal.count(",") + 1 if words else 0)
                 ids.append(hashlib.sha256(decimal.encode()).hexdigest())
