@@ -1,14 +1,16 @@
 """Alerts of one source are trained and scored together; one that fails doesn't stop the others."""
 
 import datetime as dt
+from dataclasses import fields
 
 from pyspark.sql import functions as F
 
 from vigil.jobs import models as model_jobs
 from vigil.jobs import scoring as scoring_jobs
 from vigil.jobs.store import Store
+from vigil.operators import series
 from vigil.session import fresh_folder
-from vigil.sources.config import ALERT_SCHEMA
+from vigil.sources.config import ALERT_SCHEMA, Alert
 
 
 def folder(spark, *alerts):
@@ -52,3 +54,18 @@ def test_only_the_alerts_that_fail_go_without_result(spark):
     counted = {r.alert: r for r in scoring_jobs.unscored_points(spark, base, store).collect()}
     assert counted["Good"].unscored == counted["Good"].points - found["Good"].n
     assert counted["Unknown steps"].unscored == counted["Unknown steps"].points == 120
+
+
+def alerts_on_text(*names):
+    common = {f.name: None for f in fields(Alert)}
+    return [Alert(**{**common, "alert_name": name, "ml_columns": ["sold"], "metric": "sold", "grouping_columns": ["zone"],
+                     "date_column": "day", "train_window_days": 30, "granularity": "DAILY"}) for name in names]
+
+
+def test_a_time_is_read_from_text_once_for_all_alerts(spark):
+    source = spark.createDataFrame([("north", "2024-01-05", 5.0)], "zone string, day string, sold double")
+    source = source.union(source).repartition(2)
+    rows = series.rows_of_alerts(source, alerts_on_text("a", "b", "c"), whole_history=True)
+    assert rows.count() == 6
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1

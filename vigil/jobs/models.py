@@ -2,7 +2,7 @@
 
 The models of all alerts of one source are trained together: the source is
 read once, windowed, filtered and cut for each alert, put on its grid and every
-series is fitted in parallel (``applyInPandas``).  The fits are written to the
+series is fitted in parallel (``applyInArrow``).  The fits are written to the
 store before the catalog rows and the INFO log entries, so a stop in between
 leaves the models unregistered and the next run trains them again.  If a
 training fails, its alerts are trained one by one, so that only those that fail

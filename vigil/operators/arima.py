@@ -1,9 +1,9 @@
 """Automatic seasonal ARIMA per series, fitted in parallel.
 
 Spark groups the training rows by series key and hands each series to a
-pandas function (``applyInPandas``); the series is small (one value per
-grid step of the training window) while the number of series is what grows
-with the data.  The fit per series uses numpy only:
+function as an Arrow table (``applyInArrow``); the series is small (one value
+per grid step of the training window) while the number of series is what grows
+with the data, so no data frame is built for each.  The fit per series uses numpy only:
 
 1. seasonal differencing at the cycle length when three full cycles exist;
 2. the number of ordinary differences d <= 2 chosen by the KPSS level test
@@ -28,10 +28,12 @@ fails the job.
 from __future__ import annotations
 
 import cmath
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,11 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("granularity", T.StringType()),
 ])
 
+_ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us"), "double": pa.float64(), "boolean": pa.bool_(),
+                "bigint": pa.int64(), "int": pa.int32(), "array<double>": pa.list_(pa.float64())}
+BAND_ARROW, MODEL_ARROW = (pa.schema([(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in schema.fields])
+                           for schema in (BAND_SCHEMA, MODEL_SCHEMA))
+
 
 # ---------------------------------------------------------------- statistics
 
@@ -175,7 +182,10 @@ def arma_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray)
     base = np.full(len(w) - first, float(c))
     for i in range(1, p + 1):
         base += phi[i - 1] * w[first - i:len(w) - i]
-    e = (w[:first] - (c / max(1e-12, 1 - phi.sum()) if p else c)).tolist()
+    before = w[:first] - (c / max(1e-12, 1 - phi.sum()) if p else c)
+    if not len(theta):
+        return np.r_[before, w[first:] - base]
+    e = before.tolist()
     # Each residual needs those before it; plain numbers are fastest here.
     weights = [(-j, weight) for j, weight in enumerate(theta.tolist(), 1)]
     for value, expected in zip(w[first:].tolist(), base.tolist()):
@@ -369,12 +379,13 @@ def forecast(values: np.ndarray, m: dict, h: int, run: tuple | None = None) -> t
 
 # ---------------------------------------------------------------- Spark side
 
-def _times_after(start: pd.Timestamp, number: int, granularity: str, h: int) -> pd.DatetimeIndex:
+def _times_after(start: dt.datetime, number: int, granularity: str, h: int) -> np.ndarray:
     """When the ``h`` steps after a step begin, counted from the series' start as in ``steps.step_start``."""
-    numbers = range(number + 1, number + 1 + h)
+    numbers = np.arange(number + 1, number + 1 + h)
     if granularity in MONTHS:
-        return pd.DatetimeIndex([start + pd.DateOffset(months=MONTHS[granularity] * n) for n in numbers])
-    return start + pd.to_timedelta(np.array(numbers, np.int64) * MICROS[granularity], unit="us")
+        return np.array([pd.Timestamp(start) + pd.DateOffset(months=MONTHS[granularity] * int(n)) for n in numbers],
+                        "datetime64[us]")
+    return np.datetime64(start, "us") + (numbers * MICROS[granularity]).astype("timedelta64[us]")
 
 
 def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Column, num_partitions: int | None = None):
@@ -384,49 +395,49 @@ def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Colu
     granularity, so that later points find their steps.  Series
     are hash-partitioned on their key with an explicit partition count so
     the CPU-heavy fits spread over all cores.  Each series' result is one
-    pandas frame of band rows (training points and ``horizon`` future
+    Arrow table of band rows (training points and ``horizon`` future
     steps), then split into the model and band tables.  Series may differ in
     granularity and horizon, if these are given as columns of ``grid``.
     """
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date_col")
-        key, g, horizon = pdf["group_cols"].iloc[0], pdf["granularity"].iloc[0], int(pdf["ahead"].iloc[0])
-        vals = pdf["metric"].to_numpy(dtype=float)
+    def per_series(series: pa.Table) -> pa.Table:
+        column = {name: series[name].to_numpy() for name in ("date_col", "metric", "interpolated", "step")}
+        order = np.argsort(column["date_col"], kind="stable")
+        times, vals = column["date_col"][order].astype("datetime64[us]"), column["metric"][order].astype(float)
+        key, g, start, horizon = (series[name][0].as_py() for name in ("group_cols", "granularity", "start", "ahead"))
         try:
             m = fit_series(vals, g)
         except Exception as err:  # a failing series gets a status, never fails the job
             m = {"status": f"error: {type(err).__name__}", "n": len(vals)}
-        out = ()
         model_row = {"group_cols": key, "status": m["status"], "n_points": int(m.get("n", 0)),
                      "p": m.get("p"), "d": m.get("d"), "q": m.get("q"),
                      "seasonal_period": m.get("s"),
                      "ar": [float(v) for v in m.get("phi", [])] if "phi" in m else None,
                      "ma": [float(v) for v in m.get("theta", [])] if "theta" in m else None,
                      "intercept": m.get("c", m.get("level")), "sigma2": m.get("sigma2", 0.0 if m["status"] == "constant" else None),
-                     "aicc": m.get("aicc"), "start": pdf["start"].iloc[0], "granularity": g}
+                     "aicc": m.get("aicc"), "start": start, "granularity": g}
+        rows = [[None]] * (len(BAND_ARROW) - 1)
         if m["status"] in ("ok", "constant"):
             run = _run_through(vals, m) if m["status"] == "ok" else None
             pred, se = one_step(vals, m, run)
-            known = ~(pdf["interpolated"].to_numpy(dtype=bool) | np.isnan(se))
+            known = ~(column["interpolated"][order].astype(bool) | np.isnan(se))
             fc, fse = forecast(vals, m, horizon, run)
-            ahead = _times_after(pdf["start"].iloc[0], int(pdf["step"].iloc[-1]), g, horizon)
+            ahead = _times_after(start, int(column["step"][order[-1]]), g, horizon)
             n = int(known.sum())
-            out = pd.DataFrame({
-                "group_cols": key, "date_col": pd.DatetimeIndex(pdf["date_col"][known]).append(ahead),
-                "metric": np.r_[vals[known], np.full(horizon, np.nan)], "expected": np.r_[pred[known], fc],
-                "stderr": np.r_[se[known], fse], "in_sample": np.arange(n + horizon) < n,
-                "horizon": np.r_[np.zeros(n, np.int64), np.arange(1, horizon + 1)]})
-            out["model"] = [model_row] + [None] * (len(out) - 1) if len(out) else []
-        if not len(out):
-            out = pd.DataFrame([{"group_cols": key, "date_col": None, "metric": None,
-                                 "expected": None, "stderr": None, "in_sample": None,
-                                 "horizon": None, "model": model_row}])
-        return out
+            if n + horizon:
+                rows = [np.r_[times[known], ahead], np.r_[vals[known], np.full(horizon, np.nan)], np.r_[pred[known], fc],
+                        np.r_[se[known], fse], np.arange(n + horizon) < n,
+                        np.r_[np.zeros(n, np.int64), np.arange(1, horizon + 1)]]
+        size = len(rows[0])
+        columns = [[key] * size, *rows, [model_row] + [None] * (size - 1)]
+        # NaN, such as the metric of a step to come, is stored as NULL.
+        return pa.table([pa.array(values, field.type, from_pandas=True)
+                         for values, field in zip(columns, [*BAND_ARROW, pa.field("model", pa.struct(MODEL_ARROW))])],
+                        [*BAND_ARROW.names, "model"])
 
     schema = T.StructType(BAND_SCHEMA.fields + [T.StructField("model", MODEL_SCHEMA)])
     parts = num_partitions or int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     result = (grid.withColumns({"granularity": F.lit(granularity), "ahead": F.lit(horizon)}).repartition(parts, "group_cols")
-              .groupBy("group_cols").applyInPandas(per_series, schema))
+              .groupBy("group_cols").applyInArrow(per_series, schema))
     return result
 
 
