@@ -69,3 +69,11 @@ def test_a_time_is_read_from_text_once_for_all_alerts(spark):
     assert rows.count() == 6
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 1
+
+
+def test_spans_leave_out_rows_before_they_are_repeated(spark):
+    source = spark.createDataFrame([("north", f"2024-01-{day:02d}", 5.0) for day in range(1, 11)],
+                                   "zone string, day string, sold double")
+    spans = {"a": (dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 5)), "b": (dt.datetime(2024, 1, 10), dt.datetime(2024, 1, 11))}
+    rows = series.rows_of_alerts(source, alerts_on_text("a", "b", "c"), whole_history=True, spans=spans)
+    assert sorted((r.alert_name, r.date_col.day) for r in rows.collect()) == [("a", 3), ("a", 4), ("b", 10)]

@@ -2,8 +2,10 @@
 
 A micro-batch of new rows tells which steps of which series have changed, for
 every runnable alert that reads their table: days, or whole weeks or months.
-All rows the table now holds for these steps are read again, once for all
-alerts, so a point is the same however its rows were dealt to batches.  The
+Of these steps, those that a stored band covers are scored.  All rows the table
+now holds for them are read again, once for all alerts, so a point is the same
+however its rows were dealt to batches; rows outside the alert's first and last
+such step are left out before they are repeated for each alert.  The
 points are joined to the alerts' stored bands, classified and upserted into the
 results table.  Points outside the stored horizon stay unscored until the next
 training.  If the alerts can't be scored together, each is scored alone; if one
@@ -20,12 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.jobs.scoring import SERIES, UPDATE_OP, on_model_steps, score_points, step_points, stored_models
 from vigil.jobs.store import RESULT_COLUMNS, RESULT_KEY, Store
-from vigil.operators import series
+from vigil.operators import series, steps
 from vigil.operators.scoring import classify_alerts
 from vigil.sources.alerts import AlertSet
 from vigil.session import materialize
 
 
+def step_spans(touched: DataFrame, fits: DataFrame) -> dict[str, tuple[dt.datetime, dt.datetime]]:
+    """Per alert, when the first of the ``touched`` steps of its series begins and the last one ends."""
+    start, granularity = F.col("start"), F.col("granularity")
+    number = steps.step_number(F.col("date_col"), start, granularity)
+    ends = touched.join(fits.select(*SERIES, "start", "granularity"), [*SERIES]).groupBy("alert_name").agg(
+        F.min("date_col").alias("first"), F.max(steps.step_start(start, number + 1, granularity)).alias("after"))
+    return {r.alert_name: (r.first, r.after) for r in ends.collect()}
+
+
 def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream: DataFrame,
                      checkpoint: str, source_name: str = "shop_daily",
                      available_now: bool = True) -> StreamingQuery:
@@ -42,12 +53,14 @@ def score_new_points(spark: SparkSession, base: str, store: Store, loads_stream:
         try:
             fits, bands = store.fits_of_alerts({name: stored[name] for name in names})
 
-            def on_steps(rows: DataFrame, apply_population: bool) -> DataFrame:
-                points = series.rows_of_alerts(rows, together, apply_population, whole_history=True, with_source=True)
+            def on_steps(rows: DataFrame, apply_population: bool, spans: dict | None = None) -> DataFrame:
+                points = series.rows_of_alerts(rows, together, apply_population, whole_history=True, with_source=True,
+                                               spans=spans)
                 return on_model_steps(points, fits, SERIES)
 
-            touched = on_steps(batch, False).select(*SERIES, "date_col").distinct()
-            current = on_steps(alerts.catalog.source(source_name), True)
+            touched = (on_steps(batch, False).select(*SERIES, "date_col").distinct()
+                       .join(bands, [*SERIES, "date_col"], "left_semi").transform(materialize))
+            current = on_steps(alerts.catalog.source(source_name), True, step_spans(touched, fits))
             points = step_points(current.join(touched, [*SERIES, "date_col"], "left_semi"), SERIES)
             scored = score_points(points, bands, together).where(F.col("is_anomaly").isNotNull())
             rows = classify_alerts(scored, together).select(*RESULT_COLUMNS).transform(materialize)
