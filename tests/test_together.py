@@ -77,3 +77,10 @@ def test_spans_leave_out_rows_before_they_are_repeated(spark):
     spans = {"a": (dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 5)), "b": (dt.datetime(2024, 1, 10), dt.datetime(2024, 1, 11))}
     rows = series.rows_of_alerts(source, alerts_on_text("a", "b", "c"), whole_history=True, spans=spans)
     assert sorted((r.alert_name, r.date_col.day) for r in rows.collect()) == [("a", 3), ("a", 4), ("b", 10)]
+
+
+def test_rows_are_repeated_by_the_numbers_of_their_alerts(spark):
+    source = spark.createDataFrame([("north", "2024-01-05", 5.0), ("south", None, 6.0)], "zone string, day string, sold double")
+    rows = series.rows_of_alerts(source.repartition(2), alerts_on_text("a", "b", "c"))
+    assert sorted((r.alert_name, r.group_cols, r.metric) for r in rows.collect()) == [(name, "north", 5.0) for name in "abc"]
+    assert "Generate explode([0,1,2])" in rows._jdf.queryExecution().optimizedPlan().toString()

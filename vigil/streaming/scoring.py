@@ -5,7 +5,7 @@ every runnable alert that reads their table: days, or whole weeks or months.
 Of these steps, those that a stored band covers are scored.  All rows the table
 now holds for them are read again, once for all alerts, so a point is the same
 however its rows were dealt to batches; rows outside the alert's first and last
-such step are left out before they are repeated for each alert.  The
+such step are left out before they are put on steps.  The
 points are joined to the alerts' stored bands, classified and upserted into the
 results table.  Points outside the stored horizon stay unscored until the next
 training.  If the alerts can't be scored together, each is scored alone; if one
