@@ -199,3 +199,12 @@ def test_every_source_is_scanned_once_for_all_its_alerts(spark, sf001):
     sources = Counter(a.source_table for a in alerts.runnable)
     # One scan for the rows and one for the latest times.
     assert plan.count("Relation [") == 2 * len(sources) < len(alerts.runnable)
+
+
+def test_gaps_are_filled_without_reading_all_later_steps_for_each(spark):
+    rows = [("a", dt.datetime(2024, 1, day), float(day * day)) for day in (1, 2, 5, 6)]
+    train = spark.createDataFrame(rows, "group_cols string, date_col timestamp_ntz, metric double")
+    filled = grid.regularize(train)
+    assert [(r.metric, r.interpolated) for r in filled.orderBy("date_col").collect()] == [
+        (1.0, False), (4.0, False), (11.0, True), (18.0, True), (25.0, False), (36.0, False)]
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().optimizedPlan().toString().lower()
