@@ -89,6 +89,41 @@ def test_grouped_fit_keeps_other_series(spark):
     assert scored.count() > 100
 
 
+def test_many_series_share_a_batch_and_one_may_go_on_in_the_next(spark):
+    start = dt.datetime(2024, 1, 1)
+    values = {f"s{k}": ar1(20 + 3 * k, 0.5, seed=k) + 20 for k in range(5)} | {"few": np.array([1.0, 2.0])}
+    rows = [(key, start + dt.timedelta(days=i), float(v), False, start, i) for key, of in values.items() for i, v in enumerate(of)]
+    g = spark.createDataFrame(rows, "group_cols string, date_col timestamp_ntz, metric double, interpolated boolean, "
+                                    "start timestamp_ntz, step long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    fitted = arima.fit_and_band(g, "DAILY", 3, num_partitions=1)
+    assert "MapInArrow" in fitted._jdf.queryExecution().optimizedPlan().toString()
+    try:
+        spark.conf.set(size, "7")
+        models, bands = (part.collect() for part in arima.split_fit(fitted))
+    finally:
+        spark.conf.set(size, usual)
+    assert {m.group_cols: m.n_points for m in models} == {key: len(of) for key, of in values.items()}
+    for key, of in values.items():
+        own = sorted((b.date_col, b.expected) for b in bands if b.group_cols == key and not b.in_sample)
+        if key == "few":
+            assert not own
+        else:
+            ahead, _ = arima.forecast(of, arima.fit_series(of, "DAILY"), 3)
+            assert own == [(start + dt.timedelta(days=len(of) + i), pytest.approx(v)) for i, v in enumerate(ahead)]
+
+
+def test_gaps_are_filled_without_a_join(spark):
+    start = dt.datetime(2024, 1, 1)
+    points = spark.createDataFrame([("s", "DAILY", start, step, value) for step, value in ((0, 1.0), (3, 7.0), (4, 5.0))],
+                                   "group_cols string, granularity string, start timestamp_ntz, step long, metric double")
+    filled = grid.fill_steps(points)
+    assert [(r.step, r.metric, r.interpolated) for r in filled.orderBy("step").collect()] == [
+        (0, 1.0, False), (1, 3.0, True), (2, 5.0, True), (3, 7.0, False), (4, 5.0, False)]
+    assert "Join" not in filled._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recurring_holiday_is_not_an_anomaly_with_the_calendar(spark):
     # Three years of a daily series with a lift on one fixed-date holiday.
     start = dt.date(2021, 1, 1)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from vigil.jobs.store import Store
 from vigil.operators import arima, grid, holidays, series, steps, upkeep
-from vigil.session import materialize, shared_root
+from vigil.session import materialize, shared_root, stored
 from vigil.sources.alerts import AlertSet, by_source
 from vigil.sources.tables import read_table, table_exists
 
@@ -102,20 +102,21 @@ def train_together(alerts: AlertSet, store: Store, chosen: list, as_of) -> tuple
     train = rows.where(F.col("date_col") < F.lit(_ts(as_of)).cast("timestamp_ntz") - withheld).select(
         "date_col", "metric", series.of_alert(chosen, lambda a: a.granularity).alias("granularity"),
         F.concat_ws(":", series.of_alert(chosen, lambda a: a.model_name), "group_cols").alias("group_cols"))
-    points = steps.step_means(train, "group_cols").transform(materialize)
-    on_grid = grid.fill_steps(points)
+    points = steps.step_means(train, "group_cols").transform(stored, "points")
+    # Dealt by series into all partitions, which Spark doesn't merge: points are small, but their fits take long.
+    parts = int(alerts.spark.conf.get("spark.sql.shuffle.partitions"))
+    on_grid = grid.fill_steps(points.repartition(parts, "group_cols"))
     calendar, effects = holiday_calendar(alerts), None
     if calendar is not None:
         # Holiday effects seen at least twice are removed before fitting and
         # added back to the bands, so a recurring holiday is not an anomaly.
         effects = regional_effects(points, calendar, chosen)
     if effects is not None:
-        effects = effects.transform(materialize)
+        effects = effects.transform(stored, "effects")
         on_grid = holidays.remove_effects(on_grid, effects)
     horizon = F.coalesce(*[F.when(_model() == a.model_name, horizon_steps(a)) for a in chosen])
-    # Persist once in the shared checkpoint folder so the fit runs once for
-    # both tables and a lost executor recomputes from the checkpoint.
-    fitted = arima.fit_and_band(on_grid, F.col("granularity"), horizon).transform(materialize)
+    # Stored once in the shared folder, so the fit runs once for both tables.
+    fitted = arima.fit_and_band(on_grid, F.col("granularity"), horizon).transform(stored, "fits")
     models, bands = arima.split_fit(fitted)
     if effects is not None:
         bands = holidays.restore_effects(bands, effects)

@@ -26,7 +26,7 @@ from vigil.functions.stats import band_columns, band_z
 from vigil.jobs.store import RESULT_COLUMNS, RESULT_KEY, Store
 from vigil.operators import series, steps
 from vigil.operators import scoring as scoring_ops
-from vigil.session import materialize, shared_root
+from vigil.session import shared_root, stored
 from vigil.sources.alerts import AlertSet, by_source
 from vigil.sources.config import parse_settings, settings_match
 
@@ -130,7 +130,7 @@ def update_anomalies(spark: SparkSession, base: str, store: Store, run_at,
     def score(together: list) -> list[tuple]:
         """Per alert: name, title, outcome, scored and unscored points, message."""
         try:
-            points = alert_updates(alerts, store, together, models).transform(materialize)
+            points = alert_updates(alerts, store, together, models).transform(stored, "scored")
             keys = points.groupBy(*RESULT_KEY).agg(F.count("is_anomaly").alias("scored"), F.count(F.lit(1)).alias("all"))
             sizes = {r.alert_name: r for r in keys.groupBy("alert_name").agg(
                 F.sum("scored").alias("scored"), F.sum(F.col("all") - F.col("scored")).alias("unscored"),

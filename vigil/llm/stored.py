@@ -1,18 +1,5 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
-from __future__ import annotations
+from vigil.session import stored
 
-from pyspark.sql import DataFrame
-
-from vigil.session import fresh_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it from there.
-
-    Several steps can then use the rows without computing them again, also
-    after an executor is lost.
-    """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -1,9 +1,9 @@
 """Automatic seasonal ARIMA per series, fitted in parallel.
 
-Spark groups the training rows by series key and hands each series to a
-function as an Arrow table (``applyInArrow``); the series is small (one value
-per grid step of the training window) while the number of series is what grows
-with the data, so no data frame is built for each.  The fit per series uses numpy only:
+Spark sorts the training rows by series key and hands them to a function in
+Arrow batches (``mapInArrow``); a series is small (one value per grid step of the
+training window) while the number of series is what grows with the data, so many
+series share a batch, coming and going.  The fit per series uses numpy only:
 
 1. seasonal differencing at the cycle length when three full cycles exist;
 2. the number of ordinary differences d <= 2 chosen by the KPSS level test
@@ -30,6 +30,7 @@ from __future__ import annotations
 import cmath
 import datetime as dt
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,8 @@ LEAST_POINTS = 3
 CLIP_MADS = 5.0
 # Outliers in a row, or at one place of the cycle, after which the series counts as moved.
 NEW_LEVEL = 3
+# Bands are handed to Spark in batches of about so many rows.
+BATCH_ROWS = 10_000
 
 BAND_SCHEMA = T.StructType([
     T.StructField("group_cols", T.StringType()),
@@ -388,57 +391,98 @@ def _times_after(start: dt.datetime, number: int, granularity: str, h: int) -> n
     return np.datetime64(start, "us") + (numbers * MICROS[granularity]).astype("timedelta64[us]")
 
 
+def _each_series(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The columns of one series after another, from batches sorted by series; a series may go on in the next batch."""
+    def joined(parts: list[pa.RecordBatch]) -> dict:
+        columns = {name: np.concatenate([part[name].to_numpy(zero_copy_only=False) for part in parts])
+                   for name in ("date_col", "metric", "interpolated", "step")}
+        return columns | {name: parts[0][name][0].as_py() for name in ("group_cols", "granularity", "start", "ahead")}
+
+    parts: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch["group_cols"].dictionary_encode("encode").indices.to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)] if len(keys) else []
+        for first, after in zip(cuts, cuts[1:]):
+            part = batch.slice(first, after - first)
+            if parts and parts[0]["group_cols"][0].as_py() != part["group_cols"][0].as_py():
+                yield joined(parts)
+                parts = []
+            parts.append(part)
+    if parts:
+        yield joined(parts)
+
+
+def _fit_one(series: dict) -> tuple[dict, list[np.ndarray] | None]:
+    """The model row of a series, and its bands as the columns of ``BAND_SCHEMA`` after the key, if it has any."""
+    times, vals = series["date_col"].astype("datetime64[us]"), series["metric"].astype(float)
+    g, start, horizon = series["granularity"], series["start"], series["ahead"]
+    try:
+        m = fit_series(vals, g)
+    except Exception as err:  # a failing series gets a status, never fails the job
+        m = {"status": f"error: {type(err).__name__}", "n": len(vals)}
+    model_row = {"group_cols": series["group_cols"], "status": m["status"], "n_points": int(m.get("n", 0)),
+                 "p": m.get("p"), "d": m.get("d"), "q": m.get("q"),
+                 "seasonal_period": m.get("s"),
+                 "ar": [float(v) for v in m.get("phi", [])] if "phi" in m else None,
+                 "ma": [float(v) for v in m.get("theta", [])] if "theta" in m else None,
+                 "intercept": m.get("c", m.get("level")), "sigma2": m.get("sigma2", 0.0 if m["status"] == "constant" else None),
+                 "aicc": m.get("aicc"), "start": start, "granularity": g}
+    if m["status"] not in ("ok", "constant"):
+        return model_row, None
+    run = _run_through(vals, m) if m["status"] == "ok" else None
+    pred, se = one_step(vals, m, run)
+    known = ~(series["interpolated"].astype(bool) | np.isnan(se))
+    fc, fse = forecast(vals, m, horizon, run)
+    ahead = _times_after(start, int(series["step"][-1]), g, horizon)
+    n = int(known.sum())
+    if not n + horizon:
+        return model_row, None
+    return model_row, [np.concatenate(pair) for pair in (
+        (times[known], ahead), (vals[known], np.full(horizon, np.nan)), (pred[known], fc), (se[known], fse),
+        (np.ones(n, bool), np.zeros(horizon, bool)), (np.zeros(n, np.int64), np.arange(1, horizon + 1)))]
+
+
+def _fitted_batch(fits: list[tuple[dict, list[np.ndarray] | None]]) -> pa.RecordBatch:
+    """The band rows of several series; the first row of each also has its model."""
+    none = [np.array(["NaT"], "datetime64[us]"), *[np.array([np.nan])] * 3, np.array([False]), np.array([0])]
+    sizes = np.array([len(bands[0]) if bands else 1 for _, bands in fits])
+    owner = np.repeat(np.arange(len(fits)), sizes)
+    empty = np.array([bands is None for _, bands in fits])[owner]
+    # NaN, such as the metric of a step to come, is stored as NULL.
+    columns = [pa.array(np.concatenate([(bands or none)[i] for _, bands in fits]), field.type, mask=empty, from_pandas=True)
+               for i, field in enumerate(list(BAND_ARROW)[1:])]
+    keys = pa.array([model["group_cols"] for model, _ in fits], pa.string()).take(pa.array(owner))
+    models = pa.array([model for model, _ in fits], pa.struct(MODEL_ARROW)).take(
+        pa.array(owner, mask=np.diff(owner, prepend=-1) == 0))
+    return pa.RecordBatch.from_arrays([keys, *columns, models], [*BAND_ARROW.names, "model"])
+
+
 def fit_and_band(grid: DataFrame, granularity: str | Column, horizon: int | Column, num_partitions: int | None = None):
     """Fit every series of a regular grid; return (model rows, band rows).
 
     ``grid`` is a ``numbered_grid``; each series' model keeps its start and
     granularity, so that later points find their steps.  Series
     are hash-partitioned on their key with an explicit partition count so
-    the CPU-heavy fits spread over all cores.  Each series' result is one
-    Arrow table of band rows (training points and ``horizon`` future
-    steps), then split into the model and band tables.  Series may differ in
+    the CPU-heavy fits spread over all cores.  Each series' result is its
+    band rows (training points and ``horizon`` future steps), then split
+    into the model and band tables.  Series may differ in
     granularity and horizon, if these are given as columns of ``grid``.
     """
-    def per_series(series: pa.Table) -> pa.Table:
-        column = {name: series[name].to_numpy() for name in ("date_col", "metric", "interpolated", "step")}
-        order = np.argsort(column["date_col"], kind="stable")
-        times, vals = column["date_col"][order].astype("datetime64[us]"), column["metric"][order].astype(float)
-        key, g, start, horizon = (series[name][0].as_py() for name in ("group_cols", "granularity", "start", "ahead"))
-        try:
-            m = fit_series(vals, g)
-        except Exception as err:  # a failing series gets a status, never fails the job
-            m = {"status": f"error: {type(err).__name__}", "n": len(vals)}
-        model_row = {"group_cols": key, "status": m["status"], "n_points": int(m.get("n", 0)),
-                     "p": m.get("p"), "d": m.get("d"), "q": m.get("q"),
-                     "seasonal_period": m.get("s"),
-                     "ar": [float(v) for v in m.get("phi", [])] if "phi" in m else None,
-                     "ma": [float(v) for v in m.get("theta", [])] if "theta" in m else None,
-                     "intercept": m.get("c", m.get("level")), "sigma2": m.get("sigma2", 0.0 if m["status"] == "constant" else None),
-                     "aicc": m.get("aicc"), "start": start, "granularity": g}
-        rows = [[None]] * (len(BAND_ARROW) - 1)
-        if m["status"] in ("ok", "constant"):
-            run = _run_through(vals, m) if m["status"] == "ok" else None
-            pred, se = one_step(vals, m, run)
-            known = ~(column["interpolated"][order].astype(bool) | np.isnan(se))
-            fc, fse = forecast(vals, m, horizon, run)
-            ahead = _times_after(start, int(column["step"][order[-1]]), g, horizon)
-            n = int(known.sum())
-            if n + horizon:
-                rows = [np.r_[times[known], ahead], np.r_[vals[known], np.full(horizon, np.nan)], np.r_[pred[known], fc],
-                        np.r_[se[known], fse], np.arange(n + horizon) < n,
-                        np.r_[np.zeros(n, np.int64), np.arange(1, horizon + 1)]]
-        size = len(rows[0])
-        columns = [[key] * size, *rows, [model_row] + [None] * (size - 1)]
-        # NaN, such as the metric of a step to come, is stored as NULL.
-        return pa.table([pa.array(values, field.type, from_pandas=True)
-                         for values, field in zip(columns, [*BAND_ARROW, pa.field("model", pa.struct(MODEL_ARROW))])],
-                        [*BAND_ARROW.names, "model"])
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits, size = [], 0
+        for series in _each_series(batches):
+            fits.append(_fit_one(series))
+            size += len(fits[-1][1][0]) if fits[-1][1] else 1
+            if size >= BATCH_ROWS:
+                yield _fitted_batch(fits)
+                fits, size = [], 0
+        if fits:
+            yield _fitted_batch(fits)
 
     schema = T.StructType(BAND_SCHEMA.fields + [T.StructField("model", MODEL_SCHEMA)])
     parts = num_partitions or int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    result = (grid.withColumns({"granularity": F.lit(granularity), "ahead": F.lit(horizon)}).repartition(parts, "group_cols")
-              .groupBy("group_cols").applyInArrow(per_series, schema))
-    return result
+    return (grid.withColumns({"granularity": F.lit(granularity), "ahead": F.lit(horizon)}).repartition(parts, "group_cols")
+            .sortWithinPartitions("group_cols", "date_col").mapInArrow(fitted, schema))
 
 
 def split_fit(result: DataFrame) -> tuple[DataFrame, DataFrame]:
