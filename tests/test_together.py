@@ -84,3 +84,13 @@ def test_rows_are_repeated_by_the_numbers_of_their_alerts(spark):
     rows = series.rows_of_alerts(source.repartition(2), alerts_on_text("a", "b", "c"))
     assert sorted((r.alert_name, r.group_cols, r.metric) for r in rows.collect()) == [(name, "north", 5.0) for name in "abc"]
     assert "Generate explode([0,1,2])" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_window_of_a_single_alert_reaches_into_its_query(spark):
+    sales = spark.createDataFrame([("north", dt.date(2024, month, 5), 5.0) for month in (1, 2, 3, 3)],
+                                  "zone string, day date, sold double").repartition(2)
+    rows = series.rows_of_alerts(sales.groupBy("zone", "day").agg(F.sum("sold").alias("sold")), alerts_on_text("a"))
+    assert sorted((r.date_col.month, r.metric) for r in rows.collect()) == [(2, 5.0), (3, 10.0)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    before_grouping = plan.split("Aggregate [zone", 1)[1].splitlines()
+    assert any("Filter" in line and "scalar-subquery" in line for line in before_grouping)
