@@ -1,6 +1,7 @@
 """Edge cases of the operators on small rows built here."""
 
 import datetime as dt
+import hashlib
 import math
 
 import pytest
@@ -217,11 +218,40 @@ def test_row_numbering_with_a_hot_group_of_copies(spark):
         assert r.in_row == math.ceil(r.rn / 3)
     assert max(sizes.values()) - min(sizes.values()) <= 1
     order = [r.line_id for r in sorted(got, key=lambda r: r.rn)]
-    import hashlib
     want = sorted(order, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
     assert order == want
 
 
+def test_numbering_within_parts_that_span_several_ranges(spark):
+    # Shop 1 holds most rows and one line of it many copies; some keys are missing.
+    rows = ([(1, i, 1.0) for i in range(300)] + [(1, 7, 1.0)] * 100 + [(s, s, 2.0) for s in range(2, 20)]
+            + [(1, None, 3.0)] * 2 + [(None, 5, 4.0)])
+    df = spark.createDataFrame(rows, "shop_id bigint, line_id bigint, amount double").repartition(5)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    usual = spark.conf.get(coalesce)
+    try:
+        spark.conf.set(coalesce, "false")
+        out = sampling.number_rows(df, 42, "line_id", ["shop_id"])
+        got = out.collect()
+    finally:
+        spark.conf.set(coalesce, usual)
+    # Rows without a line have the first numbers, but are left out, as are rows without a shop.
+    of_one = sorted((r for r in got if r.shop_id == 1), key=lambda r: r.rn)
+    assert [r.rn for r in of_one] == list(range(3, 403))
+    lines = [r.line_id for r in of_one]
+    assert lines == sorted(lines, key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    assert sorted((r.shop_id, r.rn) for r in got if r.shop_id != 1) == [(s, 1) for s in range(2, 20)]
+    assert sampling.number_rows(df.where("false"), 42, "line_id", ["shop_id"]).count() == 0
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    df = spark.range(100).selectExpr("id % 3 as shop_id", "id as line_id", "double(id) as amount")
+    for part in ([], ["shop_id"]):
+        out = sampling.split_samples(df, "amount", 3, 42, "line_id", part)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "partitioning(" not in plan
+
+
 def test_alert_sheet_from_csv_gets_declared_types(spark, tmp_path):
     # A hand-edited sheet: some columns missing, numbers typed as text.
     path = tmp_path / "sheet.csv"

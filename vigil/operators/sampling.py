sample_size_by_shop: number lines by one range sort

Symptom: the estimate shuffled ten times the size of the table it reads, most of it to give each line its place in the shuffle order.
Evidence: over 3.0 million lines (0.09 GB) it wrote 925 MB of shuffle data and read 1,258 MB; lines were grouped, windowed and joined back with their MD5 text in every row, and all of it ran twice.
Fix: lines are sorted once into ranges by shop and hash, and a line's number is its place in its range plus the lines of earlier ranges; the table of ranges is broadcast only if Spark finds it small.
Effect: at 1 GB of input CPU 1351 -> 587 s, shuffle 9.49 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 1.30 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 436 -> 340 MB; at 6 GB of input CPU 6195 -> 2412 s, shuffle 58.42 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 7.82 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1345 -> 590 s, shuffle 9.30 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 1.30 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 340 MB.

@@ -7,11 +7,10 @@ one more row moves the mean by about ``noise_floor`` percent is the answer.
 
 Nothing here uses a window over the whole input or over one sample:
 
-* the global row number adds the offset of the row's hash-prefix bucket,
-  its offset inside the bucket (earlier id groups, then earlier input
-  partitions of its own group) and its place among its copies in its input
-  partition - so even a group of copies holding a third of all rows is
-  numbered by many tasks;
+* the rows are sorted once into ranges of about equal size, and a row's
+  number is its place in its range plus the rows of earlier ranges - so even
+  a part, or a group of copies, holding a third of all rows is numbered by
+  many tasks;
 * running sums are exact two-decimal sums built from block totals plus a
   running sum inside each block, and the previous running mean is derived
   from the same row, so no window spans a whole sample.
@@ -19,12 +18,12 @@ Nothing here uses a window over the whole input or over one sample:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.session import materialize, shared_root
+from vigil.session import materialize, stored
 
-BUCKET_HEX_DIGITS = 4  # 65,536 hash-prefix buckets
 BLOCK_ROWS = 100_000
 SUM_TYPE = "decimal(38,2)"
 
@@ -40,30 +39,34 @@ def number_rows(df: DataFrame, seed: int, id_col: str, part: list[str] | None =
     Rows with equal id are copies; their relative order is immaterial.
     """
     part = list(part or [])
-    shared_root(df.sparkSession)
-    # The partition id splits a large group of copies between tasks.  It is
-    # only stable while the rows stay where they are, so the tagged rows are
-    # checkpointed once and every branch below reads the same placement.
-    staged = (df.withColumn("_h", shuffle_key(seed, id_col))
-              .withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS))
-              .withColumn("_pid", F.spark_partition_id())
-              .transform(materialize))
-    grp = part + ["_b", "_h", id_col]
-    # One row per (copy group, input partition): the sizes that fix offsets.
-    per_pid = staged.groupBy(*grp, "_pid").agg(F.count(F.lit(1)).alias("_c"))
-    # Offset inside the bucket: rows of earlier groups and of this group's
-    # earlier partitions.  A hot group adds one row per input partition here.
-    w_in_bucket = Window.partitionBy(*part, "_b").orderBy("_h", id_col, "_pid")
-    per_pid = per_pid.withColumn("_in_b", F.sum("_c").over(w_in_bucket) - F.col("_c"))
-    buckets = per_pid.groupBy(*part, "_b").agg(F.sum("_c").alias("_cb"))
-    w_b = Window.partitionBy(*part).orderBy("_b") if part else Window.orderBy("_b")
-    buckets = buckets.withColumn("_b_off", F.sum("_cb").over(w_b) - F.col("_cb"))
-    offsets = (per_pid.join(buckets.select(*part, "_b", "_b_off"), part + ["_b"])
-               .select(*grp, "_pid", (F.col("_b_off") + F.col("_in_b")).alias("_off")))
-    w_row = Window.partitionBy(*grp, "_pid").orderBy(id_col)
-    return (staged.join(offsets, grp + ["_pid"])
-            .withColumn("rn", (F.col("_off") + F.row_number().over(w_row)).cast("bigint"))
-            .drop("_h", "_b", "_pid", "_off"))
+    # Sorting by range samples the rows before it moves them; they are kept so
+    # that the input is read once.  The partition id splits a large group of
+    # copies between ranges.
+    rows = df.withColumn("_pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The id that Spark gives a row holds its partition above the lowest 33
+        # bits and its place in the partition in these.  It is only stable while
+        # the rows stay where they are, so they are checkpointed with it.
+        placed = (rows.repartitionByRange(*part, shuffle_key(seed, id_col), id_col, "_pid")
+                  .withColumn("_h", shuffle_key(seed, id_col))
+                  .sortWithinPartitions(*part, "_h", id_col)
+                  .drop("_h", "_pid")
+                  .withColumn("_at", F.monotonically_increasing_id())
+                  .withColumn("_range", F.shiftright("_at", 33).cast("int"))
+                  .transform(materialize))
+    finally:
+        rows.unpersist()
+    # One row for each range, and for each part in it.
+    ranges = placed.groupBy(*part, "_range").agg(F.count(F.lit(1)).alias("_c"),
+                                                 F.min("_at").alias("_first"))
+    earlier = F.sum("_c").over(Window.partitionBy(*part).orderBy("_range")) - F.col("_c")
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    offsets = stored(ranges.select(*part, "_range", (earlier - F.col("_first") + 1).alias("_off")),
+                     "sample_ranges")
+    return (placed.join(offsets, part + ["_range"])
+            .where(F.col(id_col).isNotNull())
+            .withColumn("rn", F.col("_at") + F.col("_off"))
+            .drop("_at", "_range", "_off"))
 
 
 def split_samples(df: DataFrame, metric: str, num_tests: int, seed: int, id_col: str,
