@@ -252,6 +252,14 @@ def test_numbered_rows_are_not_shuffled_again(spark):
         assert "partitioning(" not in plan
 
 
+def test_running_means_shuffle_the_rows_once(spark):
+    df = spark.range(100).selectExpr("id as line_id", "double(id) as amount")
+    curve = sampling.convergence_curve(sampling.split_samples(df, "amount", 3, 42, "line_id"), "amount")
+    plan = curve._jdf.queryExecution().executedPlan().toString()
+    # One shuffle holds the rows, the other two the totals of blocks.
+    assert plan.count("partitioning(") == 3
+
+
 def test_alert_sheet_from_csv_gets_declared_types(spark, tmp_path):
     # A hand-edited sheet: some columns missing, numbers typed as text.
     path = tmp_path / "sheet.csv"
