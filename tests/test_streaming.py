@@ -1,4 +1,4 @@
-"""Stream scoring against batch scoring of the same table, and after a failure."""
+"""Stream scoring against batch scoring of the same table, and after a failure; streamed shop revenue."""
 
 import datetime as dt
 import os
@@ -15,6 +15,7 @@ from vigil.session import fresh_folder
 from vigil.sources.alerts import AlertSet
 from vigil.sources.config import ALERT_SCHEMA
 from vigil.sources.tables import read_table
+from vigil.streaming import incremental
 from vigil.streaming.scoring import score_new_points
 
 
@@ -72,3 +73,27 @@ def test_a_failed_alert_is_scored_after_a_restart(spark):
     run(store)
     # Without visits the owner's check divides by zero, which marks no error.
     assert store.results().where("not is_error").count() >= 59
+
+
+def test_streamed_revenue_reads_each_line_once_and_no_other_days(spark, tmp_path):
+    schema = "line_id long, order_id long, shop_id long, ts timestamp_ntz, amount double"
+    first, ninth = dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 9, 12)
+    state = f"{tmp_path}/state"
+
+    def arrive(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/lines")
+        query = incremental.daily_shop_revenue(spark, stream, state, f"{state}/_checkpoint")
+        query.awaitTermination()
+        return sum(p["numInputRows"] for p in query.recentProgress)
+
+    assert arrive([(1, 1, 7, first, 2.5), (1, 1, 7, first, 2.5), (2, 1, 7, first, None), (3, 2, 7, ninth, 4.0),
+                   (4, 3, 7, None, 8.0), (5, 4, None, first, 1.0)]) == 6
+    # Made up for the test: the stored lines of a day that gets no new ones can't be read.
+    for file in (tmp_path / "state/lines/day=2024-01-09").glob("*.parquet"):
+        file.write_bytes(b"not a table")
+    assert arrive([(1, 1, 7, first, 2.5), (6, 5, 7, first, 1.25)]) == 2
+    assert arrive([]) == 0
+    found = incremental.daily_shop_revenue_current(spark, state).collect()
+    assert sorted((r.shop_id or 0, r.day.day, r.revenue, r.orders, r.lines) for r in found) == [
+        (0, 1, 1.0, 1, 1), (7, 1, 3.75, 2, 3), (7, 9, 4.0, 1, 1)]

stream_daily_shop_revenue: read each batch once and only its days

Symptom: each batch of order lines read all lines stored so far, twice, so the cost of a batch grew with the age of the stream.
Evidence: over 3.0 million lines in six batches the run read 45.7 million rows; the sixth batch of 0.5 million lines read 2.5 million stored lines to find repeats and 3.0 million to sum its days. Spark prunes partitions neither for an anti-join nor by a list of days without a filter, and each batch was read twice with all its columns.
Fix: a batch is kept while it is stored, with the five columns it needs, and its days are given to the reads of stored lines as values, which prunes the other days.
Effect: at 1 GB of input CPU 1322 -> 1033 s, shuffle 7.40 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 8.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 4616 -> 3725 s, shuffle 45.11 -> 23.35 GB, spill 0.00 -> 0.00 GB, read 65.24 -> 50.54 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1296 -> 1017 s, shuffle 7.29 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 8.37 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -10,6 +10,7 @@ which changes nothing: no batch is lost or counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,27 +54,33 @@ def daily_shop_revenue(spark: SparkSession, lines_stream: DataFrame, state: str,
     """Keep per-shop daily revenue current while order lines stream in.
 
     Each batch stores its not-yet-seen lines (de-duplicated on ``line_id``
-    against the stored lines of the same sale days, which dynamic partition
-    pruning limits to those days) and recomputes the affected shop days from
-    all their stored lines, so late lines land in their sale day.
+    against the stored lines of the same sale days) and recomputes the affected
+    shop days from all their stored lines, so late lines land in their sale
+    day.  Of the stored lines only the partitions of the batch's days are read.
     """
     seen = f"{state}/lines"
     events = f"{state}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select("line_id", "order_id", "shop_id", "ts", "amount")
-                .dropDuplicates(["line_id"]).withColumn("day", F.to_date("ts")))
-        if _exists(spark, seen):
-            old = spark.read.parquet(seen).select("day", "line_id")
-            rows = rows.join(old, ["day", "line_id"], "left_anti")
-        rows.write.mode("append").partitionBy("day").parquet(seen)
-        days = batch.select(F.to_date("ts").alias("day")).distinct()
-        stored = spark.read.parquet(seen).join(days, "day", "left_semi")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Spark prunes partitions neither for an anti-join nor by rows without
+            # a filter of their own, so the few days are given as values.
+            days = [r.day for r in batch.select(F.to_date("ts").alias("day")).distinct().collect() if r.day]
+            rows = batch.dropDuplicates(["line_id"]).withColumn("day", F.to_date("ts"))
+            if _exists(spark, seen):
+                old = spark.read.parquet(seen).where(F.col("day").isin(days)).select("day", "line_id")
+                rows = rows.join(old, ["day", "line_id"], "left_anti")
+            rows.write.mode("append").partitionBy("day").parquet(seen)
+        finally:
+            batch.unpersist()
+        stored = spark.read.parquet(seen).where(F.col("day").isin(days))
         daily = line_ops.shop_daily_revenue(stored.drop("day"))
         daily.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(events)
 
-    return _run(lines_stream, handle, checkpoint, available_now)
+    needed = lines_stream.select("line_id", "order_id", "shop_id", "ts", "amount")
+    return _run(needed, handle, checkpoint, available_now)
 
 
 def daily_shop_revenue_current(spark: SparkSession, state: str) -> DataFrame:
